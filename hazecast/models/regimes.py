@@ -83,9 +83,10 @@ def find_regimes(air: DataFrame, weather: DataFrame, count: int = 6, starts: int
     points = training_points(air, weather, "value", WEATHER_FACTORS).groupBy(*WEATHER_FACTORS)
     points = materialize(points.agg(weighted_mean("label").alias("label"), F.sum("weight").alias("weight")))
     scales, centres = np.ones(len(WEATHER_FACTORS)), [(0.0,) * len(WEATHER_FACTORS)]
-    if not points.isEmpty():
+    if situations := [tuple(row) for row in points.select(*WEATHER_FACTORS).take(count + 1)]:
         scales = _scales(points)
-        centres = _settle(points, _search(points, scales, count, starts), scales, count)
+        found = _search(points, scales, count, starts) if len(situations) > count else situations
+        centres = _settle(points, found, scales, count)
 
     regimes = (
         _assign(points, centres, scales)

@@ -14,7 +14,14 @@ def names() -> list[str]:
     return sorted(name.removesuffix(_SUFFIX) for name in file_names if name.endswith(_SUFFIX) and name[0] != "_")
 
 
+def _read(name: str) -> str:
+    return (resources.files(__name__) / f"{name}{_SUFFIX}").read_text("utf-8")
+
+
+def with_views(select: str) -> str:
+    """Put the shared views in front of a statement, so that it runs on its own."""
+    return f"{_read('_views')}SELECT * FROM (\n{select})"
+
+
 def statement(name: str) -> str:
-    """Return a statement that runs on its own."""
-    views, body = ((resources.files(__name__) / (part + _SUFFIX)).read_text("utf-8") for part in ("_views", name))
-    return f"{views}SELECT * FROM (\n{body})"
+    return with_views(_read(name))

@@ -60,7 +60,7 @@ class BulkFiles:
 
     def ensure_mapping(self) -> None:
         path = f"{self._table.path}/mapping.json"
-        if not files.read_text(self.spark, path):
+        if not files.has_content(self.spark, path):
             files.write_text(self.spark, path, json.dumps(index_mapping(), indent=2))
 
     def load(self, documents: DataFrame, days: Sequence[date]) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazecast.plans import sql
 from hazecast.sources.tables import TABLE_SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -53,6 +54,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def view(data_dir: str, source: str) -> pa.Table:
+    """The rows of one of the shared SQL views, or of a subquery on them."""
+    return run_sql(data_dir, sql.with_views(f"SELECT * FROM {source}"))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
