@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hazecast.catalog import DAILY_FEATURES, POLLUTANTS, WEATHER_FACTORS
 from hazecast.functions.numbers import clamp_correlation, finite_or_null, is_finite, pearson, varies, weighted_mean
-from hazecast.operators.pairs import CITY_DAY, filter_complete_cases, summarize_both, with_city
+from hazecast.operators.filters import filter_complete_cases, with_city
+from hazecast.operators.pairs import CITY_DAY, summarize_both
 from hazecast.operators.ranking import running_totals, summarize_histogram
 from hazecast.operators.skew import lookup_join
 from hazecast.operators.versions import drop_copies
@@ -16,7 +17,8 @@ from hazecast.workspace import materialize
 WIND_BAND_KMH = 5
 LAST_WIND_BAND_KMH = 40
 
-_MATRIX = list(product(POLLUTANTS, WEATHER_FACTORS))
+_MEASURES = (*POLLUTANTS.values(), *WEATHER_FACTORS)
+_METHODS = ("pearson", "spearman")
 
 
 def _record(**fields: Column | str | int) -> Column:
@@ -55,14 +57,9 @@ def lagged_correlations(air: DataFrame, weather: DataFrame, longest_lag: int = 3
         .groupBy("cell")
         .agg(F.count_if(is_finite("value", "level")).alias("pairs"), pearson("value", "level").alias("pearson"))
     )
-    return _label_cells(found, [_record(factor=factor, lag_days=lag) for factor, lag in cells])
-
-
-def _label_cells(found: DataFrame, labels: list[Column]) -> DataFrame:
-    """Replace the number `cell` by its labels, and add the cells without data, with 0 `pairs`."""
-    cells = found.sparkSession.range(1).select(F.posexplode(F.array(*labels)).alias("cell", "label"))
-    labelled = cells.join(found, "cell", "left").fillna({"pairs": 0})
-    return labelled.select("label.*", *found.columns).drop("cell")
+    labels = F.array(*(_record(factor=factor, lag_days=lag) for factor, lag in cells))
+    wanted = air.sparkSession.range(1).select(F.posexplode(labels).alias("cell", "label"))
+    return wanted.join(found, "cell", "left").fillna({"pairs": 0}).select("label.*", "pairs", "pearson")
 
 
 def pair_correlations(air: DataFrame, weather: DataFrame) -> DataFrame:
@@ -74,59 +71,65 @@ def pair_correlations(air: DataFrame, weather: DataFrame) -> DataFrame:
     readings = with_city(air).select(*CITY_DAY, *POLLUTANTS.values()).unionByName(
         with_city(weather).select(*CITY_DAY, *WEATHER_FACTORS), allowMissingColumns=True
     )
-    scores = materialize(_standard_scores(readings))
-    scored = lookup_join(_by_matrix_cell(readings), scores, ["cell", "is_air", "level"])
+    scored = lookup_join(_levels(readings, *CITY_DAY), materialize(_standard_scores(readings)), ["measure", "level"])
 
-    def product_of_sums(term: Column) -> Column:
-        return F.sum(F.when(F.col("is_air"), term)) * F.sum(F.when(~F.col("is_air"), term))
+    def side(measure: str, term: Column) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, term))
 
-    methods = ("pearson", "spearman")
-    cities = scored.groupBy(*CITY_DAY, "cell").agg(
-        product_of_sums(F.lit(1)).alias("pairs"), *(product_of_sums(F.col(name)).alias(name) for name in methods)
-    )
-    found = cities.groupBy("cell").agg(
-        F.sum("pairs").alias("pairs"),
-        *(clamp_correlation(F.sum(name) / F.sum("pairs")).alias(name) for name in methods),
-    )
-    return _label_cells(found, [_record(pollutant=pollutant, factor=factor) for pollutant, factor in _MATRIX])
+    sums, cells = [], []
+    for (pollutant, column), factor in product(POLLUTANTS.items(), WEATHER_FACTORS):
+        names = {result: f"{result}_{column}_{factor}" for result in ("pairs", *_METHODS)}
+        sums.append((side(column, F.lit(1)) * side(factor, F.lit(1))).alias(names["pairs"]))
+        for method in _METHODS:
+            of_pollutant, of_factor = F.col(f"{method}_{factor}"), F.col(f"{method}_{column}")
+            sums.append((side(column, of_pollutant) * side(factor, of_factor)).alias(names[method]))
+        pairs = F.sum(names["pairs"])
+        found = {method: clamp_correlation(F.sum(names[method]) / pairs) for method in _METHODS}
+        cells.append(_record(pollutant=pollutant, factor=factor, pairs=F.coalesce(pairs, F.lit(0)), **found))
+    return scored.groupBy(*CITY_DAY).agg(*sums).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
-def _by_matrix_cell(readings: DataFrame, with_partners: bool = False) -> DataFrame:
-    """Each finite measure as a `level`, once for every `cell` of the matrix that it plays a part in."""
-    entries = []
-    for cell, (pollutant, factor) in enumerate(_MATRIX):
-        for own, other in ((POLLUTANTS[pollutant], factor), (factor, POLLUTANTS[pollutant])):
-            partners = {"partners": F.col(f"count_{other}")} if with_partners else {}
-            entries.append(_record(cell=cell, is_air=own != factor, level=F.col(own), **partners))
-    return readings.select(*CITY_DAY, F.inline(F.array(*entries))).where(is_finite("level"))
+def _levels(readings: DataFrame, *kept: str) -> DataFrame:
+    """One row per finite value of the readings, as `measure` and `level`."""
+    return readings.unpivot(list(kept), list(_MEASURES), "measure", "level").where(is_finite("level"))
 
 
 def _standard_scores(readings: DataFrame) -> DataFrame:
-    """Each level's z-score among a cell's pairs, of its value as `pearson` and of its rank as `spearman`."""
+    """Per `measure` and `level`: its z-scores among the pairs with each partner measure.
+
+    `pearson_<partner>` is that of the level itself, and `spearman_<partner>` that of its rank.
+    """
+    weights = {partner: f"weight_{partner}" for partner in _MEASURES}
     counts = readings.groupBy(*CITY_DAY).agg(
-        *(F.count_if(is_finite(name)).alias(f"count_{name}") for name in (*POLLUTANTS.values(), *WEATHER_FACTORS))
+        *(F.count_if(is_finite(partner)).alias(weight) for partner, weight in weights.items())
     )
-    side = ["cell", "is_air"]
     histogram = (
-        _by_matrix_cell(lookup_join(readings, counts, CITY_DAY), with_partners=True)
-        .where(F.col("partners") > 0)
-        .groupBy(*side, "level")
-        .agg(F.sum("partners").alias("weight"))
+        _levels(lookup_join(readings, counts, CITY_DAY), *weights.values())
+        .groupBy("measure", "level")
+        .agg(*(F.sum(weight).alias(weight) for weight in weights.values()))
     )
-    ranked = running_totals(histogram, side, ["level"], reached="weight")
-    ranked = materialize(ranked.withColumn("rank", F.col("reached") - F.col("weight") / 2))
-
-    # The sides' statistics are two rows per cell of the matrix.
-    means = ranked.groupBy(*side).agg(*(weighted_mean(name).alias(f"mean_{name}") for name in ("level", "rank")))
-    centred = ranked.join(F.broadcast(means), side).withColumns(
-        {"pearson": F.col("level") - F.col("mean_level"), "spearman": F.col("rank") - F.col("mean_rank")}
+    reached = {f"reached_{partner}": weight for partner, weight in weights.items()}
+    ranked = running_totals(histogram, ["measure"], ["level"], **reached)
+    scores = {f"pearson_{partner}": F.col("level") for partner in _MEASURES}
+    scores |= {f"spearman_{name}": F.col(f"reached_{name}") - F.col(weights[name]) / 2 for name in _MEASURES}
+    ranked = materialize(ranked.withColumns(scores))
+    weight_of = {f"{method}_{partner}": weights[partner] for method, partner in product(_METHODS, _MEASURES)}
+
+    # The statistics are one row per measure.
+    means = ranked.groupBy("measure").agg(
+        *(weighted_mean(score, weight).alias(f"mean_{score}") for score, weight in weight_of.items())
     )
-    methods = ("pearson", "spearman")
-    spreads = centred.groupBy(*side).agg(
-        *(F.when(varies("level"), F.sqrt(weighted_mean(F.col(name) ** 2))).alias(f"sd_{name}") for name in methods)
+    centred = ranked.join(F.broadcast(means), "measure").withColumns(
+        {score: F.col(score) - F.col(f"mean_{score}") for score in scores}
     )
-    return centred.join(F.broadcast(spreads), side).select(
-        *side, "level", *(F.try_divide(name, f"sd_{name}").alias(name) for name in methods)
+
+    def deviation(score: str, weight: str) -> Column:
+        paired_level = F.when(F.col(weight) > 0, F.col("level"))
+        return F.when(varies(paired_level), F.sqrt(weighted_mean(F.col(score) ** 2, weight))).alias(f"sd_{score}")
+
+    deviations = centred.groupBy("measure").agg(*(deviation(score, weight) for score, weight in weight_of.items()))
+    return centred.join(F.broadcast(deviations), "measure").select(
+        "measure", "level", *(F.try_divide(score, f"sd_{score}").alias(score) for score in scores)
     )
 
 

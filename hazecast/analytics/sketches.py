@@ -9,7 +9,7 @@ from hazecast import schemas
 from hazecast.analytics.trends import POLLUTED_ABOVE
 from hazecast.catalog import POLLUTANTS, Dataset
 from hazecast.functions.numbers import finite_or_null, is_finite
-from hazecast.operators.pairs import with_city
+from hazecast.operators.filters import with_city
 from hazecast.operators.versions import drop_copies
 
 CITY_SKETCHES = Dataset(

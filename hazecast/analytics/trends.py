@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import finite_or_null
-from hazecast.operators.pairs import CITY_DAY, filter_complete_cases, summarize_both, with_city
+from hazecast.operators.filters import filter_complete_cases, with_city
+from hazecast.operators.pairs import CITY_DAY, summarize_both
 from hazecast.operators.ranking import number_rows
 from hazecast.operators.versions import drop_copies
 

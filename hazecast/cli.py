@@ -15,7 +15,7 @@ from hazecast.jobs.daily import STAGES, DailyJob, backfill
 from hazecast.jobs.export import export_documents
 from hazecast.jobs.formatting import format_feed
 from hazecast.jobs.ingest import ingest_feed, record_poll
-from hazecast.models.prediction import DAILY_MODELS
+from hazecast.models.prediction import ALGORITHMS
 from hazecast.plans.registry import named_queries
 from hazecast.session import build_session
 from hazecast.sources.lake import Lake
@@ -74,7 +74,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
     """Land, format, combine and export the given days."""
     lake, sites = Lake(spark, options.lake), site_catalog(spark, options.sites)
     responses = _response_source(lake, sites, options)
-    job = DailyJob(lake, _target(spark, options), sites, responses, DAILY_MODELS[options.model])
+    job = DailyJob(lake, _target(spark, options), sites, responses, ALGORITHMS[options.model])
     replace(job, run_id=options.run_id or job.run_id).run(options.days, options.until)
 
 
@@ -94,7 +94,7 @@ def _format(spark: SparkSession, options: Options) -> None:
 
 def _combine(spark: SparkSession, options: Options) -> None:
     """Write the combined layer from the formatted one."""
-    combine_days(Lake(spark, options.lake), options.days, DAILY_MODELS[options.model])
+    combine_days(Lake(spark, options.lake), options.days, ALGORITHMS[options.model])
 
 
 def _export(spark: SparkSession, options: Options) -> None:
@@ -105,7 +105,7 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild the formatted and combined layers of every day in the raw layer."""
-    backfill(Lake(spark, options.lake), model=DAILY_MODELS[options.model])
+    backfill(Lake(spark, options.lake), algorithm=ALGORITHMS[options.model])
 
 
 def _train(spark: SparkSession, options: Options) -> None:
@@ -138,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--air-endpoint": dict(help="address of the air-quality service"),
         "--weather-endpoint": dict(help="address of the weather service"),
         "--feed": dict(choices=[feed.name for feed in FEEDS], help="default: both"),
-        "--model": dict(choices=DAILY_MODELS, default="forest"),
+        "--model": dict(choices=ALGORITHMS, default="forest"),
         "--target": dict(required=True, help="folder for bulk-load files, or a search cluster's http(s) address"),
         "--index": dict(default=DEFAULT_INDEX),
         "--run-id": dict(help="reuse an id to resume that run"),

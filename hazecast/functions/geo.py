@@ -1,5 +1,7 @@
 """Positions and distances on a spherical Earth."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,15 +31,6 @@ def grid_cell(size_degrees: float) -> dict[str, Column]:
     }
 
 
-def distance_m(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName) -> Column:
-    """The great-circle distance in whole metres, by the haversine formula."""
-    north = F.sin(F.radians(as_column(lat_b) - as_column(lat_a)) / 2)
-    east = F.sin(F.radians(as_column(lon_b) - as_column(lon_a)) / 2)
-    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
-    angle = 2 * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
-    return F.floor(angle * EARTH_RADIUS_M + 0.5).cast("int")
-
-
 def to_space(lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
     """A position as `x`, `y` and `z` in metres from the Earth's centre, where the map has no edges."""
     lat, lon = F.radians(lat), F.radians(lon)
@@ -46,3 +39,14 @@ def to_space(lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
         "y": EARTH_RADIUS_M * F.cos(lat) * F.sin(lon),
         "z": EARTH_RADIUS_M * F.sin(lat),
     }
+
+
+def arc_m(chord: Column) -> Column:
+    """The great-circle distance, in whole metres, of two points in space that are `chord` metres apart."""
+    angle = 2 * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+    return F.floor(angle * EARTH_RADIUS_M + 0.5)
+
+
+def chord_m(arc: float) -> float:
+    """The straight-line length of a great-circle distance."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc / (2 * EARTH_RADIUS_M), math.pi / 2))

@@ -22,16 +22,19 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def parse_observation_time(column: ColumnOrName) -> Column:
-    """Read a feed's time text as an instant. Text without an offset is UTC.
+def parse_observation_time(column: ColumnOrName, zone: str = "Z") -> Column:
+    """Read a feed's time text as an instant. Text without an offset is UTC, or in a `zone` like `Asia/Tokyo`.
 
     Any other format, padded text and impossible dates give null.
     """
     text = as_column(column)
     has_seconds = F.substring(text, _MINUTE_LENGTH + 1, 1) == ":"
     has_zone = text.endswith("Z") | F.substring(text, -len("+HH:mm"), 1).isin("+", "-")
-    seconds = F.when(has_seconds, "").otherwise(":00")
-    complete = F.concat(F.overlay(text, seconds, _MINUTE_LENGTH + 1, 0), F.when(has_zone, "").otherwise("Z"))
+    with_seconds = F.overlay(text, F.when(has_seconds, "").otherwise(":00"), _MINUTE_LENGTH + 1, 0)
+    # Spark reads a zone only after seconds. Nearly all text ends at the minute, and is completed cheaply.
+    complete = F.when(F.octet_length(text) == _MINUTE_LENGTH, F.concat(text, F.lit(f":00{zone}"))).otherwise(
+        F.concat(with_seconds, F.when(has_zone, "").otherwise(zone))
+    )
     return F.when(text.rlike(TIME_PATTERN), complete.try_cast("timestamp"))
 
 

@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazecast import files
 from hazecast.catalog import AIR, PREDICTIONS, WEATHER, WEATHER_FACTORS
 from hazecast.models.forest import fit_random_forest, score_predictions
-from hazecast.models.prediction import DailyModel, daily_forests, newest_forecasts, predict_daily
+from hazecast.models.prediction import FOREST, Algorithm, newest_forecasts, predict_daily
 from hazecast.operators.flatten import flatten_forecasts
 from hazecast.operators.pairs import training_points
 from hazecast.sources.lake import Lake
@@ -23,17 +24,26 @@ DAYS_PER_STEP = 64
 FORECAST_MODEL = "models/pm2_5_forest"
 
 
-def combine_days(lake: Lake, days: Sequence[date], model: DailyModel = daily_forests) -> int:
-    """Replace `days` of the combined layer by the scored pairs of the formatted one; return their count."""
+def combine_readings(
+    lake: Lake, air: DataFrame, weather: DataFrame, days: Sequence[date], algorithm: Algorithm = FOREST
+) -> int:
+    """Replace `days` of the combined layer by the scored pairs of these flat readings; return their count."""
+    air, weather = air.select(*AIR.formatted.schema.names), weather.select(*WEATHER.formatted.schema.names)
     written = 0
     for start in range(0, len(days), DAYS_PER_STEP):
         step = days[start : start + DAYS_PER_STEP]
-        air, weather = (lake.table(feed.formatted).read(step) for feed in (AIR, WEATHER))
-        written += lake.table(PREDICTIONS).replace(predict_daily(air, weather, model), step)
+        due = F.col("ds").isin(list(step))
+        written += lake.table(PREDICTIONS).replace(predict_daily(air.where(due), weather.where(due), algorithm), step)
     log.info("Stored %d scored rows.", written)
     return written
 
 
+def combine_days(lake: Lake, days: Sequence[date], algorithm: Algorithm = FOREST) -> int:
+    """Replace `days` of the combined layer by the scored pairs of the formatted one; return their count."""
+    air, weather = (lake.table(feed.formatted).read(days) for feed in (AIR, WEATHER))
+    return combine_readings(lake, air, weather, days, algorithm)
+
+
 def train_forecast_model(lake: Lake, air: DataFrame, weather: DataFrame) -> None:
     """Save a forest of PM2.5 on temperature, wind and rain. Without training pairs the saved one stays."""
     if model := fit_random_forest(training_points(air, weather, "value", WEATHER_FACTORS), WEATHER_FACTORS):

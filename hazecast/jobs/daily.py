@@ -14,7 +14,7 @@ from hazecast.jobs.combine import combine_days
 from hazecast.jobs.export import export_documents
 from hazecast.jobs.formatting import format_feed
 from hazecast.jobs.ingest import ingest_feed
-from hazecast.models.prediction import DailyModel, daily_forests
+from hazecast.models.prediction import FOREST, Algorithm
 from hazecast.session import run_concurrently
 from hazecast.sources.lake import Lake, run_dates
 from hazecast.sources.raw import feed_files
@@ -45,7 +45,7 @@ class DailyJob:
     target: SearchTarget
     sites: DataFrame
     fetch_responses: Callable[[Sequence[date]], DataFrame]
-    model: DailyModel = daily_forests
+    algorithm: Algorithm = FOREST
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def run(self, days: Sequence[date], until: str = STAGES[-1]) -> dict[str, int]:
@@ -53,7 +53,7 @@ class DailyJob:
         actions = {
             "ingest": self._ingest,
             "format": lambda due: format_feeds(self.lake, due),
-            "combine": lambda due: combine_days(self.lake, due, self.model),
+            "combine": lambda due: combine_days(self.lake, due, self.algorithm),
             "export": lambda due: export_documents(self.lake.table(PREDICTIONS).read(due), self.target, due),
         }
         written = {}
@@ -79,7 +79,7 @@ class DailyJob:
         return sum(report.landed for report in reports)
 
 
-def backfill(lake: Lake, listing: DataFrame | None = None, model: DailyModel = daily_forests) -> list[date]:
+def backfill(lake: Lake, listing: DataFrame | None = None, algorithm: Algorithm = FOREST) -> list[date]:
     """Rebuild the formatted and combined layers of every day in the raw layer, which is only read.
 
     A `listing` of raw files by `path` and `content` can stand in for the lake's own raw layer.
@@ -89,5 +89,5 @@ def backfill(lake: Lake, listing: DataFrame | None = None, model: DailyModel = d
     else:
         days = run_dates(feed_files(listing, *FEEDS))
     format_feeds(lake, days, listing)
-    combine_days(lake, days, model)
+    combine_days(lake, days, algorithm)
     return days

@@ -12,6 +12,7 @@ from hazecast.catalog import FORECASTS, Feed
 from hazecast.operators.flatten import flatten_forecasts, flatten_items
 from hazecast.sources.lake import Lake
 from hazecast.sources.raw import listed_items, stored_items
+from hazecast.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +30,10 @@ def format_feed(lake: Lake, feed: Feed, days: Sequence[date], listing: DataFrame
     """
     items = stored_items(lake, feed, days) if listing is None else listed_items(listing, feed)
     needed = dict.fromkeys(feed.formatted.schema.names + feed.rejected.schema.names)
-    rows = flatten_items(items.where(F.col("ds").isin(list(days))), feed).select(*needed).persist()
-    try:
+    with cached(flatten_items(items.where(F.col("ds").isin(list(days))), feed).select(*needed)) as rows:
         formatted = lake.table(feed.formatted).replace(rows.where(F.col("fault").isNull()), days)
         rejected = lake.table(feed.rejected).replace(rows.where(F.col("fault") != "empty"), days)
-    finally:
-        rows.unpersist()
-    log.info("Formatted %d %s rows; %d rejects are in %s.", formatted, feed.name, rejected, feed.rejected.folder)
+    log.info("Formatted %d %s rows; %d rejects are in %s.", formatted, feed.name, rejected, lake.path(feed.rejected))
     return FormatReport(formatted, rejected)
 
 

@@ -16,6 +16,7 @@ from hazecast.operators.responses import (
 )
 from hazecast.sources.lake import Lake
 from hazecast.sources.web import Poller
+from hazecast.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +46,8 @@ def ingest_feed(
     Payloads are stored one per line, so the files can be split. Sites that land nothing are listed
     in the feed's table of failed polls and hold up no other.
     """
-    polls = judge_polls(sites, responses, [feed], days).persist()
-    try:
+    with cached(judge_polls(sites, responses, [feed], days)) as polls:
         landed = lake.table(feed.raw).replace(tag_payload_with_site(filter_successful_responses(polls)), days)
         failed = lake.table(feed.failed_polls).replace(filter_failed_responses(polls), days)
-    finally:
-        polls.unpersist()
-    log.info("Landed %d %s payloads; %d failed polls are in %s.", landed, feed.name, failed, feed.failed_polls.folder)
+    log.info("Landed %d %s payloads; %d failures are in %s.", landed, feed.name, failed, lake.path(feed.failed_polls))
     return IngestReport(landed, failed)

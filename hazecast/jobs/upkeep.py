@@ -10,6 +10,7 @@ from hazecast import schemas
 from hazecast.catalog import Dataset
 from hazecast.functions.documents import city_day_id
 from hazecast.functions.times import utc_date
+from hazecast.operators.filters import with_city, with_time
 from hazecast.operators.versions import collapse_repeats, keep_latest
 from hazecast.schemas import BIGINT, DATE, STRING, TIMESTAMP, record
 from hazecast.sources.lake import Lake
@@ -70,10 +71,10 @@ def merge_readings(lake: Lake, air: DataFrame, days: Sequence[date]) -> None:
     time go to quarantine.
     """
     batch = air.where(F.col("ds").isin(list(days)))
-    identified = F.col("city_name").isNotNull() & F.col("timestamp_utc").isNotNull()
     reading = ["city_name", "latitude", "longitude", "timestamp_utc"]
     air_history(lake).merge(
-        batch.where(identified).withColumn("reading_date", utc_date("timestamp_utc")),
+        with_time(with_city(batch), "timestamp_utc").withColumn("reading_date", utc_date("timestamp_utc")),
         lambda rows: keep_latest(rows, reading, ["fetched_at", "air_id"]),
     )
-    lake.table(UNIDENTIFIED_AIR).replace(batch.where(~identified), days)
+    unidentified = F.col("city_name").isNull() | F.col("timestamp_utc").isNull()
+    lake.table(UNIDENTIFIED_AIR).replace(batch.where(unidentified), days)

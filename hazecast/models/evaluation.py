@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from hazecast.catalog import DAILY_FEATURES, POLLUTANTS, WEATHER_FACTORS
 from hazecast.functions.numbers import weighted_mean
 from hazecast.models import linear
-from hazecast.models.forest import fit_random_forest, score_predictions
-from hazecast.models.prediction import score_pairs
-from hazecast.operators.pairs import CITY_DAY, filter_complete_cases, training_points
-from hazecast.operators.ranking import running_totals
-from hazecast.session import run_concurrently
+from hazecast.models.forest import GroupedForests, fit_random_forest, score_predictions
+from hazecast.models.linear import GroupedRegressions
+from hazecast.operators.filters import filter_complete_cases
+from hazecast.operators.pairs import CITY_DAY, join_air_weather, training_points
+from hazecast.operators.ranking import running_totals_per_key
 from hazecast.sources.lake import run_dates
 from hazecast.workspace import materialize
 
@@ -22,7 +22,8 @@ def predict_held_out_days(air: DataFrame, weather: DataFrame, days: int = 7) ->
     points = materialize(training_points(air, weather, "value", DAILY_FEATURES).drop("city_name"))
     held_out = F.col("ds").isin(run_dates(points)[-days:])
     model = fit_random_forest(points.where(~held_out), DAILY_FEATURES)
-    return score_pairs(model, air.where(held_out), weather.where(held_out), "value", DAILY_FEATURES)
+    scored = score_predictions(model, filter_complete_cases(weather.where(held_out), DAILY_FEATURES))
+    return join_air_weather(filter_complete_cases(air.where(held_out), ["value"]), scored)
 
 
 def cross_validate(air: DataFrame, weather: DataFrame, folds: int = 5) -> DataFrame:
@@ -32,23 +33,18 @@ def cross_validate(air: DataFrame, weather: DataFrame, folds: int = 5) -> DataFr
     """
     points = training_points(air, weather, "value", DAILY_FEATURES)
     points = materialize(points.withColumn("fold", F.pmod(F.unix_date("ds"), F.lit(folds))).drop(*CITY_DAY))
-
-    def score_with_forest(fold: int) -> DataFrame:
-        model = fit_random_forest(points.where(F.col("fold") != fold), DAILY_FEATURES)
-        return score_predictions(model, points.where(F.col("fold") == fold))
-
-    tested = functools.reduce(DataFrame.union, run_concurrently(air.sparkSession, score_with_forest, range(folds)))
-    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
-    parts = linear.partial_moments(points, ["fold"], DAILY_FEATURES).withColumn("fold", other_folds)
-    fits = linear.solve(linear.pool_moments(parts, ["fold"], DAILY_FEATURES), DAILY_FEATURES)
+    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
+    forests = GroupedForests.fit(points.withColumn("fold", F.explode(other_folds)), "fold", DAILY_FEATURES)
+    regressions = GroupedRegressions.fit_on_others(points, "fold", DAILY_FEATURES, other_folds)
 
     predictions = {
         "rmse_mean": F.col("mean_label"),
         "rmse_linear": F.when(linear.is_unique(), linear.linear_prediction(DAILY_FEATURES)),
-        "rmse_forest": F.when(F.col("pairs") > 0, F.col("prediction")),
+        "rmse_forest": F.col("prediction"),
     }
     errors = (
-        tested.join(F.broadcast(materialize(fits)), "fold", "left")
+        forests.score(points)
+        .join(F.broadcast(regressions.fits), "fold", "left")
         .groupBy("fold")
         .agg(
             F.sum("weight").alias("test_pairs"),
@@ -62,12 +58,10 @@ def cross_validate(air: DataFrame, weather: DataFrame, folds: int = 5) -> DataFr
 def backtest(air: DataFrame, weather: DataFrame, training_days: int = 7) -> DataFrame:
     """Per run date: the errors of a linear model that was fitted on the `training_days` before it."""
     points = materialize(training_points(air, weather, "value", DAILY_FEATURES))
-    later_days = F.explode(F.array(*(F.date_add("ds", ahead) for ahead in range(1, training_days + 1))))
-    parts = linear.partial_moments(points, ["ds"], DAILY_FEATURES).withColumn("ds", later_days)
-    fits = linear.solve(linear.pool_moments(parts, ["ds"], DAILY_FEATURES), DAILY_FEATURES)
-    fits = materialize(fits.select("ds", "pairs", *linear.if_reliable(*linear.coefficient_names(DAILY_FEATURES))))
+    later_days = F.array(*(F.date_add("ds", ahead) for ahead in range(1, training_days + 1)))
+    regressions = GroupedRegressions.fit_on_others(points, "ds", DAILY_FEATURES, later_days)
 
-    scored = linear.score_by_day(points, fits, DAILY_FEATURES, "left")
+    scored = regressions.where(linear.is_reliable()).score(points)
     errors = scored.groupBy("ds").agg(
         F.sum("weight").alias("test_pairs"),
         linear.rmse("prediction").alias("rmse"),
@@ -75,7 +69,7 @@ def backtest(air: DataFrame, weather: DataFrame, training_days: int = 7) -> Data
     )
     distances = _absolute_errors(filter_complete_cases(air, ["value"]), scored.dropna(subset="prediction"))
     return (
-        errors.join(fits, "ds", "left")
+        errors.join(regressions.fits.select("ds", "pairs"), "ds", "left")
         .join(distances, "ds", "left")
         .withColumns(
             {"train_pairs": F.coalesce("pairs", F.lit(0)), "mae": F.col("absolute_error") / F.col("test_pairs")}
@@ -97,7 +91,7 @@ def _absolute_errors(air: DataFrame, scored_weather: DataFrame) -> DataFrame:
         .groupBy(*CITY_DAY, "level")
         .agg(F.count_if("is_value").alias("values"), F.count_if(~F.col("is_value")).alias("predictions"))
     )
-    ranked = running_totals(levels, CITY_DAY, ["level"], values_upto="values", predictions_upto="predictions")
+    ranked = running_totals_per_key(levels, CITY_DAY, ["level"], values_upto="values", predictions_upto="predictions")
     level, values, predictions = F.col("level"), F.col("values"), F.col("predictions")
     pairs_topped = values * F.col("predictions_upto") + predictions * (F.col("values_upto") - values)
     both_ends = F.sum(level * values) * F.sum(predictions) + F.sum(level * predictions) * F.sum(values)
@@ -107,21 +101,27 @@ def _absolute_errors(air: DataFrame, scored_weather: DataFrame) -> DataFrame:
 
 
 def compare_linear_models(air: DataFrame, weather: DataFrame) -> DataFrame:
-    """Least-squares fits of each pollutant over all days, with and without rain."""
-
-    def fit(choice: tuple[str, tuple[str, ...]]) -> DataFrame:
-        pollutant, features = choice
-        points = training_points(air, weather, POLLUTANTS[pollutant], features)
-        return linear.fit_least_squares(points, [], features).select(
-            F.lit(pollutant).alias("pollutant"),
-            F.lit("precipitation" in features).alias("with_rain"),
-            "pairs",
-            *linear.if_reliable(*linear.coefficient_names(features), "rmse", "r2"),
-        )
-
-    choices = [(name, features) for features in (WEATHER_FACTORS, DAILY_FEATURES) for name in POLLUTANTS]
-    fits = run_concurrently(air.sparkSession, fit, choices)
-    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), fits)
+    """Least-squares fits of each pollutant over all days, with and without rain, from one join."""
+    model = ["pollutant", "with_rain"]
+    pollutants = [F.col(column).alias(name) for name, column in POLLUTANTS.items()]
+    levels = air.unpivot(list(CITY_DAY), pollutants, "pollutant", "level")
+    both_ways = F.explode(F.lit([False, True]))
+    # A model without rain also takes the readings that lack it.
+    rain = F.when(F.col("with_rain"), F.col("precipitation")).otherwise(0.0)
+    conditions = weather.withColumn("with_rain", both_ways).withColumn("precipitation", rain)
+    points = training_points(levels, conditions, "level", WEATHER_FACTORS, model)
+
+    wanted = air.sparkSession.range(1).select(F.explode(F.lit(list(POLLUTANTS))).alias("pollutant"))
+    found = materialize(linear.moments(points, model, WEATHER_FACTORS))
+    moments = wanted.withColumn("with_rain", both_ways).join(found, model, "left").fillna({"pairs": 0})
+
+    def report(chosen: DataFrame, features: tuple[str, ...]) -> DataFrame:
+        results = linear.if_reliable(*linear.coefficient_names(features), "rmse", "r2")
+        return linear.solve(chosen, features).select(*model, "pairs", *results)
+
+    return report(moments.where("with_rain"), WEATHER_FACTORS).unionByName(
+        report(moments.where("NOT with_rain"), DAILY_FEATURES), allowMissingColumns=True
+    )
 
 
 def feature_importance(air: DataFrame, weather: DataFrame) -> DataFrame:

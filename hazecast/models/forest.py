@@ -1,19 +1,17 @@
 """Random forests from Spark MLlib, fitted on weighted training points."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import weighted_mean
 from hazecast.session import run_concurrently
-from hazecast.sources.lake import DailyTable
-from hazecast.workspace import materialize, new_folder
+from hazecast.workspace import materialize
 
 # What is predicted where nothing could be trained on.
 PLACEHOLDER_PREDICTION = 0.0
@@ -32,6 +30,15 @@ class ForestSettings:
     features_per_split: str = "all"
     seed: int = 42
 
+    def regressor(self) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            weightCol="weight",
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy=self.features_per_split,
+            seed=self.seed,
+        )
+
 
 def condense(points: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Merge training points with equal features, which no tree could tell apart.
@@ -48,50 +55,19 @@ def condense(points: DataFrame, features: Sequence[str], by: Sequence[str] = ())
 
 
 def assemble_features(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol="features")
-
-
-def fit_condensed(
-    stored_points: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
-) -> PipelineModel:
-    """Fit a forest to points that were condensed and stored, so that every pass sees the same rows."""
-    forest = RandomForestRegressor(
-        weightCol="weight",
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        featureSubsetStrategy=settings.features_per_split,
-        seed=settings.seed,
-    )
-    return Pipeline(stages=[assemble_features(features), forest]).fit(stored_points)
+    """Packs the measures, in this order and unscaled, into the vector `features`."""
+    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
 def fit_random_forest(
     points: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> PipelineModel | None:
     """Fit one forest of `label` on `features`; None if there are no training points."""
+    # Stored rows come in the same order on every pass, so a task that is run again draws the same sample.
     stored = materialize(condense(points, features).sortWithinPartitions(*features))
-    return None if stored.isEmpty() else fit_condensed(stored, features, settings)
-
-
-def fit_daily_forests(
-    points: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
-) -> dict[date, PipelineModel]:
-    """Fit a forest for each run date that has training points.
-
-    One pass prepares all days. Each fit is then a distributed job on its own day's folder, and
-    several run at a time.
-    """
-    spark = points.sparkSession
-    condensed = condense(points, features, ["ds"]).hint("rebalance", "ds").sortWithinPartitions("ds", *features)
-    stored = DailyTable(spark, new_folder(spark, "training"), condensed.schema)
-    condensed.write.partitionBy("ds").parquet(stored.path)
-
-    def fit(day: date) -> PipelineModel:
-        rows = spark.read.schema(condensed.drop("ds").schema).parquet(f"{stored.path}/ds={day}")
-        return fit_condensed(rows, features, settings)
-
-    days = stored.days()
-    return dict(zip(days, run_concurrently(spark, fit, days)))
+    if stored.isEmpty():
+        return None
+    return Pipeline(stages=[assemble_features(features), settings.regressor()]).fit(stored)
 
 
 def score_predictions(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -99,3 +75,44 @@ def score_predictions(model: PipelineModel | None, rows: DataFrame) -> DataFrame
     if model is None:
         return rows.withColumn("prediction", F.lit(PLACEHOLDER_PREDICTION))
     return model.transform(rows).drop("features")
+
+
+@dataclass(frozen=True)
+class GroupedForests:
+    """One forest for each value of a `group` column with few values, such as the run date or a fold."""
+
+    group: str
+    features: Sequence[str]
+    forests: Mapping[Hashable, RandomForestRegressionModel]
+
+    @classmethod
+    def fit(
+        cls, points: DataFrame, group: str, features: Sequence[str], settings: ForestSettings = ForestSettings()
+    ) -> "GroupedForests":
+        """Prepare all groups in one pass. Each fit is then a distributed job on its own folder, several at a time."""
+        condensed = condense(points, features, [group]).hint("rebalance", group)
+        stored = materialize(condensed.sortWithinPartitions(group, *features), group)
+        values = sorted(row[0] for row in stored.select(group).distinct().collect())
+        vectors = assemble_features(features).transform(stored)
+
+        def fit_one(place: int) -> RandomForestRegressionModel:
+            regressor = settings.regressor().setPredictionCol(f"prediction_{place}")
+            return regressor.fit(vectors.where(F.col(group) == values[place]))
+
+        forests = run_concurrently(points.sparkSession, fit_one, range(len(values)))
+        return cls(group, features, dict(zip(values, forests)))
+
+    @property
+    def groups(self) -> list:
+        return list(self.forests)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction` from the forest of each row's group, or null, in one scan.
+
+        Spark inlines each forest into its own branch of the choice, so a row passes through no other.
+        """
+        offered = PipelineModel([assemble_features(self.features), *self.forests.values()]).transform(rows)
+        choice = F.when(F.col(self.group).isNull(), F.lit(None).cast("double"))
+        for value, forest in self.forests.items():
+            choice = choice.when(F.col(self.group) == value, F.col(forest.getPredictionCol()))
+        return offered.select(*rows.columns, choice.alias("prediction"))

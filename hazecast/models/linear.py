@@ -6,6 +6,7 @@ sliding weeks or cross-validation folds share one scan.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -148,8 +149,36 @@ def linear_prediction(features: Sequence[str]) -> Column:
     return F.col("intercept") + sum(F.col(f"b_{name}") * F.col(name) for name in features)
 
 
-def score_by_day(readings: DataFrame, daily_fits: DataFrame, features: Sequence[str], how: str) -> DataFrame:
-    """Add `prediction` from the fit of each row's `ds`. One fit per calendar day is safe to broadcast."""
-    names = coefficient_names(features)
-    with_fit = readings.join(F.broadcast(materialize(daily_fits.select("ds", *names))), "ds", how)
-    return with_fit.withColumn("prediction", linear_prediction(features)).drop(*names)
+@dataclass(frozen=True)
+class GroupedRegressions:
+    """One stored fit for each value of a `group` column. With one per calendar day or fold, they are broadcast."""
+
+    group: str
+    features: Sequence[str]
+    fits: DataFrame
+
+    @classmethod
+    def fit(cls, points: DataFrame, group: str, features: Sequence[str]) -> "GroupedRegressions":
+        return cls(group, features, materialize(fit_least_squares(points, [group], features)))
+
+    @classmethod
+    def fit_on_others(
+        cls, points: DataFrame, group: str, features: Sequence[str], served: Column
+    ) -> "GroupedRegressions":
+        """Fit each group on other groups' points. `served` lists the groups that a group's points train."""
+        parts = partial_moments(points, [group], features).withColumn(group, F.explode(served))
+        return cls(group, features, materialize(solve(pool_moments(parts, [group], features), features)))
+
+    @property
+    def groups(self) -> list:
+        return sorted(row[0] for row in self.fits.select(self.group).collect())
+
+    def where(self, condition: Column) -> "GroupedRegressions":
+        """Keep only the fits that meet a condition such as `is_reliable()`."""
+        return GroupedRegressions(self.group, self.features, self.fits.where(condition))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction` from the fit of each row's group, or null."""
+        coefficients = F.broadcast(self.fits.select(self.group, *coefficient_names(self.features)))
+        prediction = linear_prediction(self.features).alias("prediction")
+        return rows.join(coefficients, self.group, "left").select(*rows.columns, prediction)

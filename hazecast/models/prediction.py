@@ -3,91 +3,56 @@
 A prediction depends only on the weather, so weather readings are scored first and paired afterwards.
 """
 
-import functools
 from collections.abc import Callable, Sequence
-from datetime import date
-from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import DAILY_FEATURES, WEATHER_FACTORS
 from hazecast.functions.numbers import is_finite
-from hazecast.models import linear
-from hazecast.models.forest import ForestSettings, fit_daily_forests, fit_random_forest, score_predictions
-from hazecast.operators.pairs import CITY_DAY, filter_complete_cases, join_air_weather, training_points
+from hazecast.models.forest import PLACEHOLDER_PREDICTION, GroupedForests
+from hazecast.models.linear import GroupedRegressions, is_reliable
+from hazecast.operators.filters import filter_complete_cases, with_time
+from hazecast.operators.pairs import CITY_DAY, join_air_weather, training_points
 from hazecast.operators.skew import lookup_join
 from hazecast.operators.versions import drop_copies, keep_latest
-from hazecast.session import run_concurrently
-from hazecast.sources.lake import run_dates
-from hazecast.workspace import materialize
 
+# Takes training points, a group column and the features, and fits one model per group.
+Algorithm = Callable[[DataFrame, str, Sequence[str]], GroupedForests | GroupedRegressions]
 
-class DailyScores(NamedTuple):
-    """The run dates that got a model, and their weather readings with a `prediction`."""
+FOREST: Algorithm = GroupedForests.fit
+LINEAR: Algorithm = GroupedRegressions.fit
+ALGORITHMS = {"forest": FOREST, "linear": LINEAR}
 
-    days: list[date]
-    parts: list[DataFrame]
 
-
-# Takes training points and complete weather readings, and scores each day with a model of that day.
-DailyModel = Callable[[DataFrame, DataFrame], DailyScores]
-
-
-def daily_forests(
-    points: DataFrame, weather: DataFrame, settings: ForestSettings = ForestSettings()
-) -> DailyScores:
-    """Score each day with its own forest. Each reads only its day if `weather` is partitioned by `ds`."""
-    forests = fit_daily_forests(points, DAILY_FEATURES, settings)
-
-    def score(day: date) -> DataFrame:
-        return score_predictions(forests[day], weather.where(F.col("ds") == day))
-
-    return DailyScores(list(forests), run_concurrently(weather.sparkSession, score, forests))
-
-
-def daily_regressions(points: DataFrame, weather: DataFrame) -> DailyScores:
-    """Score each day with its own least-squares fit."""
-    fits = materialize(linear.fit_least_squares(points, ["ds"], DAILY_FEATURES))
-    return DailyScores(run_dates(fits), [linear.score_by_day(weather, fits, DAILY_FEATURES, "inner")])
-
-
-DAILY_MODELS: dict[str, DailyModel] = {"forest": daily_forests, "linear": daily_regressions}
-
-
-def predict_daily(air: DataFrame, weather: DataFrame, model: DailyModel = daily_forests) -> DataFrame:
+def predict_daily(air: DataFrame, weather: DataFrame, algorithm: Algorithm = FOREST) -> DataFrame:
     """Pair the feeds and predict PM2.5 from temperature and wind, in-sample, with one model per run date.
 
     A day with complete pairs keeps only those. Any other day keeps all its pairs, with the placeholder.
     """
-    points = training_points(air, weather, "value", DAILY_FEATURES)
-    scores = model(points, filter_complete_cases(weather, DAILY_FEATURES))
-    untrained = ~F.col("ds").isin(scores.days)
-    placeholders = score_predictions(None, weather.where(untrained))
-    scored = materialize(functools.reduce(DataFrame.unionByName, scores.parts, placeholders))
+    models = algorithm(training_points(air, weather, "value", DAILY_FEATURES), "ds", DAILY_FEATURES)
+    untrained = ~F.col("ds").isin(models.groups)
+    scored = models.score(weather.where(untrained | is_finite(*DAILY_FEATURES)))
+    scored = scored.withColumn("prediction", F.coalesce("prediction", F.lit(PLACEHOLDER_PREDICTION)))
     return join_air_weather(air.where(untrained | is_finite("value")), scored)
 
 
-def score_pairs(
-    model: PipelineModel | None, air: DataFrame, weather: DataFrame, label: str, features: Sequence[str]
+def predict_pollutant(
+    air: DataFrame, weather: DataFrame, label: str, features: Sequence[str], algorithm: Algorithm = FOREST
 ) -> DataFrame:
-    """Every complete pair with the forest's `prediction`."""
-    scored = score_predictions(model, filter_complete_cases(weather, features))
+    """Every complete pair with a prediction of any pollutant from any measures, by one model over all days."""
+    one_period = {"period": F.lit("all")}
+    model = algorithm(training_points(air, weather, label, features).withColumns(one_period), "period", features)
+    scored = model.score(filter_complete_cases(weather, features).withColumns(one_period)).drop("period")
     return join_air_weather(filter_complete_cases(air, [label]), scored)
 
 
-def predict_pollutant(air: DataFrame, weather: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    """Predict any pollutant from any weather measures with one forest over all days, in-sample."""
-    model = fit_random_forest(training_points(air, weather, label, features), features)
-    return score_pairs(model, air, weather, label, features)
-
-
 def newest_forecasts(forecast_hours: DataFrame) -> DataFrame:
     """For each city and hour, the usable entry of the forecast that was fetched last."""
-    usable = filter_complete_cases(forecast_hours, WEATHER_FACTORS).where(F.col("valid_utc").isNotNull())
-    newest = keep_latest(usable, ["city_name", "valid_utc"], ["fetched_at", "forecast_id", "item_index"])
-    return newest.select("city_name", "valid_utc", "forecast_id", *WEATHER_FACTORS)
+    hour, recency = ["city_name", "valid_utc"], ["fetched_at", "forecast_id", "item_index"]
+    usable = with_time(filter_complete_cases(forecast_hours, WEATHER_FACTORS), "valid_utc")
+    newest = keep_latest(usable.select(*hour, *recency, *WEATHER_FACTORS), hour, recency)
+    return newest.select(*hour, "forecast_id", *WEATHER_FACTORS)
 
 
 def estimate_unmeasured(air: DataFrame, weather: DataFrame) -> DataFrame:
@@ -95,10 +60,8 @@ def estimate_unmeasured(air: DataFrame, weather: DataFrame) -> DataFrame:
 
     The estimate comes from that day's linear fit on the other cities, and is null if that is unreliable.
     """
-    points = training_points(air, weather, "value", DAILY_FEATURES)
-    fits = linear.fit_least_squares(points, ["ds"], DAILY_FEATURES)
-    fits = fits.select("ds", *linear.if_reliable(*linear.coefficient_names(DAILY_FEATURES)))
+    fits = GroupedRegressions.fit(training_points(air, weather, "value", DAILY_FEATURES), "ds", DAILY_FEATURES)
     measured = filter_complete_cases(air, ["value"]).select(*CITY_DAY).distinct()
     readings = filter_complete_cases(weather, DAILY_FEATURES).select("weather_id", *CITY_DAY, *DAILY_FEATURES)
     unmeasured = drop_copies(lookup_join(readings, measured, CITY_DAY, "left_anti"), "weather_id")
-    return linear.score_by_day(unmeasured, fits, DAILY_FEATURES, "left").select(*readings.columns, "prediction")
+    return fits.where(is_reliable()).score(unmeasured.select(*readings.columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import weighted_mean
 from hazecast.models import linear
-from hazecast.operators.pairs import counted_pairs, training_points
+from hazecast.operators.pairs import counted_pairs
 from hazecast.workspace import materialize
 
 _MAX_STEPS = 500
@@ -79,7 +79,8 @@ def fit_huber(
 
     All but `pairs` are null where a least-squares fit would be unreliable.
     """
-    ordinary = materialize(linear.fit_least_squares(training_points(air, weather, label, features), [], features))
+    points = materialize(counted_pairs(air, weather, label, features))
+    ordinary = materialize(linear.fit_least_squares(points, [], features))
     reliable, level, centres, scales, slopes = ordinary.select(
         linear.is_reliable(),
         "mean_label",
@@ -92,7 +93,6 @@ def fit_huber(
         return ordinary.select("pairs", *(F.lit(None).cast("double").alias(name) for name in names))
 
     terms = [F.lit(1.0), *((F.col(name) - centre) / scale for name, centre, scale in zip(features, centres, scales))]
-    points = materialize(counted_pairs(air, weather, label, features))
     points = points.withColumns({f"term_{place}": term for place, term in enumerate(terms)})
     best, mean_loss = _minimise(points, np.array([level, *np.multiply(slopes, scales)]), threshold)
     slopes = best[1:] / scales

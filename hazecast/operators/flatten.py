@@ -24,9 +24,9 @@ def flatten_if_present(rows: DataFrame, block: str, columns: Mapping[str, str])
     return rows.withColumns(lifted).drop(block)
 
 
-def normalize_times_utc(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add UTC instants read from time text, given as `new_column="text_column"`."""
-    return rows.withColumns({name: parse_observation_time(text) for name, text in columns.items()})
+def normalize_times_utc(rows: DataFrame, zone: str = "Z", **columns: str) -> DataFrame:
+    """Add instants read from time text, given as `new_column="text_column"`. Text without an offset is in `zone`."""
+    return rows.withColumns({name: parse_observation_time(text, zone) for name, text in columns.items()})
 
 
 def flatten_air_quality(payloads: DataFrame) -> DataFrame:

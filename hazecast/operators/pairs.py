@@ -12,20 +12,12 @@ from pyspark.sql import functions as F
 
 from hazecast.catalog import DAILY_FEATURES
 from hazecast.functions.numbers import is_finite, varies
+from hazecast.operators.filters import filter_complete_cases, with_city
 from hazecast.operators.skew import lookup_join, pair_join
 
 CITY_DAY = ("ds", "city_name")
 
 
-def filter_complete_cases(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Keep the readings that name a city and whose `measures` are all finite."""
-    return with_city(readings).where(is_finite(*measures))
-
-
-def with_city(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("city_name").isNotNull())
-
-
 def join_air_weather(air: DataFrame, weather: DataFrame) -> DataFrame:
     """Every pair, with the columns of both sides. Reading times are not compared."""
     return pair_join(with_city(air), with_city(weather), CITY_DAY)
@@ -44,25 +36,28 @@ def summarize_both(air: DataFrame, weather: DataFrame, keys: Sequence[str], *agg
 def training_points(
     air: DataFrame, weather: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The complete pairs as one weighted point per weather reading, and per group `by` of air readings.
+    """The complete pairs as one weighted point per weather reading and group `by`, of either side's columns.
 
     `weight` counts the pairs that the point stands for, `label` is their mean label and `spread` its
     variance among them. Any squared-error fit or score is the same as on the pairs themselves.
     """
+    air_groups = [name for name in by if name in air.columns]
+    weather_groups = [name for name in by if name not in air_groups]
     labels = (
         filter_complete_cases(air, [label])
-        .groupBy(*CITY_DAY, *by)
+        .groupBy(*CITY_DAY, *air_groups)
         .agg(
             F.count("*").alias("weight"),
             F.when(varies(label), F.avg(label)).otherwise(F.min(label)).alias("label"),
             F.when(varies(label), F.var_pop(label)).otherwise(0.0).alias("spread"),
         )
     )
-    return lookup_join(filter_complete_cases(weather, features).select(*CITY_DAY, *features), labels, CITY_DAY)
+    conditions = filter_complete_cases(weather, features).select(*CITY_DAY, *weather_groups, *features)
+    return lookup_join(conditions, labels, CITY_DAY)
 
 
 def counted_pairs(air: DataFrame, weather: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    """The distinct values of `label` and `features` among complete pairs, with their count as `weight`.
+    """Training points for losses other than the squared error: one per distinct `label` and `features`.
 
     Each side is reduced to its distinct values first, so repeated readings add no work.
     """
@@ -72,7 +67,7 @@ def counted_pairs(air: DataFrame, weather: DataFrame, label: str, features: Sequ
         labels.agg(F.count("*").alias("air_rows")), conditions.agg(F.count("*").alias("weather_rows")), CITY_DAY
     )
     weight = F.sum(F.col("air_rows") * F.col("weather_rows"))
-    return pairs.groupBy("label", *features).agg(weight.alias("weight"))
+    return pairs.groupBy("label", *features).agg(weight.alias("weight"), F.lit(0.0).alias("spread"))
 
 
 def count_trainable_rows(air: DataFrame, weather: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.columns import ColumnOrName
-from hazecast.operators.skew import lookup_join
+from hazecast.operators.skew import MAX_HOT_KEYS, find_hot_keys, lookup_join
 from hazecast.workspace import materialize
 
 _SLICE = "_slice"
@@ -39,6 +39,19 @@ def running_totals(
     return sliced.join(carries, part, "left").withColumns(totals).select(*rows.columns, *weights)
 
 
+def running_totals_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **weights: ColumnOrName
+) -> DataFrame:
+    """`running_totals` for many groups, of which few are large. Only those are sliced; the rest take a window."""
+    hot = find_hot_keys(keys, rows) if keys else None
+    if hot is None or len(hot.left_splits) == MAX_HOT_KEYS:
+        return running_totals(rows, keys, order, **weights)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(weight).over(so_far) for name, weight in weights.items()}
+    small = rows.where(~hot.is_hot()).withColumns(totals)
+    return small.unionByName(running_totals(rows.where(hot.is_hot()), keys, order, **weights)) if hot.parts else small
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add `name`, the row's place in its group, counted from 1."""
     return running_totals(rows, by, order, **{name: F.lit(1)})

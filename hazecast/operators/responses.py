@@ -30,21 +30,26 @@ def judge_polls(
     allow_repeated_json_members(responses.sparkSession)
     names = [feed.name for feed in feeds]
     poll = ["ds", "feed", "site_id"]
-    latest = (
-        responses.where(F.col("feed").isin(names) & F.col("ds").isin(list(days)))
-        .groupBy(*poll)
-        .agg(
-            F.max_by(F.struct("status", "body"), F.struct("fetched_at", "response_id")).alias("answer"),
-            F.count("*").alias("attempts"),
-        )
+    answers = responses.where(F.col("feed").isin(names) & F.col("ds").isin(list(days))).select(
+        *poll, F.struct("status", "body").alias("answer"), F.struct("fetched_at", "response_id").alias("recency")
     )
     due = (
-        sites.select("site_id", F.col("name").alias("city_name"))
+        sites.select("site_id", F.col("name").alias("city_name"), F.lit(True).alias("listed"))
         .withColumn("feed", F.explode(F.lit(names)))
         .withColumn("ds", F.explode(F.lit(list(days)).cast("array<date>")))
     )
-    polls = due.join(latest, poll, "left").select(
-        *poll, "city_name", "answer.*", F.coalesce("attempts", F.lit(0)).alias("attempts")
+    # One aggregation does the work of a join too, and thins out a site's retries before the shuffle.
+    polls = (
+        answers.unionByName(due, allowMissingColumns=True)
+        .groupBy(*poll)
+        .agg(
+            F.max("listed").alias("listed"),
+            F.max("city_name").alias("city_name"),
+            F.max_by("answer", "recency").alias("answer"),
+            F.count("recency").alias("attempts"),
+        )
+        .where("listed")
+        .select(*poll, "city_name", "answer.*", "attempts")
     )
     return polls.withColumn("reason", F.when(F.col("attempts") == 0, "not_polled").otherwise(failure_reason()))
 

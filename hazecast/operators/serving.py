@@ -8,7 +8,7 @@ from hazecast.functions.documents import city_day_id, row_to_document
 from hazecast.functions.geo import geo_point, is_valid_position
 from hazecast.functions.numbers import to_float
 from hazecast.functions.times import parse_observation_time
-from hazecast.operators.ranking import number_rows
+from hazecast.operators.ranking import running_totals_per_key
 
 # The fields whose types the index declares. It works out the others by itself.
 INDEX_FIELDS = {
@@ -56,9 +56,9 @@ def to_documents(scored: DataFrame) -> DataFrame:
     documents = scored.withColumn("document", row_to_document(scored.drop(*BOOKKEEPING).schema))
     if "row_id" in scored.columns:
         return documents.select("ds", F.col("row_id").cast("string").alias("doc_id"), "document")
-    documents = documents.select("ds", city_day_id().alias("doc_id"), "document")
-    numbered = number_rows(documents, ["doc_id"], ["document"], "place")
-    doc_id = F.concat_ws("-", "doc_id", F.when(F.col("place") > 1, F.col("place")))
+    city_day = ["ds", "city_name"]
+    numbered = running_totals_per_key(documents.select(*city_day, "document"), city_day, ["document"], place=F.lit(1))
+    doc_id = F.concat_ws("-", city_day_id(), F.when(F.col("place") > 1, F.col("place")))
     return numbered.select("ds", doc_id.alias("doc_id"), "document")
 
 

@@ -8,13 +8,13 @@ sample decides only how work is divided: every row is joined, whatever it finds.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.hazecast.skew.rowsPerTask"
-DEFAULT_TASK_ROWS = 1_000_000
+DEFAULT_TASK_ROWS = 500_000
 
 # Keys beyond the hottest 256 each hold under 0.4% of the work, and are joined without salt.
 MAX_HOT_KEYS = 256
@@ -22,18 +22,29 @@ MAX_SPLITS = 8192
 
 SALT = "_salt"
 
+# A low guess at a stored row's size, by which a table is too small to hold a hot key.
+_ROW_BYTES = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """Into how many parts each side of a join splits its hot keys, by the hash of the key."""
 
     keys: Sequence[str]
-    left_splits: dict[int, int]
-    right_splits: dict[int, int]
+    left_splits: dict[int, int] = field(default_factory=dict)
+    right_splits: dict[int, int] = field(default_factory=dict)
+
+    @property
+    def parts(self) -> int:
+        """The parts of all hot keys together; 0 if none is hot."""
+        return sum(self.left_splits.values()) + sum(self.right_splits.values())
+
+    def is_hot(self) -> Column:
+        return self._parts(self.left_splits | self.right_splits) > 1
 
     def salt(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Return both sides and their new keys, on which any two partners still meet exactly once."""
-        if not self.left_splits and not self.right_splits:
+        if not self.parts:
             return left, right, list(self.keys)
         return (
             self._salted(left, self.left_splits, self.right_splits),
@@ -46,9 +57,13 @@ class HotKeys:
         return left.join(right, keys, how).drop(SALT)
 
     def _salted(self, rows: DataFrame, own: dict[int, int], opposite: dict[int, int]) -> DataFrame:
-        # The salt comes from the row's content, so a task that is run again sends it to the same place.
-        part = F.pmod(F.xxhash64(*rows.columns), self._parts(own))
-        return rows.withColumn(SALT, F.explode(F.sequence(part, part + self._parts(opposite) - 1)))
+        # A task that is run again must send each row to the same place, so the salt is not random. It comes
+        # from the row's content and from its partition, which spreads even exact copies of one row.
+        origin = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salted = rows.withColumn(SALT, F.pmod(origin, self._parts(own)).cast("int") if own else F.lit(0))
+        if not opposite:
+            return salted
+        return salted.withColumn(SALT, F.explode(F.sequence(SALT, F.col(SALT) + self._parts(opposite) - 1)))
 
     def _parts(self, splits: dict[int, int]) -> Column:
         if not splits:
@@ -57,13 +72,20 @@ class HotKeys:
         return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*self.keys)), F.lit(1))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows. Finding it runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
     """Estimate each key's joined rows, and split its larger side where they exceed one task's share.
 
-    Without `right`, every left row is taken to have about one partner. The keys must have the same
-    types on both sides.
+    Without `right`, every left row is taken to have about one partner, and a table that fits one task
+    isn't sampled at all. The keys must have the same types on both sides.
     """
     task_rows = int(left.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if right is None and _estimated_bytes(left) <= task_rows * _ROW_BYTES:
+        return HotKeys(keys)
     # The smallest hot key has sqrt(task_rows) rows on each side. This rate sees about ten of them.
     rate = min(1.0, 10 / math.sqrt(task_rows))
 
@@ -78,11 +100,11 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
     )
     work = F.col("left") * F.col("right")
     hottest = sizes.where(work > task_rows).orderBy(work.desc(), "key").limit(MAX_HOT_KEYS)
-    left_splits, right_splits = {}, {}
+    hot = HotKeys(keys)
     for key, left_rows, right_rows in hottest.collect():
-        splits = left_splits if left_rows >= right_rows else right_splits
+        splits = hot.left_splits if left_rows >= right_rows else hot.right_splits
         splits[key] = min(math.ceil(left_rows * right_rows / task_rows), MAX_SPLITS)
-    return HotKeys(keys, left_splits, right_splits)
+    return hot
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -92,4 +114,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two tables that may both be skewed."""
-    return find_hot_keys(keys, left, right).join(left, right)
+    hot = find_hot_keys(keys, left, right)
+    left, right, keys = hot.salt(left, right)
+    if hot.parts:
+        # Few rows can make many pairs. A fixed task count keeps Spark from merging the parts by their bytes.
+        tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(hot.parts, MAX_SPLITS))
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right, keys).drop(SALT)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.catalog import DAILY_FEATURES
-from hazecast.functions.geo import EARTH_RADIUS_M, distance_m, is_valid_position, to_space
+from hazecast.functions.geo import EARTH_RADIUS_M, arc_m, chord_m, is_valid_position, to_space
+from hazecast.operators.ranking import running_totals_per_key
 from hazecast.operators.skew import lookup_join
 from hazecast.operators.versions import drop_copies
 from hazecast.workspace import materialize
@@ -30,6 +31,9 @@ _SMALLEST_CELL_M = 1.0
 _WHOLE_GLOBE_M = 2 * EARTH_RADIUS_M + 1
 # Distances are compared in whole metres, so boxes are judged with this much room to spare.
 _SLACK_M = 1.5
+# Of a bigint, this many bits are left beside the longest distance on Earth.
+_PLACE_BITS = 38
+_SEARCH = "_search"
 
 
 class _Level(NamedTuple):
@@ -54,7 +58,7 @@ def _levels(points: DataFrame, keys: Sequence[str], size: float, *totals: Column
     corners = [F.min(axis).alias(f"low_{axis}") for axis in _AXES]
     corners += [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
 
-    points = materialize(points.withColumns(to_space("lat", "lon"))).withColumn("cell", _cell(size))
+    points = materialize(points.withColumns(to_space("lat", "lon")).drop("lat", "lon")).withColumn("cell", _cell(size))
     while size > _SMALLEST_CELL_M:
         crowded = points.groupBy(*cell).agg(F.count("*").alias("crowd")).where(F.col("crowd") > capacity)
         crowded = materialize(crowded)
@@ -63,7 +67,7 @@ def _levels(points: DataFrame, keys: Sequence[str], size: float, *totals: Column
         marked = materialize(lookup_join(points, crowded, cell, "left"))
         dense = marked.where(F.col("crowd").isNotNull()).drop("crowd")
         size /= _CUTS_PER_AXIS
-        boxes = dense.groupBy(*cell, _cell(size).alias("child")).agg(*corners, *totals)
+        boxes = materialize(dense.groupBy(*cell, _cell(size).alias("child")).agg(*corners, *totals))
         yield _Level(marked.where(F.col("crowd").isNull()).drop("crowd"), boxes)
         points = dense.withColumn("cell", _cell(size))
     yield _Level(points, None)
@@ -79,18 +83,13 @@ def _first_cells(searches: DataFrame, radius_m: int | None) -> tuple[DataFrame,
         searches = searches.withColumn(
             axis, F.explode(F.sequence(_index(at - reach, size), _index(at + reach, size)))
         )
-    return searches.withColumn("cell", F.struct(*_AXES)).drop(*_AXES), size
+    return searches.withColumn("cell", F.struct(*_AXES)).drop(*_AXES, "latitude", "longitude"), size
 
 
 def _length(x: Column, y: Column, z: Column) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
-def _chord(radius_m: int) -> Column:
-    """The straight-line length of a great-circle distance."""
-    return 2 * EARTH_RADIUS_M * F.sin(F.least(F.lit(radius_m / (2 * EARTH_RADIUS_M)), F.pi() / 2))
-
-
 def _to_point() -> Column:
     return _length(*(F.col(axis) - F.col(f"at_{axis}") for axis in _AXES))
 
@@ -104,52 +103,56 @@ def _to_box() -> tuple[Column, Column]:
 def nearest_point(
     searches: DataFrame, points: DataFrame, keys: Sequence[str], tie_break: Column, radius_m: int | None = None
 ) -> DataFrame:
-    """Add to each distinct search the nearest point with equal `keys`, and `distance_m`; nulls without one.
+    """Add to each search the nearest point with equal `keys`, and `distance_m`; nulls without one.
 
     Of equally near points, the one with the least `tie_break` wins. Pass one point per key and position.
     """
     cell = [*keys, "cell"]
-    searches = materialize(searches)
-    frontier, size = _first_cells(searches, radius_m)
-    bound = F.lit(_WHOLE_GLOBE_M) if radius_m is None else _chord(radius_m) + _SLACK_M
-    frontier = frontier.withColumn("bound", bound)
-
     described = [name for name in points.columns if name not in (*keys, "lat", "lon")]
-    distance = distance_m("latitude", "longitude", "lat", "lon")
-    match = F.struct(distance.alias("distance_m"), tie_break.alias("tie"), *described)
+    searches = materialize(searches.withColumn(_SEARCH, F.monotonically_increasing_id()))
+    frontier, size = _first_cells(searches.select(_SEARCH, *keys, "latitude", "longitude"), radius_m)
+    frontier = frontier.withColumn("bound", F.lit(_WHOLE_GLOBE_M if radius_m is None else chord_m(radius_m) + _SLACK_M))
+
+    # With the distance and the point's place in a tie packed into one number, the best is found without a sort.
+    points = running_totals_per_key(points, keys, [tie_break], place=F.lit(1))
+    rank = F.shiftleft(arc_m(_to_point()), _PLACE_BITS) + F.col("place")
     least, greatest = _to_box()
-    promised = F.min(greatest + _SLACK_M).over(Window.partitionBy(*searches.columns))
+    promised = F.min(greatest + _SLACK_M).over(Window.partitionBy(_SEARCH))
 
-    candidates = searches
+    found = []
     for level in _levels(points, keys, size):
         met = lookup_join(frontier, level.points, cell).where(_to_point() <= F.col("bound"))
-        met = met if radius_m is None else met.where(distance <= radius_m)
-        met = met.select(*searches.columns, match.alias("match"))
-        candidates = candidates.unionByName(met, allowMissingColumns=True)
+        found.append(met.select(_SEARCH, rank.alias("rank"), *described))
         if level.boxes is not None:
-            boxes = lookup_join(frontier, level.boxes, cell).where(least <= F.col("bound"))
+            boxes = lookup_join(frontier, level.boxes, cell).withColumn("least", least).where("least <= bound")
             boxes = boxes.withColumns({"bound": F.least("bound", promised), "cell": F.col("child")})
-            frontier = materialize(boxes.where(least <= F.col("bound")).select(*frontier.columns))
-    best = candidates.groupBy(*searches.columns).agg(F.min("match").alias("match"))
-    return best.select(*searches.columns, *(f"match.{name}" for name in described), "match.distance_m")
+            frontier = materialize(boxes.where("least <= bound").select(*frontier.columns))
+    best = functools.reduce(DataFrame.union, found).groupBy(_SEARCH).agg(
+        *(F.min_by(name, "rank").alias(name) for name in described),
+        F.shiftright(F.min("rank"), _PLACE_BITS).cast("int").alias("distance_m"),
+    )
+    in_reach = best if radius_m is None else best.where(F.col("distance_m") <= radius_m)
+    return searches.join(in_reach, _SEARCH, "left").drop(_SEARCH)
 
 
 def totals_within(searches: DataFrame, readings: DataFrame, radius_m: int) -> DataFrame:
-    """Add to each distinct search the `readings`, `total` and `peak` of `value` within `radius_m`.
+    """Replace each search's position by the `readings`, `total` and `peak` of `value` within `radius_m`.
 
-    A box that lies wholly inside the radius adds its totals at once; only boxes on the rim are opened.
+    Its other columns must tell a search from all others. A box that lies wholly inside the radius adds
+    its totals at once; only boxes on the rim are opened.
     """
     points = readings.groupBy("lat", "lon").agg(
         F.count("*").alias("readings"), F.sum("value").alias("total"), F.max("value").alias("peak")
     )
     totals = F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("peak").alias("peak")
     frontier, size = _first_cells(searches, radius_m)
-    inner, outer = _chord(radius_m) - _SLACK_M, _chord(radius_m) + _SLACK_M
-    is_near = (_to_point() <= outer) & (distance_m("latitude", "longitude", "lat", "lon") <= radius_m)
+    inner, outer = chord_m(radius_m) - _SLACK_M, chord_m(radius_m) + _SLACK_M
+    is_near = (_to_point() <= inner) | ((_to_point() <= outer) & (arc_m(_to_point()) <= radius_m))
     least, greatest = _to_box()
 
-    found = [searches.withColumn("readings", F.lit(0).cast("bigint"))]
-    columns = [*searches.columns, "readings", "total", "peak"]
+    search = searches.drop("latitude", "longitude").columns
+    columns = [*search, "readings", "total", "peak"]
+    found = [searches.select(*search, F.lit(0).cast("bigint").alias("readings"))]
     for level in _levels(points, [], size, *totals):
         found.append(lookup_join(frontier, level.points, ["cell"]).where(is_near).select(*columns))
         if level.boxes is not None:
@@ -159,7 +162,7 @@ def totals_within(searches: DataFrame, readings: DataFrame, radius_m: int) -> Da
             found.append(boxes.where("inside").select(*columns))
             frontier = boxes.where("NOT inside").select(*frontier.columns)
     parts = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), found)
-    return parts.groupBy(*searches.columns).agg(*totals)
+    return parts.groupBy(*search).agg(*totals)
 
 
 def join_on_nearest_place(air: DataFrame, weather: DataFrame, radius_m: int = 50_000) -> DataFrame:

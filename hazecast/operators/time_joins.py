@@ -9,6 +9,7 @@ from hazecast.catalog import DAILY_FEATURES, WEATHER_FACTORS
 from hazecast.functions.geo import grid_cell, is_valid_position
 from hazecast.functions.numbers import finite_or_null
 from hazecast.functions.times import HOUR, floor_time, micros, utc_date
+from hazecast.operators.filters import with_city, with_time
 from hazecast.operators.pairs import summarize_both
 from hazecast.operators.skew import find_hot_keys
 from hazecast.operators.versions import drop_copies, keep_latest
@@ -21,11 +22,15 @@ def _finite_means(*measures: str) -> list[Column]:
     return [F.avg(finite_or_null(name)).alias(f"mean_{name}") for name in measures]
 
 
+def _with_city_and_time(air: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return with_time(with_city(air), "timestamp_utc"), with_time(with_city(weather), "weather_utc")
+
+
 def join_on_city_and_time(air: DataFrame, weather: DataFrame, grain: timedelta = HOUR) -> DataFrame:
     """Give each air reading the latest weather reading of its city in the same UTC `period`."""
     keys = ["city_name", "period"]
+    air, weather = _with_city_and_time(air, weather)
     air = air.select("air_id", "city_name", floor_time("timestamp_utc", grain).alias("period"), "value", "pm10")
-    air = air.dropna(subset=keys)
     weather = weather.withColumn("period", floor_time("weather_utc", grain)).select(
         *keys, "weather_id", "weather_utc", *WEATHER_FACTORS
     )
@@ -36,6 +41,7 @@ def join_on_city_and_time(air: DataFrame, weather: DataFrame, grain: timedelta =
 def join_on_city_and_date(air: DataFrame, weather: DataFrame) -> DataFrame:
     """Mean pollution beside mean weather, for each city and UTC date that both feeds have readings of."""
     keys = ["city_name", "reading_date"]
+    air, weather = _with_city_and_time(air, weather)
     air = air.withColumn("reading_date", utc_date("timestamp_utc")).select("air_id", *keys, "value", "pm10")
     weather = weather.withColumn("reading_date", utc_date("weather_utc"))
     days = summarize_both(
@@ -44,7 +50,7 @@ def join_on_city_and_date(air: DataFrame, weather: DataFrame) -> DataFrame:
         keys,
         *_finite_means("value", "pm10", *WEATHER_FACTORS),
     )
-    shared = days.dropna(subset=keys).where((F.col("air_rows") > 0) & (F.col("weather_rows") > 0))
+    shared = days.where((F.col("air_rows") > 0) & (F.col("weather_rows") > 0))
     return shared.withColumnsRenamed({"air_rows": "air_readings", "weather_rows": "weather_readings"})
 
 
@@ -55,8 +61,8 @@ def join_on_coordinates_and_time(
     keys = ["lat_cell", "lon_cell", "period"]
 
     def locate(readings: DataFrame, time: str) -> DataFrame:
-        located = readings.where(is_valid_position()).withColumns(grid_cell(cell_degrees))
-        return located.withColumn("period", floor_time(time, grain)).where(F.col("period").isNotNull())
+        located = with_time(readings.where(is_valid_position()), time)
+        return located.withColumns({**grid_cell(cell_degrees), "period": floor_time(time, grain)})
 
     air = locate(air, "timestamp_utc").select("air_id", "city_name", *keys, "value")
     weather = locate(weather, "weather_utc").select("weather_id", *keys, *WEATHER_FACTORS)
@@ -82,25 +88,23 @@ def join_on_nearest_time(air: DataFrame, weather: DataFrame, tolerance: timedelt
         return instant - F.pmod(instant, F.lit(width))
 
     at = F.col("at")
+    air, weather = _with_city_and_time(air, weather)
     air = air.select("air_id", "city_name", F.unix_micros("timestamp_utc").alias("at"), "value")
-    air = air.dropna(subset=["city_name", "at"]).withColumn("stretch", stretch(at))
+    air = air.withColumn("stretch", stretch(at))
     reading = F.struct("weather_id", "weather_utc", *DAILY_FEATURES)
     weather = (
         weather.select("city_name", F.unix_micros("weather_utc").alias("at"), reading.alias("weather"))
-        .dropna(subset=["city_name", "at"])
         .transform(keep_latest, ["city_name", "at"], ["weather.weather_id"])
         .withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(at - reach), stretch(at + reach)))))
     )
     air, weather, keys = find_hot_keys(["city_name", "stretch"], air).salt(drop_copies(air, "air_id"), weather)
 
-    def neighbour(*direction: Column) -> Column:
-        passed = Window.partitionBy(*keys).orderBy(*direction).rowsBetween(Window.unboundedPreceding, 0)
-        return F.last("weather", ignorenulls=True).over(passed)
-
-    weather_first = F.col("air_id").asc_nulls_first()
-    timeline = air.unionByName(weather, allowMissingColumns=True).withColumns(
-        {"before": neighbour(at.asc(), weather_first), "after": neighbour(at.desc(), weather_first)}
-    )
+    in_order = Window.partitionBy(*keys).orderBy(at, F.col("air_id").asc_nulls_first())
+    neighbours = {
+        "before": F.last("weather", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "after": F.expr("lead(weather) IGNORE NULLS").over(in_order),
+    }
+    timeline = air.unionByName(weather, allowMissingColumns=True).withColumns(neighbours)
     since, until = at - F.unix_micros("before.weather_utc"), F.unix_micros("after.weather_utc") - at
     closest = F.least(since, until, F.lit(reach))
     match = F.when(since == closest, F.col("before")).when(until == closest, F.col("after"))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
+def drop_copies(rows: DataFrame, *id_columns: str) -> DataFrame:
     """Keep each id once, where rows with the same id are copies. Select the needed columns first."""
     # Grouping by the text columns too leaves fixed-width values only, which Spark aggregates without sorting.
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.dropDuplicates([id_column, *texts])
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in id_columns]
+    return rows.dropDuplicates([*id_columns, *texts])
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,15 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.catalog import AIR, DAILY_FEATURES, FEEDS, FORECASTS, PREDICTIONS, WEATHER, Feed
-from hazecast.jobs.combine import combine_days
+from hazecast.catalog import AIR, DAILY_FEATURES, FORECASTS, PREDICTIONS, WEATHER, Feed
+from hazecast.jobs.combine import combine_readings
 from hazecast.jobs.daily import DailyJob, backfill
 from hazecast.jobs.formatting import format_feed, format_forecasts
 from hazecast.jobs.ingest import ingest_feed
 from hazecast.operators.flatten import flatten_by_file_layout
 from hazecast.operators.responses import describe_payloads
 from hazecast.operators.serving import parse_documents
-from hazecast.session import run_concurrently
 from hazecast.sources.lake import Lake, run_dates
 from hazecast.sources.raw import feed_files, parse_array_files
 from hazecast.sources.search import BulkFiles
@@ -76,10 +75,8 @@ def format_weather_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each day's air and weather by city, and store measured PM2.5 beside that day's forest's."""
-    tables, lake = Tables(spark, data_dir), Lake.temporary(spark)
-    readings = {AIR.name: tables.air(), WEATHER.name: tables.weather()}
-    run_concurrently(spark, lambda feed: lake.table(feed.formatted).replace(readings[feed.name]), FEEDS)
-    combine_days(lake, lake.table(AIR.formatted).days())
+    lake, (air, weather) = Lake.temporary(spark), Tables(spark, data_dir).feeds()
+    combine_readings(lake, air, weather, run_dates(air))
     return lake.table(PREDICTIONS).read()
 
 

@@ -30,7 +30,7 @@ def _store_combined(entity: str, scored: DataFrame) -> DataFrame:
 def linear_daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily combine job with linear regression instead of the forest."""
     air, weather = _feeds(spark, data_dir, "value", DAILY_FEATURES)
-    scored = prediction.predict_daily(air, weather, prediction.daily_regressions)
+    scored = prediction.predict_daily(air, weather, prediction.LINEAR)
     return _store_combined("linear_predictions", scored.select(*_PAIR, "value", *DAILY_FEATURES, "prediction"))
 
 

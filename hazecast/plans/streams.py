@@ -31,7 +31,7 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn an air feed that delivers some payloads again into a table with each payload once."""
     sink = LakeSink(Lake.temporary(spark))
     wait_for(readings.deduplicate(sink, TableStreams(spark, data_dir).air()))
-    unique = sink.read(readings.UNIQUE_READINGS).withColumnRenamed("air_time", "time_text")
+    unique = readings.unique_readings(sink.lake).read().withColumnRenamed("air_time", "time_text")
     return unique.select("air_id", "ds", "fetched_at", "city_name", "value", "pm10", "time_text")
 
 
@@ -69,4 +69,4 @@ def stream_score_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = LakeSink(Lake.temporary(spark))
     scoring.train_live_model(sink.lake, *Tables(spark, data_dir).feeds())
     wait_for(scoring.score_weather(sink, TableStreams(spark, data_dir).weather()))
-    return sink.read(scoring.LIVE_PREDICTIONS)
+    return scoring.live_predictions(sink.lake).read()

@@ -9,8 +9,9 @@ from hazecast.catalog import AIR, POLLUTANTS, WEATHER, WEATHER_FACTORS
 from hazecast.functions.names import fold_name
 from hazecast.functions.numbers import finite_or_null
 from hazecast.functions.times import utc_date
+from hazecast.operators.filters import with_city
 from hazecast.operators.flatten import normalize_times_utc
-from hazecast.operators.pairs import CITY_DAY, summarize_both, with_city
+from hazecast.operators.pairs import CITY_DAY, summarize_both
 
 
 def reading_times(air: DataFrame, weather: DataFrame) -> DataFrame:

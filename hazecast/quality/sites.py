@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.geo import is_valid_position
 from hazecast.functions.names import fold_name
-from hazecast.operators.pairs import with_city
+from hazecast.operators.filters import with_city
 from hazecast.operators.skew import lookup_join
 from hazecast.operators.spatial import nearest_point
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from hazecast import files
 from hazecast.catalog import Dataset
+from hazecast.operators.versions import drop_copies
 from hazecast.sources.lake import Lake, no_rows, partition_writer
-from hazecast.workspace import scratch_folder
+from hazecast.workspace import cached, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,19 @@ class MergedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        self._arrange(rows).write.parquet(self.path, "append", self.partition)
+    def append_new(self, batch: DataFrame, *id_columns: str) -> list[str]:
+        """Append, once each, the rows whose id the table lacks, and return the partitions that `batch` touches.
+
+        Rows with the same id must be copies. They then share a partition, so only the ids of the touched
+        partitions are read. A batch that is replayed, also after half of it was written, adds nothing twice.
+        """
+        ids = list(id_columns)
+        with cached(drop_copies(batch.select(*self.schema.names), *ids)) as rows:
+            touched = self.partitions_of(rows)
+            # Narrowing the stored ids to the batch's first lets Spark spare them a shuffle when the batch is small.
+            repeats = self.read(touched).select(*ids).join(rows, ids, "left_semi")
+            self._arrange(rows.join(repeats, ids, "left_anti")).write.parquet(self.path, "append", self.partition)
+        return touched
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into."""
@@ -53,18 +65,15 @@ class MergedTable:
         as long as `resolve` gives the same rows when it sees that batch again.
         """
         self._publish_pending()
-        batch = batch.select(*self.schema.names).persist()
-        try:
-            touched = self.partitions_of(batch)
+        with cached(batch.select(*self.schema.names)) as rows:
+            touched = self.partitions_of(rows)
             if self._folders(touched):
                 with scratch_folder(self.spark) as staged:
-                    resolve(self.read(touched).unionByName(batch)).write.parquet(staged)
+                    resolve(self.read(touched).unionByName(rows)).write.parquet(staged)
                     files.write_text(self.spark, self._pending_note, staged)
                     self._publish_pending()
             elif touched:
-                self.overwrite(resolve(batch))
-        finally:
-            batch.unpersist()
+                self.overwrite(resolve(rows))
 
     @property
     def _pending_note(self) -> str:

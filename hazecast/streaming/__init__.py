@@ -1,5 +1,6 @@
 """Structured Streaming jobs over the live feeds.
 
-Readings may come any time late and must still count, so no job has a watermark. State that grows
-is kept on disk: ids and window totals in RocksDB, everything else in the lake.
+Readings may come again or late at any distance in time and must still count exactly once, so no
+watermark could ever clear a state store. The jobs therefore keep what they must remember in the
+lake, by date, and a batch opens only the dates that it touches.
 """

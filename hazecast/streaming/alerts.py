@@ -15,7 +15,8 @@ from hazecast.functions.times import floor_time, micros
 from hazecast.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
 from hazecast.sources.lake import Lake
 from hazecast.sources.merged import MergedTable
-from hazecast.streaming.readings import city_bucket, usable_readings
+from hazecast.streaming.ledger import Ledger
+from hazecast.streaming.readings import TIMED_LEVEL, city_bucket, usable_readings
 from hazecast.streaming.sinks import LakeSink
 
 ALERTS = Dataset(
@@ -32,6 +33,7 @@ ALERTS = Dataset(
         bucket=INT,
     ),
 )
+_HIGH_READINGS = Ledger("high_readings", TIMED_LEVEL, ("air_id",), "timestamp_utc")
 
 
 def alert_table(lake: Lake) -> MergedTable:
@@ -81,10 +83,11 @@ def track_alerts(
     sink: LakeSink, air: DataFrame, threshold: float = 50.0, longest_pause: timedelta = timedelta(hours=30)
 ) -> list[StreamingQuery]:
     """Keep one row per run of readings above `threshold` that follow each other within `longest_pause`."""
-    high = usable_readings(air).where(F.col("value") > threshold)
-    high = high.select("air_id", "city_name", "timestamp_utc", "value").dropDuplicates(["air_id"])
+    high = usable_readings(air).where(F.col("value") > threshold).select(*TIMED_LEVEL.names)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        update_alerts(alert_table(sink.lake), batch, batch_id, longest_pause)
+        days = _HIGH_READINGS.record(sink.lake, batch, batch_id)
+        unseen = _HIGH_READINGS.read(sink.lake, days).where(F.col("batch_id") == batch_id)
+        update_alerts(alert_table(sink.lake), unseen, batch_id, longest_pause)
 
     return [sink.apply(high, ALERTS, update)]

@@ -7,43 +7,33 @@ only the dates around its own, and its joins are batch joins, which can split ho
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.catalog import AIR, DAILY_FEATURES, WEATHER, Dataset
-from hazecast.functions.times import HOUR, floor_time, micros, utc_date
+from hazecast.functions.times import HOUR, floor_time, micros
+from hazecast.operators.filters import with_city, with_time
 from hazecast.operators.skew import pair_join
-from hazecast.operators.versions import drop_copies
-from hazecast.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, record
+from hazecast.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
 from hazecast.sources.lake import Lake
 from hazecast.sources.merged import MergedTable
+from hazecast.streaming.ledger import Ledger, days_within
 from hazecast.streaming.sinks import LakeSink
 
-_MEASURES = record(value=DOUBLE, temperature=DOUBLE, windspeed=DOUBLE, batch_id=BIGINT)
-
-SEEN_READINGS = Dataset(
-    "formatted",
-    "feeds",
-    "seen_readings",
-    record(_MEASURES, feed=STRING, reading_id=BIGINT, city_name=STRING, taken_at=TIMESTAMP, reading_date=DATE),
-)
-LIVE_PAIRS = Dataset(
-    "combined",
-    "analytics",
-    "live_pairs",
-    record(
-        record(air_id=BIGINT, weather_id=BIGINT, city_name=STRING, timestamp_utc=TIMESTAMP, weather_utc=TIMESTAMP),
-        _MEASURES,
-    ),
-)
+_MEASURES = record(value=DOUBLE, temperature=DOUBLE, windspeed=DOUBLE)
+_READING = record(_MEASURES, feed=STRING, reading_id=BIGINT, city_name=STRING, taken_at=TIMESTAMP)
+_PAIR = record(air_id=BIGINT, weather_id=BIGINT, city_name=STRING, timestamp_utc=TIMESTAMP, weather_utc=TIMESTAMP)
+
+LIVE_PAIRS = Dataset("combined", "analytics", "live_pairs", record(_PAIR, _MEASURES, batch_id=BIGINT))
+_BOTH_FEEDS = Ledger("paired_readings", _READING, ("feed", "reading_id"), "taken_at")
 
 
 def live_pairs(lake: Lake) -> MergedTable:
     return MergedTable.of(lake, LIVE_PAIRS, "batch_id")
 
 
-def _shifted(column: str, span: timedelta):
+def _shifted(column: str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(column) + micros(span))
 
 
@@ -74,22 +64,12 @@ def pair_batch(lake: Lake, batch: DataFrame, batch_id: int, tolerance: timedelta
 
     A replay finds its readings already stored under its own number and writes the same pairs again.
     """
-    seen = MergedTable.of(lake, SEEN_READINGS, "reading_date")
-    number = F.lit(batch_id).cast("bigint")
-    batch = drop_copies(batch, "reading_id").withColumns({"reading_date": utc_date("taken_at"), "batch_id": number})
-    batch = batch.persist()
-    try:
-        first, last = (F.unix_date(utc_date(_shifted("taken_at", span))) for span in (-tolerance, tolerance))
-        in_reach = batch.select(F.explode(F.sequence(first, last)).alias("day"))
-        dates = seen.partitions_of(in_reach.select(F.date_from_unix_date("day").alias("reading_date")))
-        seen.append(batch.join(seen.read(dates), ["feed", "reading_id"], "left_anti"))
-    finally:
-        batch.unpersist()
-
-    known = seen.read(dates)
-    new, old = known.where(F.col("batch_id") == number), known.where(F.col("batch_id") < number)
-    pairs = _close_pairs(new, known, tolerance).unionByName(_close_pairs(old, new, tolerance))
-    live_pairs(lake).overwrite(pairs.withColumn("batch_id", number))
+    known = _BOTH_FEEDS.read(lake, days_within(_BOTH_FEEDS.record(lake, batch, batch_id), tolerance, tolerance))
+    new, old = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
+    pairs = _close_pairs(new, known, tolerance)
+    if batch_id > 0:
+        pairs = pairs.unionByName(_close_pairs(old, new, tolerance))
+    live_pairs(lake).overwrite(pairs.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)))
 
 
 def pair_readings(
@@ -98,7 +78,7 @@ def pair_readings(
     """Store every pair of a city's readings at most `tolerance` apart, once its second side has come."""
 
     def side(readings: DataFrame, feed: str, id_column: str, time: str, *measures: str) -> DataFrame:
-        renamed = readings.withColumnsRenamed({id_column: "reading_id", time: "taken_at"})
+        renamed = with_time(with_city(readings), time).withColumnsRenamed({id_column: "reading_id", time: "taken_at"})
         return renamed.select(F.lit(feed).alias("feed"), "reading_id", "city_name", "taken_at", *measures)
 
     both = side(air, AIR.name, "air_id", "timestamp_utc", "value").unionByName(
@@ -108,4 +88,4 @@ def pair_readings(
     def update(batch: DataFrame, batch_id: int) -> None:
         pair_batch(sink.lake, batch, batch_id, tolerance)
 
-    return [sink.apply(both.dropna(subset=["city_name", "taken_at"]), LIVE_PAIRS, update)]
+    return [sink.apply(both, LIVE_PAIRS, update)]

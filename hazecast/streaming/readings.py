@@ -1,23 +1,27 @@
 """Live tables of the air feed: each payload once, each city's newest reading, and 24-hour levels."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast import schemas
 from hazecast.catalog import Dataset
-from hazecast.functions.times import utc_date
-from hazecast.operators.pairs import filter_complete_cases
+from hazecast.functions.times import DAY, HOUR, micros, utc_date
+from hazecast.operators.filters import filter_complete_cases, with_time
 from hazecast.operators.versions import keep_latest
 from hazecast.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
 from hazecast.sources.lake import Lake
 from hazecast.sources.merged import MergedTable
+from hazecast.streaming.ledger import Ledger, days_within
 from hazecast.streaming.sinks import LakeSink
 
 # Tables kept per city have this many folders, and a batch rewrites only those of its cities.
 CITY_BUCKETS = 16
 
 _READING = record(schemas.FORMATTED_AIR, air_id=BIGINT, fetched_at=TIMESTAMP)
+TIMED_LEVEL = record(air_id=BIGINT, city_name=STRING, timestamp_utc=TIMESTAMP, value=DOUBLE)
 
 UNIQUE_READINGS = Dataset("formatted", "environment", "unique_air", record(_READING, air_time=STRING))
 LATEST_READINGS = Dataset("serving", "map", "latest_readings", record(_READING, bucket=INT))
@@ -34,6 +38,7 @@ ROLLING_LEVELS = Dataset(
         window_date=DATE,
     ),
 )
+_WINDOWED_READINGS = Ledger("windowed_readings", TIMED_LEVEL, ("air_id",), "timestamp_utc")
 
 
 def city_bucket() -> Column:
@@ -42,12 +47,20 @@ def city_bucket() -> Column:
 
 def usable_readings(air: DataFrame) -> DataFrame:
     """The readings with a city, a finite PM2.5 and a readable time."""
-    return filter_complete_cases(air, ["value"]).where(F.col("timestamp_utc").isNotNull())
+    return with_time(filter_complete_cases(air, ["value"]), "timestamp_utc")
+
+
+def unique_readings(lake: Lake) -> MergedTable:
+    return MergedTable.of(lake, UNIQUE_READINGS, "ds")
 
 
 def deduplicate(sink: LakeSink, air: DataFrame) -> list[StreamingQuery]:
     """Append each payload the first time that its id is seen."""
-    return [sink.append(air.dropDuplicates(["air_id"]), UNIQUE_READINGS, "ds")]
+
+    def update(batch: DataFrame, _: int) -> None:
+        unique_readings(sink.lake).append_new(batch, "air_id")
+
+    return [sink.apply(air, UNIQUE_READINGS, update)]
 
 
 def latest_readings(lake: Lake) -> MergedTable:
@@ -70,23 +83,24 @@ def rolling_levels(lake: Lake) -> MergedTable:
     return MergedTable.of(lake, ROLLING_LEVELS, "window_date")
 
 
-def track_rolling_levels(
-    sink: LakeSink, air: DataFrame, length: str = "24 hours", step: str = "6 hours"
-) -> list[StreamingQuery]:
-    """Keep each city's PM2.5 level in sliding windows of reading time, rewriting the days that changed."""
-    windows = (
-        usable_readings(air)
-        .select("air_id", "city_name", "timestamp_utc", "value")
-        .dropDuplicates(["air_id"])
-        .groupBy("city_name", F.window("timestamp_utc", length, step).start.alias("window_start"))
+def sliding_levels(readings: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
+    """Each city's PM2.5 in windows of reading time that last `length` and start every `step` from midnight UTC."""
+    window = F.window("timestamp_utc", f"{micros(length)} microseconds", f"{micros(step)} microseconds")
+    return (
+        readings.groupBy("city_name", window.start.alias("window_start"))
         .agg(F.count("*").alias("readings"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value"))
         .withColumn("window_date", utc_date("window_start"))
     )
 
-    def fullest(versions: DataFrame) -> DataFrame:
-        return keep_latest(versions, ["city_name", "window_start"], ["readings"])
 
-    def update(changed: DataFrame, _: int) -> None:
-        rolling_levels(sink.lake).merge(changed, fullest)
+def track_rolling_levels(
+    sink: LakeSink, air: DataFrame, length: timedelta = DAY, step: timedelta = 6 * HOUR
+) -> list[StreamingQuery]:
+    """Keep each city's sliding PM2.5 level, working out again the windows of the days that a batch reaches."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changed = days_within(_WINDOWED_READINGS.record(sink.lake, batch, batch_id), before=length)
+        windows = sliding_levels(_WINDOWED_READINGS.read(sink.lake, days_within(changed, after=length)), length, step)
+        rolling_levels(sink.lake).overwrite(windows.where(F.unix_date("window_date").isin(changed)))
 
-    return [sink.apply(windows, ROLLING_LEVELS, update, mode="update")]
+    return [sink.apply(usable_readings(air).select(*TIMED_LEVEL.names), ROLLING_LEVELS, update)]

@@ -10,6 +10,7 @@ from hazecast.models import linear
 from hazecast.operators.pairs import training_points
 from hazecast.schemas import BIGINT, DATE, DOUBLE, STRING, record
 from hazecast.sources.lake import Lake
+from hazecast.sources.merged import MergedTable
 from hazecast.streaming.sinks import LakeSink
 
 LIVE_MODEL = "models/pm2_5_linear"
@@ -19,6 +20,10 @@ _READING = record(weather_id=BIGINT, ds=DATE, city_name=STRING, temperature=DOUB
 LIVE_PREDICTIONS = Dataset("combined", "analytics", "live_predictions", record(_READING, prediction=DOUBLE))
 
 
+def live_predictions(lake: Lake) -> MergedTable:
+    return MergedTable.of(lake, LIVE_PREDICTIONS, "ds")
+
+
 def train_live_model(lake: Lake, air: DataFrame, weather: DataFrame) -> None:
     """Save the least-squares fit of PM2.5 on temperature and wind; with null coefficients unless unique."""
     fit = linear.fit_least_squares(training_points(air, weather, "value", DAILY_FEATURES), [], DAILY_FEATURES)
@@ -32,5 +37,9 @@ def score_weather(sink: LakeSink, weather: DataFrame) -> list[StreamingQuery]:
     model = sink.lake.spark.read.parquet(f"{sink.lake.root}/{LIVE_MODEL}").first()
     coefficients = {name: F.lit(value).cast("double") for name, value in model.asDict().items()}
     prediction = F.when(is_finite(*DAILY_FEATURES), linear.linear_prediction(DAILY_FEATURES))
-    readings = weather.select(*_READING.names).dropDuplicates(["weather_id"])
-    return [sink.append(readings.withColumns(coefficients).withColumn("prediction", prediction), LIVE_PREDICTIONS, "ds")]
+    scored = weather.withColumns(coefficients).select(*_READING.names, prediction.alias("prediction"))
+
+    def update(batch: DataFrame, _: int) -> None:
+        live_predictions(sink.lake).append_new(batch, "weather_id")
+
+    return [sink.apply(scored, LIVE_PREDICTIONS, update)]

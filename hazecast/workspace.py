@@ -38,17 +38,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_RUN_NAME}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to working storage and read them back.
+def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
+    """Write `rows` to working storage, in folders by `partitions`, and read them back.
 
     This cuts the lineage, fixes values that a recomputation could change, and gives the planner
     the table's true size.
     """
     folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partitions).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a block that uses them several times. Lost parts are computed again."""
+    # In a thread without an active session, Spark would file the rows under other settings and not find them again.
+    rows.sparkSession._jvm.SparkSession.setActiveSession(rows.sparkSession._jsparkSession)
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Lend a fresh folder. It is removed when the block succeeds and kept for recovery when it fails."""

@@ -14,7 +14,7 @@ from hazecast.catalog import AIR, PREDICTIONS, WEATHER
 from hazecast.jobs.daily import DailyJob, backfill
 from hazecast.jobs.formatting import format_feed
 from hazecast.jobs.ingest import ingest_feed
-from hazecast.models.prediction import daily_regressions
+from hazecast.models.prediction import LINEAR
 from hazecast.plans import lake_jobs
 from hazecast.sources.lake import Lake
 from hazecast.sources.search import BulkFiles
@@ -43,7 +43,7 @@ def answers(day_number: int, level: float = 10.0, status: int = 200) -> list[dic
 def job(spark, tmp_path) -> DailyJob:
     responses = frame(spark, schemas.FEED_RESPONSES, answers(1) + answers(2))
     lake, target = Lake(spark, str(tmp_path / "lake")), BulkFiles(spark, str(tmp_path / "export"))
-    return DailyJob(lake, target, frame(spark, schemas.SITES, SITES), lambda days: responses, daily_regressions)
+    return DailyJob(lake, target, frame(spark, schemas.SITES, SITES), lambda days: responses, LINEAR)
 
 
 def number(value, *path: str) -> float | None:
@@ -122,9 +122,9 @@ def test_backfill_of_real_files_equals_that_of_their_listing(spark, sample_dir,
     raw_before = file_states(tmp_path / "files/data/raw")
     from_files, from_listing = Lake(spark, str(tmp_path / "files")), Lake(spark, str(tmp_path / "listing"))
 
-    days = backfill(from_files, model=daily_regressions)
+    days = backfill(from_files, algorithm=LINEAR)
 
-    assert days == backfill(from_listing, Tables(spark, sample_dir).read("raw_files"), daily_regressions)
+    assert days == backfill(from_listing, Tables(spark, sample_dir).read("raw_files"), LINEAR)
     for dataset in (AIR.formatted, WEATHER.formatted, PREDICTIONS):
         assert from_files.table(dataset).days() == days
         assert_same_rows(from_files.table(dataset).read(), from_listing.table(dataset).read())

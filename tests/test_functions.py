@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.functions.documents import row_to_document
-from hazecast.functions.geo import distance_m
+from hazecast.functions.geo import arc_m, to_space
 from hazecast.functions.names import fold_name
 from hazecast.functions.numbers import plain_decimal
 from hazecast.functions.payloads import decode_json_payload, parse_json_value, set_member
@@ -143,7 +143,9 @@ def test_distances(spark):
     routes = {(0.0, 0.0, 0.0, 1.0): 111_195, (0.0, 179.5, 0.0, -179.5): 111_195, (89.5, 0.0, 89.5, 180.0): 111_195}
     routes |= {(10.0, 20.0, -10.0, -160.0): 20_015_087, (90.0, 5.0, 90.0, -70.0): 0}
     rows = frame(spark, "a double, b double, c double, d double", routes)
-    assert {row[:4]: row[4] for row in rows.select("*", distance_m(*rows.columns)).collect()} == routes
+    start, end = to_space("a", "b"), to_space("c", "d")
+    chord = F.sqrt(sum((start[axis] - end[axis]) ** 2 for axis in start))
+    assert {row[:4]: row[4] for row in rows.select("*", arc_m(chord)).collect()} == routes
 
 
 def test_names_fold_by_spaces_unicode_form_and_case(spark):
