@@ -7,6 +7,7 @@ from hazecast.functions.numbers import finite_or_null
 from hazecast.operators.filters import filter_complete_cases, with_city
 from hazecast.operators.pairs import CITY_DAY, summarize_both
 from hazecast.operators.ranking import number_rows
+from hazecast.operators.skew import lookup_join
 from hazecast.operators.versions import drop_copies
 
 # The daily PM2.5 level, in µg/m³, above which a city counts as polluted.
@@ -47,6 +48,20 @@ def most_polluted(air: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def spikes(air: DataFrame, factor: float = 3.0, least_days: int = 3) -> DataFrame:
+    """The polluted readings that are over `factor` times their city's `usual_value`.
+
+    That is the mean of the city's daily means in the seven days before, of which `least_days` are needed.
+    """
+    week_before = Window.partitionBy("city_name").orderBy(F.unix_date("ds")).rangeBetween(-7, -1)
+    usual = F.when(F.count("*").over(week_before) >= least_days, F.avg("day_mean").over(week_before))
+    levels = daily_means(air).select(*CITY_DAY, usual.alias("usual_value"))
+    polluted = filter_complete_cases(air, ["value"]).where(F.col("value") > POLLUTED_ABOVE)
+    compared = lookup_join(polluted.select("air_id", *CITY_DAY, "value"), levels, CITY_DAY)
+    sudden = compared.where(F.col("value") > F.round(factor * F.col("usual_value"), 6))
+    return drop_copies(sudden.select("air_id", *CITY_DAY, "value", "usual_value"), "air_id")
+
+
 def episodes(air: DataFrame, weather: DataFrame, threshold: float = POLLUTED_ABOVE) -> DataFrame:
     """Each city's spells of two or more days in a row with a PM2.5 above `threshold`, and their wind."""
     high = filter_complete_cases(air, ["value"]).where(F.col("value") > threshold)

@@ -12,15 +12,19 @@ from hazecast import schemas, workspace
 from hazecast.catalog import FEEDS, PREDICTIONS, Feed
 from hazecast.jobs.combine import combine_days
 from hazecast.jobs.daily import STAGES, DailyJob, backfill
+from hazecast.jobs.dashboards import refresh_dashboards
 from hazecast.jobs.export import export_documents
+from hazecast.jobs.forecasting import publish_forecast, train_forecast_model
 from hazecast.jobs.formatting import format_feed
 from hazecast.jobs.ingest import ingest_feed, record_poll
+from hazecast.jobs.upkeep import merge_readings
 from hazecast.models.prediction import ALGORITHMS
 from hazecast.plans.registry import named_queries
 from hazecast.session import build_session
 from hazecast.sources.lake import Lake
 from hazecast.sources.search import DEFAULT_INDEX, BulkFiles, SearchCluster, SearchTarget
-from hazecast.sources.tables import Tables, TableStreams, site_catalog
+from hazecast.sources.sites import site_catalog
+from hazecast.sources.tables import Tables, TableStreams
 from hazecast.sources.web import Poller
 from hazecast.streaming import alerts, landing, pairing, readings, scoring
 from hazecast.streaming.sinks import LakeSink, wait_for
@@ -40,9 +44,9 @@ STREAMS = {
 
 
 def parse_days(text: str) -> list[date]:
-    """Read dates and inclusive ranges such as `2026-04-12,2026-04-14..2026-04-17`."""
+    """Read dates and inclusive ranges such as `2026-04-12,2026-04-14..today`."""
     days = set()
-    for part in text.split(","):
+    for part in text.replace("today", str(datetime.now(timezone.utc).date())).split(","):
         first, _, last = part.partition("..")
         first, last = date.fromisoformat(first), date.fromisoformat(last or first)
         if last < first:
@@ -51,6 +55,10 @@ def parse_days(text: str) -> list[date]:
     return sorted(days)
 
 
+def _lake(spark: SparkSession, options: Options) -> Lake:
+    return Lake(spark, options.lake.rstrip("/"), dict(options.folder))
+
+
 def _chosen_feeds(options: Options) -> list[Feed]:
     return [feed for feed in FEEDS if getattr(options, "feed", None) in (None, feed.name)]
 
@@ -72,7 +80,7 @@ def _target(spark: SparkSession, options: Options) -> SearchTarget:
 
 def _daily(spark: SparkSession, options: Options) -> None:
     """Land, format, combine and export the given days."""
-    lake, sites = Lake(spark, options.lake), site_catalog(spark, options.sites)
+    lake, sites = _lake(spark, options), site_catalog(spark, options.sites)
     responses = _response_source(lake, sites, options)
     job = DailyJob(lake, _target(spark, options), sites, responses, ALGORITHMS[options.model])
     replace(job, run_id=options.run_id or job.run_id).run(options.days, options.until)
@@ -80,7 +88,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Land the services' answers in the raw layer."""
-    lake, sites = Lake(spark, options.lake), site_catalog(spark, options.sites)
+    lake, sites = _lake(spark, options), site_catalog(spark, options.sites)
     responses = _response_source(lake, sites, options)(options.days)
     for feed in _chosen_feeds(options):
         ingest_feed(lake, feed, sites, responses, options.days)
@@ -89,33 +97,50 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 def _format(spark: SparkSession, options: Options) -> None:
     """Write the formatted layer from the raw one."""
     for feed in _chosen_feeds(options):
-        format_feed(Lake(spark, options.lake), feed, options.days)
+        format_feed(_lake(spark, options), feed, options.days)
 
 
 def _combine(spark: SparkSession, options: Options) -> None:
     """Write the combined layer from the formatted one."""
-    combine_days(Lake(spark, options.lake), options.days, ALGORITHMS[options.model])
+    combine_days(_lake(spark, options), options.days, ALGORITHMS[options.model])
 
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Export the combined layer as search documents."""
-    scored = Lake(spark, options.lake).table(PREDICTIONS).read(options.days)
+    scored = _lake(spark, options).table(PREDICTIONS).read(options.days)
     export_documents(scored, _target(spark, options), options.days)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild the formatted and combined layers of every day in the raw layer."""
-    backfill(Lake(spark, options.lake), algorithm=ALGORITHMS[options.model])
+    backfill(_lake(spark, options), algorithm=ALGORITHMS[options.model])
+
+
+def _dashboards(spark: SparkSession, options: Options) -> None:
+    """Summarise the given days of the combined layer for the dashboards."""
+    refresh_dashboards(_lake(spark, options), options.days)
+
+
+def _merge(spark: SparkSession, options: Options) -> None:
+    """Merge the air readings fetched on the given days into the history by reading date."""
+    merge_readings(_lake(spark, options), Tables(spark, options.tables).air(), options.days)
 
 
 def _train(spark: SparkSession, options: Options) -> None:
-    """Fit and save the model that the stream `score` applies."""
-    scoring.train_live_model(Lake(spark, options.lake), *Tables(spark, options.tables).feeds())
+    """Fit and save the models that `forecast` and `stream score` apply."""
+    for train in (train_forecast_model, scoring.train_live_model):
+        train(_lake(spark, options), *Tables(spark, options.tables).feeds())
+
+
+def _forecast(spark: SparkSession, options: Options) -> None:
+    """Forecast PM2.5 from the weather forecasts fetched on the given days."""
+    for day in options.days:
+        publish_forecast(_lake(spark, options), Tables(spark, options.tables).read("raw_forecasts"), day)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job from where it last stopped."""
-    sink = LakeSink(Lake(spark, options.lake), options.interval)
+    sink = LakeSink(_lake(spark, options), options.interval)
     wait_for(STREAMS[options.stream](sink, TableStreams(spark, options.tables), Tables(spark, options.tables)))
 
 
@@ -128,46 +153,52 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
+_ARGUMENTS = {
+    "--lake": dict(required=True, help="root folder or URI of the lake"),
+    "--folder": dict(nargs=2, action="append", default=[], metavar=("USUAL", "OWN"), help="a dataset's own folder"),
+    "--days": dict(type=parse_days, default="today", help="run dates and ranges (a,b..c); default: today in UTC"),
+    "--sites": dict(help="site catalog as Parquet, CSV or JSON Lines; default: thirty major cities"),
+    "--responses": dict(help="Parquet table of recorded answers, used instead of polling"),
+    "--air-endpoint": dict(help="address of the air-quality service"),
+    "--weather-endpoint": dict(help="address of the weather service"),
+    "--feed": dict(choices=[feed.name for feed in FEEDS], help="default: both"),
+    "--model": dict(choices=ALGORITHMS, default="forest"),
+    "--target": dict(required=True, help="folder for bulk-load files, or a search cluster's http(s) address"),
+    "--index": dict(default=DEFAULT_INDEX),
+    "--run-id": dict(help="reuse an id to resume that run"),
+    "--until": dict(choices=STAGES, default=STAGES[-1], help="last stage to run"),
+    "--tables": dict(required=True, help="folder of input tables"),
+    "--interval": dict(help="keep running, with a batch every interval such as '1 minute'"),
+    "--out": dict(help="new folder for the result as Parquet"),
+    "stream": dict(choices=STREAMS),
+    "query": dict(choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
+}
+_LAKE = "--lake --folder"
+_POLLING = "--sites --responses --air-endpoint --weather-endpoint"
+_COMMANDS = {
+    "daily": (_daily, f"{_LAKE} --days {_POLLING} --model --target --index --run-id --until"),
+    "ingest": (_ingest, f"{_LAKE} --days {_POLLING} --feed"),
+    "format": (_format, f"{_LAKE} --days --feed"),
+    "combine": (_combine, f"{_LAKE} --days --model"),
+    "export": (_export, f"{_LAKE} --days --target --index"),
+    "dashboards": (_dashboards, f"{_LAKE} --days"),
+    "backfill": (_backfill, f"{_LAKE} --model"),
+    "merge": (_merge, f"{_LAKE} --days --tables"),
+    "train": (_train, f"{_LAKE} --tables"),
+    "forecast": (_forecast, f"{_LAKE} --days --tables"),
+    "stream": (_stream, f"stream {_LAKE} --tables --interval"),
+    "query": (_query, "query --tables --out"),
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
-    today = str(datetime.now(timezone.utc).date())
-    arguments = {
-        "--lake": dict(required=True, help="root folder or URI of the lake"),
-        "--days": dict(type=parse_days, default=today, help="run dates and ranges (a,b..c); default: today in UTC"),
-        "--sites": dict(required=True, help="site catalog as Parquet, CSV or JSON Lines"),
-        "--responses": dict(help="Parquet table of recorded answers, used instead of polling"),
-        "--air-endpoint": dict(help="address of the air-quality service"),
-        "--weather-endpoint": dict(help="address of the weather service"),
-        "--feed": dict(choices=[feed.name for feed in FEEDS], help="default: both"),
-        "--model": dict(choices=ALGORITHMS, default="forest"),
-        "--target": dict(required=True, help="folder for bulk-load files, or a search cluster's http(s) address"),
-        "--index": dict(default=DEFAULT_INDEX),
-        "--run-id": dict(help="reuse an id to resume that run"),
-        "--until": dict(choices=STAGES, default=STAGES[-1], help="last stage to run"),
-        "--tables": dict(required=True, help="folder of input tables"),
-        "--interval": dict(help="keep running, with a batch every interval such as '1 minute'"),
-        "--out": dict(help="new folder for the result as Parquet"),
-        "stream": dict(choices=STREAMS),
-        "query": dict(choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
-    }
-    polling = "--sites --responses --air-endpoint --weather-endpoint"
-    commands = {
-        "daily": (_daily, f"--lake --days {polling} --model --target --index --run-id --until"),
-        "ingest": (_ingest, f"--lake --days {polling} --feed"),
-        "format": (_format, "--lake --days --feed"),
-        "combine": (_combine, "--lake --days --model"),
-        "export": (_export, "--lake --days --target --index"),
-        "backfill": (_backfill, "--lake --model"),
-        "train": (_train, "--lake --tables"),
-        "stream": (_stream, "stream --lake --tables --interval"),
-        "query": (_query, "query --tables --out"),
-    }
     parser = argparse.ArgumentParser(prog="hazecast", description="Air-quality and weather analytics on Spark.")
-    subparsers = parser.add_subparsers(required=True)
-    for name, (action, accepted) in commands.items():
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (action, accepted) in _COMMANDS.items():
         command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for argument in accepted.split():
-            command.add_argument(argument, **arguments[argument])
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

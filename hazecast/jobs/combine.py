@@ -4,16 +4,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast import files
-from hazecast.catalog import AIR, PREDICTIONS, WEATHER, WEATHER_FACTORS
-from hazecast.models.forest import fit_random_forest, score_predictions
-from hazecast.models.prediction import FOREST, Algorithm, newest_forecasts, predict_daily
-from hazecast.operators.flatten import flatten_forecasts
-from hazecast.operators.pairs import training_points
+from hazecast.catalog import AIR, PREDICTIONS, WEATHER
+from hazecast.models.prediction import FOREST, Algorithm, predict_daily
 from hazecast.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -21,8 +16,6 @@ log = logging.getLogger(__name__)
 # A long backfill goes in steps of this many days, which bounds the models held at a time.
 DAYS_PER_STEP = 64
 
-FORECAST_MODEL = "models/pm2_5_forest"
-
 
 def combine_readings(
     lake: Lake, air: DataFrame, weather: DataFrame, days: Sequence[date], algorithm: Algorithm = FOREST
@@ -42,16 +35,3 @@ def combine_days(lake: Lake, days: Sequence[date], algorithm: Algorithm = FOREST
     """Replace `days` of the combined layer by the scored pairs of the formatted one; return their count."""
     air, weather = (lake.table(feed.formatted).read(days) for feed in (AIR, WEATHER))
     return combine_readings(lake, air, weather, days, algorithm)
-
-
-def train_forecast_model(lake: Lake, air: DataFrame, weather: DataFrame) -> None:
-    """Save a forest of PM2.5 on temperature, wind and rain. Without training pairs the saved one stays."""
-    if model := fit_random_forest(training_points(air, weather, "value", WEATHER_FACTORS), WEATHER_FACTORS):
-        model.write().overwrite().save(f"{lake.root}/{FORECAST_MODEL}")
-
-
-def forecast(lake: Lake, forecasts: DataFrame) -> DataFrame:
-    """Apply the saved forest to each city's newest forecast for every hour."""
-    path = f"{lake.root}/{FORECAST_MODEL}"
-    model = PipelineModel.load(path) if files.exists(lake.spark, path) else None
-    return score_predictions(model, newest_forecasts(flatten_forecasts(forecasts)))

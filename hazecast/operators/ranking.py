@@ -15,7 +15,7 @@ _SLICE = "_slice"
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **weights: ColumnOrName
 ) -> DataFrame:
-    """Add each weight's total up to and including the row, within non-null groups `by` and in `order`.
+    """Add each weight's total up to and including the row, within groups `by` and in `order`.
 
     A plain window would sort each group in one task. Here a range shuffle cuts the whole order into
     even slices, each slice is summed up alone, and the totals of a group's earlier slices are added.
@@ -26,17 +26,15 @@ def running_totals(
 
     sums = sliced.groupBy(*part).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights))
-    carries = sums.select(*part, F.when(F.count("*").over(earlier) > 0, carry).alias("_carry"))
+    carry = F.struct(F.struct(*by).alias("_group"), *(F.sum(name).over(earlier).alias(name) for name in weights))
+    carries = sums.select(_SLICE, F.when(F.count("*").over(earlier) > 0, carry).alias("_carry"))
     # Only a slice's first group can have begun earlier, so at most one row per slice is broadcast.
     carries = F.broadcast(carries.where(F.col("_carry").isNotNull()))
+    carried = F.when(F.col("_carry._group") == F.struct(*by), F.col("_carry"))
 
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.sum(weight).over(so_far) + F.coalesce(F.col("_carry")[name], F.lit(0))
-        for name, weight in weights.items()
-    }
-    return sliced.join(carries, part, "left").withColumns(totals).select(*rows.columns, *weights)
+    totals = {name: F.sum(add).over(so_far) + F.coalesce(carried[name], F.lit(0)) for name, add in weights.items()}
+    return sliced.join(carries, _SLICE, "left").withColumns(totals).select(*rows.columns, *weights)
 
 
 def running_totals_per_key(

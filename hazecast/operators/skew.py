@@ -118,6 +118,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     left, right, keys = hot.salt(left, right)
     if hot.parts:
         # Few rows can make many pairs. A fixed task count keeps Spark from merging the parts by their bytes.
-        tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(hot.parts, MAX_SPLITS))
+        spark = left.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
         left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return left.join(right, keys).drop(SALT)

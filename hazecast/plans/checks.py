@@ -6,7 +6,7 @@ from hazecast import schemas
 from hazecast.catalog import FEEDS
 from hazecast.operators.pairs import count_trainable_rows
 from hazecast.operators.responses import filter_failed_responses, judge_polls
-from hazecast.quality import feeds, raw_layer, sites
+from hazecast.quality import feeds, forecasts, raw_layer, sites
 from hazecast.sources.lake import run_dates
 from hazecast.sources.tables import Tables
 
@@ -61,6 +61,17 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.profile_measures(*Tables(spark, data_dir).feeds())
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities whose pollution, temperature or wind stood still for days, as a stuck sensor's does."""
+    return feeds.stuck_measures(*Tables(spark, data_dir).feeds())
+
+
+def weather_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the weather forecasts missed the measured weather, by factor and lead time."""
+    tables = Tables(spark, data_dir)
+    return forecasts.forecast_errors(tables.read("raw_forecasts"), tables.weather())
+
+
 def unmatched_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that the daily join drops, and whether spelling alone is to blame."""
     return feeds.one_sided_cities(*Tables(spark, data_dir).feeds())

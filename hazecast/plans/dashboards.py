@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.analytics import accuracy, correlation, maps, sketches, trends
+from hazecast.analytics import accuracy, correlation, health, maps, sketches, trends
 from hazecast.sources.lake import Lake
 from hazecast.sources.tables import Tables
 
@@ -43,6 +43,16 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.episodes(*Tables(spark, data_dir).feeds())
 
 
+def pollution_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polluted readings that are over three times their city's level of the week before."""
+    return trends.spikes(Tables(spark, data_dir).air())
+
+
+def air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily air quality index from both pollutants, with its health category."""
+    return health.daily_index(Tables(spark, data_dir).air())
+
+
 def approx_pollution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and high percentiles of both pollutants, per day and overall."""
     return sketches.pollution_percentiles(Tables(spark, data_dir).air())

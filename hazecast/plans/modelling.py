@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.catalog import DAILY_FEATURES, PREDICTIONS, WEATHER_FACTORS
-from hazecast.jobs.combine import forecast, train_forecast_model
+from hazecast.jobs.forecasting import forecast, train_forecast_model
 from hazecast.models import evaluation, linear, prediction
 from hazecast.models.regimes import find_regimes
 from hazecast.models.robust import fit_huber

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.catalog import AIR, POLLUTANTS, WEATHER, WEATHER_FACTORS
+from hazecast.catalog import AIR, DAILY_FEATURES, POLLUTANTS, WEATHER, WEATHER_FACTORS
 from hazecast.functions.names import fold_name
-from hazecast.functions.numbers import finite_or_null
+from hazecast.functions.numbers import finite_or_null, varies
 from hazecast.functions.times import utc_date
 from hazecast.operators.filters import with_city
 from hazecast.operators.flatten import normalize_times_utc
@@ -29,7 +29,7 @@ def profile_measures(air: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def _profile(readings: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    def profile(name: str, column: str):
+    def profile(name: str, column: str) -> Column:
         value = finite_or_null(column)
         return F.struct(
             F.lit(name).alias("measure"),
@@ -63,3 +63,37 @@ def one_sided_cities(air: DataFrame, weather: DataFrame) -> DataFrame:
             "spelling_match",
         )
     )
+
+
+def stuck_measures(air: DataFrame, weather: DataFrame, least_days: int = 3) -> DataFrame:
+    """The stretches of `least_days` or more reporting days in which a city's measure never changed.
+
+    A day without a finite value doesn't end a stretch. Rain is left out, because it is often 0 for weeks.
+    """
+    measures = {**POLLUTANTS, **{name: name for name in DAILY_FEATURES}}
+
+    def day_summary(name: str, column: str) -> Column:
+        value = finite_or_null(column)
+        return F.struct(F.lit(name).alias("measure"), F.min(value).alias("level"), varies(value).alias("varies"))
+
+    summaries = F.array(*(day_summary(name, column) for name, column in measures.items())).alias("summaries")
+    days = summarize_both(with_city(air), with_city(weather), CITY_DAY, summaries)
+    in_order = Window.partitionBy("city_name", "measure").orderBy("ds")
+    changed = ~F.lag("level").over(in_order).eqNullSafe(F.col("level"))
+    return (
+        days.select(*CITY_DAY, F.inline("summaries"))
+        .dropna(subset="level")
+        .withColumn("level", F.when(~F.col("varies"), F.col("level")))
+        .withColumn("changed", changed)
+        .withColumn("stretch", F.count_if("changed").over(in_order))
+        .dropna(subset="level")
+        .groupBy("city_name", "measure", "stretch")
+        .agg(
+            F.min("ds").alias("first_ds"),
+            F.max("ds").alias("last_ds"),
+            F.count("*").cast("int").alias("stuck_days"),
+            F.min("level").alias("level"),
+        )
+        .where(F.col("stuck_days") >= least_days)
+        .drop("stretch")
+    )

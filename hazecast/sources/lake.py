@@ -1,8 +1,8 @@
 """The lake: tables with one folder per date, on any Hadoop file system."""
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -26,7 +26,7 @@ def run_dates(rows: DataFrame) -> list[date]:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
 
 
 def partition_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
@@ -70,7 +70,7 @@ class DailyTable:
 
     def scan(self, days: Iterable[date], **options: str) -> DataFrame:
         """Like `read`, with reader options and with each row's `source_file`."""
-        stored = StructType([field for field in self.schema if field.name != "ds"])
+        stored = StructType([column for column in self.schema if column.name != "ds"])
         options = {"pathGlobFilter": FILE_PATTERNS[self.file_format], **options}
 
         def load(names: list[str], **more: str) -> DataFrame:
@@ -131,10 +131,14 @@ class DailyTable:
 
 @dataclass(frozen=True)
 class Lake:
-    """The datasets under one root, such as `s3a://bucket` or `hdfs:///lake`."""
+    """The datasets under one root, such as `s3a://bucket` or `hdfs:///lake`.
+
+    Where an existing lake has other names, `folders` maps a dataset's usual folder to the one in use.
+    """
 
     spark: SparkSession
     root: str
+    folders: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -142,7 +146,7 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"))
 
     def path(self, dataset: Dataset) -> str:
-        return f"{self.root}/{dataset.folder}"
+        return f"{self.root}/{self.folders.get(dataset.folder, dataset.folder)}"
 
     def table(self, dataset: Dataset) -> DailyTable:
         return DailyTable(self.spark, self.path(dataset), dataset.schema, dataset.file_format)

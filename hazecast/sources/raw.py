@@ -4,6 +4,7 @@ Both become *items*: one row per payload with `path`, `ds`, `item_index`, the pa
 `fault` that is null for objects. A file without elements gives one row with `item_index` -1.
 """
 
+import functools
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,7 +15,9 @@ from hazecast.catalog import Feed
 from hazecast.functions.locations import lake_path_parts
 from hazecast.functions.payloads import is_object, parse_json_value
 from hazecast.session import allow_repeated_json_members
-from hazecast.sources.lake import Lake
+from hazecast.sources.lake import FILE_PATTERNS, Lake
+
+_ARRAY_FILES = "*.json"
 
 
 def feed_files(listing: DataFrame, *feeds: Feed) -> DataFrame:
@@ -65,8 +68,21 @@ def stored_items(lake: Lake, feed: Feed, days: Sequence[date]) -> DataFrame:
     """The items that the lake holds for a feed on `days`. Lines have no `item_index`."""
     table = lake.table(feed.raw)
     names = {"source_file": "path", "payload": "content"}
-    arrays = table.scan(days, pathGlobFilter="*.json", wholetext="true").withColumnsRenamed(names)
+    arrays = table.scan(days, pathGlobFilter=_ARRAY_FILES, wholetext="true").withColumnsRenamed(names)
     lines = table.scan(days).withColumnsRenamed(names).withColumn("item", parse_json_value("content"))
     fault = F.when(F.col("item").isNull(), "unreadable").when(~is_object("item"), "not_object")
     lines = lines.withColumns({"fault": fault, "content": F.when(fault.isNotNull(), F.col("content"))})
     return explode_items(parse_array_files(arrays)).unionByName(lines, allowMissingColumns=True)
+
+
+def inferred_payloads(lake: Lake, feed: Feed, day: date) -> DataFrame:
+    """One day's payloads with every member that they have, for exploring. Inferring the types reads them twice."""
+    table = lake.table(feed.raw)
+    folders = [f"{table.path}/{name}" for name in table.folders([day])]
+    parts = [
+        lake.spark.read.json(folders, pathGlobFilter=pattern, multiLine=pattern == _ARRAY_FILES)
+        for pattern in (_ARRAY_FILES, FILE_PATTERNS["text"])
+        if not table.scan([day], pathGlobFilter=pattern).isEmpty()
+    ]
+    stack = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    return functools.reduce(stack, parts, lake.spark.range(0).select()).withColumn("ds", F.lit(day))

@@ -21,16 +21,6 @@ BATCH_BYTES_SETTING = "spark.hazecast.stream.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
-def site_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read the sites that drive both feeds: CSV with a header, JSON Lines or Parquet, by file name."""
-    reader = spark.read.schema(schemas.SITES)
-    if path.endswith(".csv"):
-        return reader.csv(path, header=True, enforceSchema=False, escape='"')
-    if path.endswith((".json", ".jsonl")):
-        return reader.json(path)
-    return reader.parquet(path)
-
-
 @dataclass(frozen=True)
 class Tables:
     """Reads the input tables with their declared schemas."""

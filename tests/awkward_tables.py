@@ -70,9 +70,9 @@ class _Maker(random.Random):
         return self.sometimes(ODD_TIMES, f"{clock:%Y-%m-%dT%H:%M}{suffix}")
 
     def receipt(self, number: int) -> dict:
-        latitude, longitude = self.position()
+        lat, lon = self.position()
         fetched_at = instant(number, self.randrange(3))
-        return dict(ds=day(number), fetched_at=fetched_at, city_name=self.name(), latitude=latitude, longitude=longitude)
+        return dict(ds=day(number), fetched_at=fetched_at, city_name=self.name(), latitude=lat, longitude=lon)
 
     def with_ids(self, column: str, rows: list[dict], copies: int = 0) -> list[dict]:
         ids = self.sample(range(-len(rows), len(rows)), len(rows))
@@ -89,7 +89,8 @@ class _Maker(random.Random):
             wind = None if number == WINDLESS_DAY else member(0, 40)
             name, block = "current_weather", {"temperature": member(-5, 35), "windspeed": wind}
         block["time"] = self.sometimes(ODD_MEMBERS, self.time_text(number))
-        members = {"latitude": member(-90, 90), "longitude": member(-180, 180), name: self.sometimes(ODD_MEMBERS, block)}
+        members = {"latitude": member(-90, 90), "longitude": member(-180, 180)}
+        members[name] = self.sometimes(ODD_MEMBERS, block)
         extras = [{"city_name": "Own"}, {"meta": {"city_name": "Inner", "a.b": 20.0}}, {"Zeta": 'q"}\\,', "é": []}]
         members |= self.sometimes(extras, {}, 0.4)
         return {key: value for key, value in members.items() if self.random() > 0.05}
@@ -167,7 +168,8 @@ def _forecasts(make: _Maker) -> list[dict]:
         hourly = {name: entries(lambda: make.measure(0, 30)) for name in ("temperature", "windspeed", "precipitation")}
         hourly["time"] = entries(lambda: make.time_text(8))
         offset = make.choice([None, 0, 19_800, -28_800])
-        rows.append(dict(make.receipt(make.choice([7, 8])), utc_offset_seconds=offset, hourly=make.sometimes([None], hourly)))
+        receipt = make.receipt(make.choice([7, 8]))
+        rows.append(dict(receipt, utc_offset_seconds=offset, hourly=make.sometimes([None], hourly)))
     return make.with_ids("forecast_id", rows, copies=10)
 
 

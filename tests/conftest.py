@@ -4,7 +4,7 @@ import pytest
 
 from hazecast.session import build_session
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import TINY_TASKS, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs never repay the optimising compiler or a class loader per session.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -40,18 +43,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Make small tables take the paths of large ones: salted keys, cut cells, many slices, no broadcasts."""
-    settings = {
-        "spark.hazecast.skew.rowsPerTask": "16",
-        "spark.hazecast.spatial.pointsPerCell": "24",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, TINY_TASKS):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward"])

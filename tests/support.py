@@ -1,7 +1,9 @@
 """Writing small input tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -17,6 +19,25 @@ from hazecast.sources.tables import TABLE_SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
+# Under these settings small tables take the paths of large ones: salted keys, cut cells, many slices, no broadcasts.
+TINY_TASKS = {
+    "spark.hazecast.skew.rowsPerTask": "16",
+    "spark.hazecast.spatial.pointsPerCell": "24",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
 
 def day(number: int) -> date:
     """A day counted from March 1, 2026, which is day 1."""
@@ -27,6 +48,20 @@ def instant(day_number: int, hours: float = 0) -> datetime:
     return datetime(2026, 2, 28, tzinfo=timezone.utc) + timedelta(days=day_number, hours=hours)
 
 
+def answers(day_number: int, level: float = 10.0, status: int = 200) -> list[dict]:
+    """Made-up answers of both feeds for the sites 0, 1 and 2."""
+    rows = []
+    for site in range(3):
+        bodies = {
+            "air": {"latitude": 1.0, "longitude": 2.0, "current": {"pm2_5": level + site}},
+            "weather": {"current_weather": {"temperature": site, "windspeed": site * site}},
+        }
+        for feed, body in bodies.items():
+            receipt = dict(response_id=day_number * 100 + len(rows), ds=day(day_number), fetched_at=instant(day_number))
+            rows.append(dict(receipt, feed=feed, site_id=site, status=status, body=json.dumps(body)))
+    return rows
+
+
 def arrow_table(schema: StructType, rows: Sequence[dict]) -> pa.Table:
     """Columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -9,36 +9,24 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hazecast import cli, schemas
+from hazecast import schemas
 from hazecast.catalog import AIR, PREDICTIONS, WEATHER
 from hazecast.jobs.daily import DailyJob, backfill
+from hazecast.jobs.dashboards import refresh_dashboards
 from hazecast.jobs.formatting import format_feed
 from hazecast.jobs.ingest import ingest_feed
 from hazecast.models.prediction import LINEAR
 from hazecast.plans import lake_jobs
 from hazecast.sources.lake import Lake
+from hazecast.sources.raw import inferred_payloads
 from hazecast.sources.search import BulkFiles
 from hazecast.sources.tables import Tables
 from tests.numpy_models import assert_sound_daily_forests
-from tests.support import assert_same_rows, day, file_states, frame, instant, rows_of, view, write_tables
+from tests.support import answers, assert_same_rows, day, file_states, frame, rows_of, view
 
 SITES = [dict(site_id=number, name=name, lat=1.0, lon=2.0) for number, name in enumerate(["Alder", "Birch", "Birch"])]
 
 
-def answers(day_number: int, level: float = 10.0, status: int = 200) -> list[dict]:
-    """Made-up answers of both feeds for every site."""
-    rows = []
-    for site in range(len(SITES)):
-        bodies = {
-            "air": {"latitude": 1.0, "longitude": 2.0, "current": {"pm2_5": level + site}},
-            "weather": {"current_weather": {"temperature": site, "windspeed": site * site}},
-        }
-        for feed, body in bodies.items():
-            receipt = dict(response_id=day_number * 100 + len(rows), ds=day(day_number), fetched_at=instant(day_number))
-            rows.append(dict(receipt, feed=feed, site_id=site, status=status, body=json.dumps(body)))
-    return rows
-
-
 @pytest.fixture
 def job(spark, tmp_path) -> DailyJob:
     responses = frame(spark, schemas.FEED_RESPONSES, answers(1) + answers(2))
@@ -192,22 +180,23 @@ def test_a_restart_skips_finished_stages_and_redoes_a_broken_one(spark, job):
     assert finished.items() <= file_states(f"{job.lake.root}/data").items()
 
 
-def test_commands_give_the_same_documents_stage_by_stage_as_in_one_go(spark, tmp_path):
-    tables = write_tables(tmp_path, feed_responses=answers(1) + answers(2))
-    catalog = tmp_path / "sites.csv"
-    catalog.write_text('site_id,name,lat,lon\n0,Alder,1,2\n1,"Birch, ""Old""",3,4\n')
-    days, source = "--days 2026-03-01..2026-03-02", f"--sites {catalog} --responses {tables}/feed_responses.parquet"
+def test_payloads_can_be_read_with_an_inferred_schema(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    folder = Path(lake.path(AIR.raw), str(day(1)))
+    folder.mkdir(parents=True)
+    (folder / "old.json").write_text('[\n{"city_name": "Alder", "value": 1.5}\n]')
+    (folder / "new.jsonl").write_text('{"city_name": "Birch", "elevation": 7}\n{"city_name": "Cedar"}\n')
 
-    cli.main(f"daily --lake {tmp_path}/whole {days} {source} --target {tmp_path}/a".split())
-    for command in (f"ingest {source}", "format", "combine", f"export --target {tmp_path}/b"):
-        cli.main(f"{command} --lake {tmp_path}/staged {days}".split())
+    found = inferred_payloads(lake, AIR, day(1)).select("city_name", "value", "elevation")
+    assert_same_rows(found, [("Alder", 1.5, None), ("Birch", None, 7), ("Cedar", None, None)])
+    assert inferred_payloads(lake, AIR, day(2)).isEmpty()
 
-    whole, staged = (BulkFiles(spark, f"{tmp_path}/{name}").read() for name in "ab")
-    assert_same_rows(staged, whole)
-    assert {json.loads(row.document)["city_name"] for row in whole.collect()} == {"Alder", 'Birch, "Old"'}
 
+def test_dashboards_summarise_what_the_daily_job_stored(job):
+    job.run([day(1), day(2)], until="combine")
+    tables = refresh_dashboards(job.lake, [day(1), day(2)])
 
-def test_day_ranges():
-    assert cli.parse_days("2026-03-05,2026-03-01..2026-03-02,2026-03-02") == [day(1), day(2), day(5)]
-    with pytest.raises(ValueError):
-        cli.parse_days("2026-03-05..2026-03-01")
+    cities = tables["pollution_map"].read().select("ds", "city_name", "readings", "mean_value", "location_lat")
+    assert_same_rows(cities, [(day(2), "Alder", 2, 10.0, 1.0), (day(2), "Birch", 8, 11.5, 1.0)])
+    assert tables["accuracy"].read().where("scope = 'all'").first().row_count == 10
+    assert [tables[name].read().count() for name in ("correlations", "calibration")] == [8, 10]

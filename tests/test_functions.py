@@ -54,6 +54,15 @@ def test_observation_times(spark):
     assert evaluate(spark, parse_observation_time("x"), "string", expected) == expected
 
 
+def test_a_zone_applies_only_to_text_without_an_offset(spark):
+    expected = {
+        "2026-01-10T14:00": datetime(2026, 1, 10, 13),
+        "2026-07-10T14:00:30.5": datetime(2026, 7, 10, 12, 0, 30, 500_000),
+        "2026-07-10T14:00Z": datetime(2026, 7, 10, 14),
+    }
+    assert evaluate(spark, parse_observation_time("x", "Europe/Paris"), "string", expected) == expected
+
+
 def test_utc_periods_also_before_1970(spark):
     time = parse_observation_time("x")
     found = evaluate(spark, F.struct(floor_time(time, HOUR), utc_date(time)), "string", ["1969-12-31T23:30"])

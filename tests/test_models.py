@@ -6,6 +6,7 @@ import pytest
 
 from hazecast.models import linear
 from hazecast.models.forest import fit_random_forest
+from hazecast.models.prediction import LINEAR, predict_pollutant
 from hazecast.operators.pairs import training_points
 from hazecast.plans import lake_jobs, modelling, sql
 from hazecast.sources.tables import Tables
@@ -56,6 +57,21 @@ def test_one_forest_predicts_pm10(spark, data_dir):
     assert r_squared(scored.pm10, scored.prediction) >= 0.8 * r_squared(scored.pm10, straight)
 
 
+def test_any_pollutant_can_be_predicted_linearly(spark, awkward_dir):
+    air, weather = Tables(spark, awkward_dir).feeds()
+    air, weather = air.select("ds", "city_name", "pm10"), weather.select("ds", "city_name", *ALL_THREE)
+    scored = predict_pollutant(air, weather, "pm10", ALL_THREE, LINEAR).toArrow().to_pandas()
+    fit = least_squares(complete_pairs(awkward_dir, ["pm10", *ALL_THREE]), "pm10", ALL_THREE)
+    assert scored.prediction.to_numpy() == pytest.approx(predict(fit, scored, ALL_THREE))
+
+
+def test_each_day_is_scored_by_its_own_forest(spark, tmp_path):
+    rows = [(number, 10.0 * number, float(city), 1.0, 0.0) for number in (1, 2, 3) for city in range(30)]
+    folder = one_pair_per_city(tmp_path, [*rows, (4, 5.0, None, 1.0, 0.0)])
+    scored = lake_jobs.combine_and_predict(spark, folder).select("ds", "prediction").distinct()
+    assert_same_rows(scored, [(day(1), 10.0), (day(2), 20.0), (day(3), 30.0), (day(4), 0.0)])
+
+
 def test_forest_has_ten_shallow_trees_and_is_repeatable(spark, sample_dir):
     points = training_points(*Tables(spark, sample_dir).feeds(), "value", BOTH)
     first, second = (fit_random_forest(points, BOTH).stages[-1] for _ in range(2))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hazecast.operators import spatial
 from hazecast.operators.components import connected_components
 from hazecast.operators.flatten import flatten_if_present
-from hazecast.operators.ranking import running_totals, summarize_histogram
-from hazecast.operators.skew import find_hot_keys, lookup_join
+from hazecast.operators.ranking import running_totals, running_totals_per_key, summarize_histogram
+from hazecast.operators.skew import find_hot_keys, lookup_join, pair_join
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
@@ -29,6 +29,15 @@ def test_hot_keys_are_split_on_their_larger_side(spark):
     assert left.join(right, keys).groupBy(*keys).count().agg(F.max("count")).first()[0] < 50
 
 
+def test_the_pairs_of_exact_copies_are_spread_even_if_a_side_is_small_enough_to_broadcast(spark):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    copies = spark.range(0, 160, 1, 16).select((F.col("id") >= 0).alias("key"))
+    pairs = pair_join(copies, frame(spark, "b int, key boolean", enumerate([True] * 3)), ["key"])
+    shares = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 480 and max(shares) <= 120
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookups_equal_plain_ones(spark, how):
     rows = frame(spark, "a int, key string", enumerate(["hot", "unknown", None] * 80 + ["cold"]))
@@ -36,11 +45,12 @@ def test_salted_lookups_equal_plain_ones(spark, how):
     assert_same_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-def test_running_totals_carry_across_slices(spark):
-    groups = {"a": range(3), "big": range(900), "c": range(1), "d": range(200)}
+@pytest.mark.parametrize("add_totals", [running_totals, running_totals_per_key])
+def test_running_totals_carry_across_slices(spark, add_totals):
+    groups = {None: range(400), "a": range(3), "big": range(900), "c": range(1), "d": range(200)}
     rows = [(name, number) for name, numbers in groups.items() for number in numbers]
     random.Random(0).shuffle(rows)
-    totals = running_totals(frame(spark, "name string, n int", rows), ["name"], [F.desc("n")], total="n")
+    totals = add_totals(frame(spark, "name string, n int", rows), ["name"], [F.desc("n")], total="n")
     expected = [(name, *step) for name, n in groups.items() for step in zip(reversed(n), accumulate(reversed(n)))]
     assert_same_rows(totals, expected)
 
@@ -101,10 +111,11 @@ def test_nearest_points_in_crowds(searches, points, radius):
 def test_totals_within_a_radius_that_cuts_through_crowds(searches, points):
     near = [np.flatnonzero(row <= 25_000).tolist() for row in metres(SEARCHES, POINTS)]
     expected = [(n, len(ids), sum(ids) if ids else None, max(ids, default=None)) for n, ids in enumerate(near)]
-    assert_same_rows(spatial.totals_within(searches, points, 25_000).drop("latitude", "longitude"), expected)
+    assert_same_rows(spatial.totals_within(searches, points, 25_000), expected)
 
 
 def test_a_table_without_the_block_is_left_as_it_is(spark):
-    flat, nested = frame(spark, "value double", [(1.0,)]), frame(spark, "current struct<pm2_5: double>", [({"pm2_5": 1},)])
+    flat = frame(spark, "value double", [(1.0,)])
+    nested = frame(spark, "current struct<pm2_5: double>", [({"pm2_5": 1},)])
     assert flatten_if_present(flat, "current", {"pm2_5": "value"}) is flat
     assert_same_rows(flatten_if_present(nested, "current", {"pm2_5": "value"}), flat)

@@ -1,22 +1,29 @@
+"""Every exact query against its plain SQL, on the sample tables, on awkward ones in tiny tasks and on empty ones."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from hazecast.plans import sql
 from hazecast.plans.registry import named_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import TINY_TASKS, assert_same_rows, configured, run_sql
 
 
-def assert_matches_sql(spark, name: str, data_dir: str) -> None:
-    expected = run_sql(data_dir, sql.statement(name))
-    actual = named_queries()[name](spark, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def outcomes(request, spark) -> dict[str, Future]:
+    """Run the selected queries side by side, because on so few rows each leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(name: str) -> tuple:
+        return named_queries()[name](spark, data_dir).toArrow(), run_sql(data_dir, sql.statement(name))
 
-@pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(spark, name, data_dir)
+    with configured(spark, TINY_TASKS if request.param == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+        return {case["name"]: pool.submit(run, case["name"]) for case in cases if case["outcomes"] == request.param}
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql_on_empty_tables(spark, name, empty_dir):
-    assert_matches_sql(spark, name, empty_dir)
+def test_query_matches_its_sql(name, outcomes):
+    actual, expected = outcomes[name].result()
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)

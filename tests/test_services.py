@@ -20,7 +20,7 @@ from hazecast.sources.lake import Lake, run_dates
 from hazecast.sources.search import BulkFiles, SearchCluster, SearchError
 from hazecast.sources.tables import Tables
 from hazecast.sources.web import Poller
-from tests.support import assert_same_rows, day, frame
+from tests.support import assert_same_rows, configured, day, frame
 
 
 def test_client_reports_refusals_and_timeouts_as_answers(monkeypatch):
@@ -47,7 +47,8 @@ def test_a_poll_asks_once_and_records_every_answer_and_failure(spark, tmp_path):
         return Answer(404, "") if "latitude=3.0" in request.full_url else Answer(200, '{"current": {"pm2_5": 5}}')
 
     lake = Lake(spark, str(tmp_path / "lake"))
-    sites = frame(spark, schemas.SITES, [(1, "A", 1.0, 0.0), (2, "B", 2.0, 0.0), (3, "C", 3.0, 0.0), (4, "D", None, 0.0)])
+    catalog = [(1, "A", 1.0, 0.0), (2, "B", 2.0, 0.0), (3, "C", 3.0, 0.0), (4, "D", None, 0.0)]
+    sites = frame(spark, schemas.SITES, catalog)
     poller = Poller([AIR], HttpClient(retries=1, first_pause_seconds=0, transport=service), tasks=2)
 
     responses = record_poll(lake, sites, [day(1)], poller)
@@ -104,11 +105,8 @@ def test_bulk_files_read_the_same_however_they_are_split(spark, tmp_path):
     documents = frame(spark, "ds date, doc_id string, document string", [(day(1), f'"{n}', "{}") for n in range(60)])
     target = BulkFiles(spark, str(tmp_path))
     target.load(documents.coalesce(1), [day(1)])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
-    try:
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
         assert_same_rows(target.read(), documents)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_cluster_gets_batches_and_only_busy_entries_again(spark, tmp_path):

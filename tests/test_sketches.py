@@ -28,7 +28,8 @@ def test_few_cities_are_counted_exactly(spark, data_dir):
     exact = """(
         SELECT scope, coalesce(start, min(ds)), count(*), count(DISTINCT city_name),
                count(DISTINCT city_name) FILTER (isfinite(value) AND value > 35)
-        FROM (SELECT *, unnest(['day', 'week', 'all']) AS scope, unnest([ds, date_trunc('week', ds)::DATE, NULL]) AS start
+        FROM (SELECT *, unnest(['day', 'week', 'all']) AS scope,
+                     unnest([ds, date_trunc('week', ds)::DATE, NULL]) AS start
               FROM air WHERE city_name IS NOT NULL)
         GROUP BY scope, start)"""
     assert_same_rows(dashboards.approx_reporting_cities(spark, data_dir), view(data_dir, exact))

@@ -96,7 +96,8 @@ def test_unreadable_files_are_quarantined(spark, sink, tmp_path):
     # The cut-off file is made up for the test.
     contents = {"cut": '[{"city', "good": '[{"city_name": "Alder"}]', "none": "[]"}
     folder = f"data/raw/environment/air/{day(1)}"
-    deliver(tmp_path, "raw_files", [dict(path=f"{folder}/{name}.json", content=text) for name, text in contents.items()])
+    listing = [dict(path=f"{folder}/{name}.json", content=text) for name, text in contents.items()]
+    deliver(tmp_path, "raw_files", listing)
     wait_for(landing.format_air_files(sink, TableStreams(spark, str(tmp_path)).read("raw_files")))
     assert_same_rows(sink.read(landing.LIVE_FORMATTED_AIR).select("city_name"), [("Alder",)])
     rejected = sink.read(landing.LIVE_REJECTED_AIR).select(*schemas.REJECTED_CONTENT.names)
