@@ -1,32 +1,38 @@
 """Forecasting PM2.5 from the weather service's hourly forecasts, with a forest that is kept in the lake."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast import files
 from hazecast.catalog import WEATHER_FACTORS, Dataset
 from hazecast.models.forest import fit_random_forest, score_predictions
 from hazecast.models.prediction import newest_forecasts
 from hazecast.operators.flatten import flatten_forecasts
 from hazecast.operators.pairs import training_points
 from hazecast.sources.lake import DailyTable, Lake
+from hazecast.sources.saved_models import current_version, new_version
 
-FORECAST_MODEL = "models/pm2_5_forest"
+log = logging.getLogger(__name__)
+
+FORECAST_MODEL = "pm2_5_forest"
 
 
 def train_forecast_model(lake: Lake, air: DataFrame, weather: DataFrame) -> None:
     """Save a forest of PM2.5 on temperature, wind and rain. Without training pairs the saved one stays."""
     if model := fit_random_forest(training_points(air, weather, "value", WEATHER_FACTORS), WEATHER_FACTORS):
-        model.write().overwrite().save(f"{lake.root}/{FORECAST_MODEL}")
+        with new_version(lake, FORECAST_MODEL) as path:
+            model.save(path)
 
 
 def forecast(lake: Lake, forecasts: DataFrame) -> DataFrame:
     """Apply the saved forest to each city's newest forecast for every hour."""
-    path = f"{lake.root}/{FORECAST_MODEL}"
-    model = PipelineModel.load(path) if files.exists(lake.spark, path) else None
+    path = current_version(lake, FORECAST_MODEL)
+    if path is None:
+        log.warning("No forecast model has been trained, so the placeholder is predicted.")
+    model = PipelineModel.load(path) if path else None
     return score_predictions(model, newest_forecasts(flatten_forecasts(forecasts)))
 
 

@@ -16,9 +16,8 @@ from hazecast.workspace import materialize
 # What is predicted where nothing could be trained on.
 PLACEHOLDER_PREDICTION = 0.0
 
-# A heavy point is cut into a piece for every so many pairs, up to the limit.
-_PAIRS_PER_PIECE = 16
-_MAX_PIECES = 8
+# A training row stands for one pair, or for at most one in this many of all pairs.
+_LEAST_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -44,14 +43,15 @@ def condense(points: DataFrame, features: Sequence[str], by: Sequence[str] = ())
     """Merge training points with equal features, which no tree could tell apart.
 
     Measures come with few digits, so the forest's many passes read a table that hardly grows with the
-    history. Bootstrapping takes or leaves a row whole; heavy points are therefore cut into several
-    rows, so that no tree goes without a large share of the pairs.
+    history.
     """
-    merged = points.groupBy(*by, *features).agg(
-        weighted_mean("label").alias("label"), F.sum("weight").alias("weight")
-    )
-    pieces = F.least(F.ceil(F.col("weight") / _PAIRS_PER_PIECE), F.lit(_MAX_PIECES)).cast("int")
-    return merged.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
+    return points.groupBy(*by, *features).agg(weighted_mean("label").alias("label"), F.sum("weight").alias("weight"))
+
+
+def _cut_heavy_points(points: DataFrame, pairs: int) -> DataFrame:
+    """Bootstrapping takes or leaves a row whole. Cut into light rows, no large share of the `pairs` misses a tree."""
+    pieces = F.ceil(F.col("weight") / max(pairs // _LEAST_ROWS, 1)).cast("int")
+    return points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
 
 
 def assemble_features(features: Sequence[str]) -> VectorAssembler:
@@ -65,9 +65,10 @@ def fit_random_forest(
     """Fit one forest of `label` on `features`; None if there are no training points."""
     # Stored rows come in the same order on every pass, so a task that is run again draws the same sample.
     stored = materialize(condense(points, features).sortWithinPartitions(*features))
-    if stored.isEmpty():
+    pairs = stored.agg(F.sum("weight")).first()[0]
+    if not pairs:
         return None
-    return Pipeline(stages=[assemble_features(features), settings.regressor()]).fit(stored)
+    return Pipeline(stages=[assemble_features(features), settings.regressor()]).fit(_cut_heavy_points(stored, pairs))
 
 
 def score_predictions(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -92,15 +93,14 @@ class GroupedForests:
         """Prepare all groups in one pass. Each fit is then a distributed job on its own folder, several at a time."""
         condensed = condense(points, features, [group]).hint("rebalance", group)
         stored = materialize(condensed.sortWithinPartitions(group, *features), group)
-        values = sorted(row[0] for row in stored.select(group).distinct().collect())
-        vectors = assemble_features(features).transform(stored)
+        pairs = dict(stored.groupBy(group).agg(F.sum("weight")).collect())
+        values, vectors = sorted(pairs), assemble_features(features).transform(stored)
 
-        def fit_one(place: int) -> RandomForestRegressionModel:
-            regressor = settings.regressor().setPredictionCol(f"prediction_{place}")
-            return regressor.fit(vectors.where(F.col(group) == values[place]))
+        def fit_one(value: Hashable) -> RandomForestRegressionModel:
+            regressor = settings.regressor().setPredictionCol(f"prediction_{values.index(value)}")
+            return regressor.fit(_cut_heavy_points(vectors.where(F.col(group) == value), pairs[value]))
 
-        forests = run_concurrently(points.sparkSession, fit_one, range(len(values)))
-        return cls(group, features, dict(zip(values, forests)))
+        return cls(group, features, dict(zip(values, run_concurrently(points.sparkSession, fit_one, values))))
 
     @property
     def groups(self) -> list:

@@ -11,9 +11,10 @@ from hazecast.operators.pairs import training_points
 from hazecast.schemas import BIGINT, DATE, DOUBLE, STRING, record
 from hazecast.sources.lake import Lake
 from hazecast.sources.merged import MergedTable
+from hazecast.sources.saved_models import current_version, new_version
 from hazecast.streaming.sinks import LakeSink
 
-LIVE_MODEL = "models/pm2_5_linear"
+LIVE_MODEL = "pm2_5_linear"
 
 _READING = record(weather_id=BIGINT, ds=DATE, city_name=STRING, temperature=DOUBLE, windspeed=DOUBLE)
 
@@ -29,12 +30,16 @@ def train_live_model(lake: Lake, air: DataFrame, weather: DataFrame) -> None:
     fit = linear.fit_least_squares(training_points(air, weather, "value", DAILY_FEATURES), [], DAILY_FEATURES)
     names = linear.coefficient_names(DAILY_FEATURES)
     model = fit.select(*(F.when(linear.is_unique(), F.col(name)).alias(name) for name in names))
-    model.write.parquet(f"{lake.root}/{LIVE_MODEL}", mode="overwrite")
+    with new_version(lake, LIVE_MODEL) as path:
+        model.write.parquet(path)
 
 
 def score_weather(sink: LakeSink, weather: DataFrame) -> list[StreamingQuery]:
     """Append each weather reading once, with the saved model's prediction if its measures are finite."""
-    model = sink.lake.spark.read.parquet(f"{sink.lake.root}/{LIVE_MODEL}").first()
+    path = current_version(sink.lake, LIVE_MODEL)
+    if path is None:
+        raise FileNotFoundError(f"The lake at {sink.lake.root} has no model {LIVE_MODEL}. Train it first.")
+    model = sink.lake.spark.read.parquet(path).first()
     coefficients = {name: F.lit(value).cast("double") for name, value in model.asDict().items()}
     prediction = F.when(is_finite(*DAILY_FEATURES), linear.linear_prediction(DAILY_FEATURES))
     scored = weather.withColumns(coefficients).select(*_READING.names, prediction.alias("prediction"))

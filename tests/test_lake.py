@@ -13,6 +13,7 @@ from hazecast.jobs import upkeep
 from hazecast.plans import sql
 from hazecast.sources.lake import DailyTable, Lake, run_dates
 from hazecast.sources.merged import MergedTable
+from hazecast.sources.saved_models import current_version, new_version
 from hazecast.sources.tables import Tables
 from tests.support import assert_same_rows, day, file_states, frame, run_sql, view
 
@@ -90,6 +91,23 @@ def test_a_merge_that_dies_while_swapping_folders_is_completed_by_the_next(spark
     assert_same_rows(table.read(), rows((1, "a"), (1, "b")))
 
 
+def test_appending_skips_ids_that_a_half_written_batch_already_stored(spark, tmp_path, rows):
+    table = MergedTable(spark, str(tmp_path), SCHEMA, "ds")
+    table.append_new(rows((1, "a")), "name")
+    assert sorted(table.append_new(rows((1, "a"), (2, "b"), (2, "b")), "name")) == [str(day(1)), str(day(2))]
+    assert_same_rows(table.read(), rows((1, "a"), (2, "b")))
+
+
+def test_a_model_that_fails_to_save_leaves_the_one_before_current(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    assert current_version(lake, "smog") is None
+    with new_version(lake, "smog") as first:
+        pass
+    with pytest.raises(InterruptedError), new_version(lake, "smog"):
+        raise InterruptedError
+    assert current_version(lake, "smog") == first
+
+
 def test_upserts_in_any_order_and_twice_give_the_same_documents(spark, awkward_dir):
     lake, archive = Lake.temporary(spark), Tables(spark, awkward_dir).read("scored_archive")
     for part in ("row_id >= 0", "row_id < 0", "row_id >= 0"):
