@@ -9,11 +9,6 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
-
-
 def has_content(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0

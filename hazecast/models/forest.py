@@ -18,6 +18,8 @@ PLACEHOLDER_PREDICTION = 0.0
 
 # A training row stands for one pair, or for at most one in this many of all pairs.
 _LEAST_ROWS = 2_000
+# A group's training rows are stored in about this many files at most.
+_FILES_PER_GROUP = 8
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,9 @@ class GroupedForests:
         cls, points: DataFrame, group: str, features: Sequence[str], settings: ForestSettings = ForestSettings()
     ) -> "GroupedForests":
         """Prepare all groups in one pass. Each fit is then a distributed job on its own folder, several at a time."""
-        condensed = condense(points, features, [group]).hint("rebalance", group)
-        stored = materialize(condensed.sortWithinPartitions(group, *features), group)
+        part = F.pmod(F.hash(*features), F.lit(_FILES_PER_GROUP))
+        condensed = condense(points, features, [group]).withColumn("part", part).hint("rebalance", group, "part")
+        stored = materialize(condensed.drop("part").sortWithinPartitions(group, *features), group)
         pairs = dict(stored.groupBy(group).agg(F.sum("weight")).collect())
         values, vectors = sorted(pairs), assemble_features(features).transform(stored)
 

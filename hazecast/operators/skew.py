@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.session import estimated_bytes
+
 TASK_ROWS_SETTING = "spark.hazecast.skew.rowsPerTask"
 DEFAULT_TASK_ROWS = 500_000
 
@@ -72,11 +74,6 @@ class HotKeys:
         return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*self.keys)), F.lit(1))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows. Finding it runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
     """Estimate each key's joined rows, and split its larger side where they exceed one task's share.
 
@@ -84,7 +81,7 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
     isn't sampled at all. The keys must have the same types on both sides.
     """
     task_rows = int(left.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    if right is None and _estimated_bytes(left) <= task_rows * _ROW_BYTES:
+    if right is None and estimated_bytes(left) <= task_rows * _ROW_BYTES:
         return HotKeys(keys)
     # The smallest hot key has sqrt(task_rows) rows on each side. This rate sees about ten of them.
     rate = min(1.0, 10 / math.sqrt(task_rows))

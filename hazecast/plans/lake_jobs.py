@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from hazecast.jobs.ingest import ingest_feed
 from hazecast.operators.flatten import flatten_by_file_layout
 from hazecast.operators.responses import describe_payloads
 from hazecast.operators.serving import parse_documents
+from hazecast.quality.layers import count_layers
 from hazecast.sources.lake import Lake, run_dates
 from hazecast.sources.raw import feed_files, parse_array_files
 from hazecast.sources.search import BulkFiles
@@ -120,18 +120,4 @@ def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(InterruptedError):
         replace(job, target=_StoppedHalfway(spark, job.target.folder)).run(days)
     job.run(days)
-
-    def stored(*datasets) -> DataFrame:
-        return reduce(DataFrame.union, (job.lake.table(dataset).read().select("ds") for dataset in datasets))
-
-    layers = {
-        "raw_air_rows": stored(AIR.raw),
-        "raw_weather_rows": stored(WEATHER.raw),
-        "formatted_rows": stored(AIR.formatted, WEATHER.formatted),
-        "combined_rows": stored(PREDICTIONS),
-        "documents": job.target.read().select("ds"),
-    }
-    rows = spark.range(1).select(F.explode(F.lit(days).cast("array<date>")).alias("ds"), F.lit("").alias("layer"))
-    for name, layer in layers.items():
-        rows = rows.union(layer.withColumn("layer", F.lit(name)))
-    return rows.groupBy("ds").agg(*(F.count_if(F.col("layer") == name).alias(name) for name in layers))
+    return count_layers(job.lake, job.target, days)

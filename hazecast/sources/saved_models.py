@@ -16,12 +16,12 @@ def _folder(lake: Lake, name: str) -> str:
 @contextmanager
 def new_version(lake: Lake, name: str) -> Iterator[str]:
     """Lend the path of a model's next version. If the block fails, the version before stays current."""
-    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     yield f"{_folder(lake, name)}/{version}"
-    files.write_text(lake.spark, f"{_folder(lake, name)}/_current", version)
+    files.write_text(lake.spark, f"{_folder(lake, name)}/_complete/{version}", "")
 
 
 def current_version(lake: Lake, name: str) -> str | None:
     """The path of a model's current version; None if it was never trained."""
-    version = files.read_text(lake.spark, f"{_folder(lake, name)}/_current")
-    return f"{_folder(lake, name)}/{version}" if version else None
+    versions = files.list_names(lake.spark, f"{_folder(lake, name)}/_complete")
+    return f"{_folder(lake, name)}/{max(versions)}" if versions else None

@@ -66,10 +66,10 @@ class BulkFiles:
     def load(self, documents: DataFrame, days: Sequence[date]) -> int:
         return self._table.replace(documents.withColumn("entry", bulk_entry(self.index)), days)
 
-    def read(self) -> DataFrame:
-        """Read the stored documents back."""
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Read back the stored documents of the given days, or of all."""
         # Cutting at the start of each action keeps an entry's two lines together, however a file is split.
-        entries = self._table.scan(self._table.days(), lineSep='\n{"index":{"_index":')
+        entries = self._table.scan(self._table.days() if days is None else days, lineSep='\n{"index":{"_index":')
         lines = F.split("entry", "\n")
         address = F.concat(F.lit("{"), F.regexp_extract(lines[0], r'(?s)("_id":.*)\}', 1))
         return entries.select(

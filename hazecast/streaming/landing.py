@@ -35,6 +35,7 @@ def land_responses(sink: LakeSink, responses: DataFrame, sites: DataFrame) -> li
     allow_repeated_json_members(responses.sparkSession)
     catalog = sites.select("site_id", F.col("name").alias("city_name"), F.lit(True).alias("listed"))
     reason = F.when(F.col("listed").isNull(), "unlisted").otherwise(failure_reason())
+    # The stream keeps no state, so adaptive execution can split the answers of a site that floods it.
     answers = responses.join(catalog, "site_id", "left").withColumn("reason", reason)
     return [
         sink.append(tag_payload_with_site(filter_successful_responses(answers)), LANDED_ANSWERS, "feed", "ds"),

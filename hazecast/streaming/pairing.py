@@ -16,7 +16,7 @@ from hazecast.functions.times import HOUR, floor_time, micros
 from hazecast.operators.filters import with_city, with_time
 from hazecast.operators.skew import pair_join
 from hazecast.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
-from hazecast.sources.lake import Lake
+from hazecast.sources.lake import Lake, partition_writer
 from hazecast.sources.merged import MergedTable
 from hazecast.streaming.ledger import Ledger, days_within
 from hazecast.streaming.sinks import LakeSink
@@ -69,7 +69,8 @@ def pair_batch(lake: Lake, batch: DataFrame, batch_id: int, tolerance: timedelta
     pairs = _close_pairs(new, known, tolerance)
     if batch_id > 0:
         pairs = pairs.unionByName(_close_pairs(old, new, tolerance))
-    live_pairs(lake).overwrite(pairs.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)))
+    pairs = pairs.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)).select(*LIVE_PAIRS.schema.names)
+    partition_writer(pairs, "batch_id").parquet(lake.path(LIVE_PAIRS))
 
 
 def pair_readings(

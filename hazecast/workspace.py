@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import files
+from hazecast.session import activate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,8 +53,8 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block that uses them several times. Lost parts are computed again."""
-    # In a thread without an active session, Spark would file the rows under other settings and not find them again.
-    rows.sparkSession._jvm.SparkSession.setActiveSession(rows.sparkSession._jsparkSession)
+    # Rows that are cached under other settings than the session's would not be found again.
+    activate(rows.sparkSession)
     try:
         yield rows.persist()
     finally:
