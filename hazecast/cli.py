@@ -26,13 +26,15 @@ from hazecast.sources.search import DEFAULT_INDEX, BulkFiles, SearchCluster, Sea
 from hazecast.sources.sites import site_catalog
 from hazecast.sources.tables import Tables, TableStreams
 from hazecast.sources.web import Poller
-from hazecast.streaming import alerts, landing, pairing, readings, scoring
+from hazecast.streaming import alerts, landing, monitoring, pairing, readings, scoring
 from hazecast.streaming.sinks import LakeSink, wait_for
 
 Options = argparse.Namespace
 
+# Each stream takes its sink, the input tables as streams, and the same tables as they are now.
 STREAMS = {
     "land": lambda sink, live, fixed: landing.land_responses(sink, live.read("feed_responses"), fixed.read("sites")),
+    "health": lambda sink, live, fixed: monitoring.track_service_health(sink, live.read("feed_responses")),
     "format": lambda sink, live, fixed: landing.format_air_files(sink, live.read("raw_files")),
     "dedup": lambda sink, live, fixed: readings.deduplicate(sink, live.air()),
     "latest": lambda sink, live, fixed: readings.track_latest(sink, live.air()),
@@ -171,7 +173,7 @@ _ARGUMENTS = {
     "--interval": dict(help="keep running, with a batch every interval such as '1 minute'"),
     "--out": dict(help="new folder for the result as Parquet"),
     "stream": dict(choices=STREAMS),
-    "query": dict(choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
+    "query": dict(choices=sorted(named_queries()), metavar="NAME", help="one of the queries below"),
 }
 _LAKE = "--lake --folder"
 _POLLING = "--sites --responses --air-endpoint --weather-endpoint"
@@ -199,6 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for argument in accepted.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+    query = subparsers.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in sorted(named_queries().items()))
     return parser
 
 

@@ -83,8 +83,8 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
     task_rows = int(left.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     if right is None and estimated_bytes(left) <= task_rows * _ROW_BYTES:
         return HotKeys(keys)
-    # The smallest hot key has sqrt(task_rows) rows on each side. This rate sees about ten of them.
-    rate = min(1.0, 10 / math.sqrt(task_rows))
+    # The rate at which about ten rows of the smallest hot key are seen on each side.
+    rate = min(1.0, 10 / (task_rows if right is None else math.sqrt(task_rows)))
 
     def probe(rows: DataFrame, on_left: bool) -> DataFrame:
         sampled = rows.select(*keys).sample(rate, seed=int(on_left))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazecast.sources.lake import Lake
 from hazecast.sources.tables import Tables, TableStreams
-from hazecast.streaming import alerts, landing, pairing, readings, scoring
+from hazecast.streaming import alerts, landing, monitoring, pairing, readings, scoring
 from hazecast.streaming.sinks import LakeSink, wait_for
 
 
@@ -19,6 +19,13 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.union(sink.read(landing.FAILED_ANSWERS).select(*answer, "reason"))
 
 
+def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each service's answers, timeouts, refusals and broken bodies per hour as they arrive."""
+    sink = LakeSink(Lake.temporary(spark))
+    wait_for(monitoring.track_service_health(sink, TableStreams(spark, data_dir).read("feed_responses")))
+    return monitoring.service_health(sink.lake).read().drop("fetch_date")
+
+
 def stream_format_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format raw air files as they appear, late ones included, each exactly once."""
     sink = LakeSink(Lake.temporary(spark))

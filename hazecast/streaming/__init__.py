@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the live feeds.
 
 Readings may come again or late at any distance in time and must still count exactly once, so no
-watermark could ever clear a state store. The jobs therefore keep what they must remember in the
+watermark could ever clear a state store. Whatever grows with the readings is therefore kept in the
 lake, by date, and a batch opens only the dates that it touches.
 """

@@ -78,6 +78,12 @@ def test_a_named_query_is_stored(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/gate"), run_sql(awkward_dir, sql.statement("training_gate")))
 
 
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "top_polluted_cities\n    The ten most polluted cities" in capsys.readouterr().out
+
+
 def test_polling_needs_an_address(spark, tmp_path):
     with pytest.raises(SystemExit, match="--weather-endpoint"):
         run(f"ingest --lake {tmp_path} --air-endpoint https://air.example")
