@@ -20,6 +20,8 @@ PLACEHOLDER_PREDICTION = 0.0
 _LEAST_ROWS = 2_000
 # A group's training rows are stored in about this many files at most.
 _FILES_PER_GROUP = 8
+# A fit runs some fifteen stages, so a task of fewer rows than this costs more than it saves.
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -96,12 +98,15 @@ class GroupedForests:
         part = F.pmod(F.hash(*features), F.lit(_FILES_PER_GROUP))
         condensed = condense(points, features, [group]).withColumn("part", part).hint("rebalance", group, "part")
         stored = materialize(condensed.drop("part").sortWithinPartitions(group, *features), group)
-        pairs = dict(stored.groupBy(group).agg(F.sum("weight")).collect())
-        values, vectors = sorted(pairs), assemble_features(features).transform(stored)
+        totals = stored.groupBy(group).agg(F.struct(F.count("*"), F.sum("weight")))
+        sizes = dict(totals.collect())
+        values, vectors = sorted(sizes), assemble_features(features).transform(stored)
 
         def fit_one(value: Hashable) -> RandomForestRegressionModel:
+            rows, pairs = sizes[value]
+            own = vectors.where(F.col(group) == value).coalesce(rows // _ROWS_PER_TASK + 1)
             regressor = settings.regressor().setPredictionCol(f"prediction_{values.index(value)}")
-            return regressor.fit(_cut_heavy_points(vectors.where(F.col(group) == value), pairs[value]))
+            return regressor.fit(_cut_heavy_points(own, pairs))
 
         return cls(group, features, dict(zip(values, run_concurrently(points.sparkSession, fit_one, values))))
 
