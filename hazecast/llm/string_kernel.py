@@ -6,6 +6,7 @@ its spellings with inserted, doubled or missing characters.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -33,18 +34,18 @@ class Profiles:
 class SubsequenceKernel:
     """Counts common subsequences of `length` characters. Each of at most `max_gaps` skipped ones costs `decay`.
 
-    The start and end of a word count as characters. The kernel is the cosine of these counts, raised to `power` so
-    that chance likeness fades.
+    The start and end of a word count as characters. The kernel is the mean of some `powers` of the cosine of these
+    counts: a low one lets related spellings share their evidence, and a high one tells a word from its lookalikes.
     """
 
     length: int = 3
     max_gaps: int = 2
-    decay: float = 0.7
-    power: int = 3
+    decay: float = 0.9
+    powers: tuple[int, ...] = (5, 16)
 
     def __post_init__(self):
-        if self.length < 1 or not 0 <= self.max_gaps < 2**_GAP_BITS or not 0 < self.decay <= 1 or self.power < 1:
-            raise ValueError("The kernel takes a positive length and power, up to 7 gaps and a decay of at most 1.")
+        if self.length < 1 or not 0 <= self.max_gaps < 2**_GAP_BITS or not 0 < self.decay <= 1 or min(self.powers) < 1:
+            raise ValueError("The kernel takes a positive length and powers, up to 7 gaps and a decay of at most 1.")
 
     def profiles(self, words: Sequence[str]) -> Profiles:
         """The profiles of at most `MAX_PROFILE_WORDS` words."""
@@ -75,7 +76,10 @@ class SubsequenceKernel:
         shared = ranges(starts, counts)
         cells = np.repeat(columns.owners * rows.words, counts) + rows.owners[shared]
         products = np.repeat(columns.weights, counts) * rows.weights[shared]
-        cosines = values = np.bincount(cells, products, rows.words * columns.words).astype(np.float32)
-        for _ in range(1, self.power):
-            values = values * cosines
+        cosines = np.bincount(cells, products, rows.words * columns.words).astype(np.float32)
+        squares = [cosines]
+        while 2 ** len(squares) <= max(self.powers):
+            squares.append(squares[-1] * squares[-1])
+        factors = ([square for bit, square in enumerate(squares) if power >> bit & 1] for power in self.powers)
+        values = reduce(np.add, (reduce(np.multiply, parts) for parts in factors)) / len(self.powers)
         return values.reshape(columns.words, rows.words).T

@@ -2,11 +2,10 @@
 
 The kernel of two sentences is the sum of `SubsequenceKernel` over their pairs of words. The Nyström method projects it
 onto a few landmark words (Williams and Seeger, 2001), so a sentence's margin is a sum over its words, and a task
-evaluates the kernel once for each distinct word. A text is as toxic as its worst sentence.
+evaluates the kernel once for each distinct word. A text is scored by its worst sentences and their share.
 
-Labels may be given for single sentences or for longer texts. Every sentence of a clean text is clean. Which sentences
-of a toxic text are the toxic ones is learned in turns with the machine (Andrews et al., "Support Vector Machines for
-Multiple-Instance Learning", 2002).
+Labels may be given for single sentences or for longer texts, whose sentences are then labelled first: all those of a
+clean text are clean, and those of a toxic text are toxic if they hold a word that keeps to the toxic texts.
 """
 
 from collections.abc import Sequence
@@ -22,7 +21,7 @@ from hazecast.functions.columns import ColumnOrName
 from hazecast.llm import arrays
 from hazecast.llm.batches import TextFunction, map_texts
 from hazecast.llm.sampling import SampleBound, bounded_sample
-from hazecast.llm.string_kernel import MAX_PROFILE_WORDS, SubsequenceKernel
+from hazecast.llm.string_kernel import MAX_PROFILE_WORDS, Profiles, SubsequenceKernel
 from hazecast.llm.words import LETTER_OR_DIGIT, WordMemo, Words, split_words
 
 THRESHOLD = 0.3
@@ -30,28 +29,34 @@ THRESHOLD = 0.3
 _SENTENCE_WORDS = 32
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 _NEWTON_STEPS = 30
-_SUBSEQUENCE_CELLS = 2**20
+_MARGIN_SLOPE = 4
+_CALIBRATION_RIDGE = 0.3
+# A word is suspect from this share of the suspicion that the worst word of a toxic text usually has.
+_SUSPECT_SHARE = 0.45
+_STEM_SIZES = (4, 5, 6, 7)
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    `sample` bounds the labelled texts that it sees. Each of the `turns` relabels the sentences of the toxic texts and
-    adds the `hard_sentences` clean ones that score highest. `cost` weighs margin errors against the norm.
+    `sample` bounds the labelled texts that it sees, and `landmarks` the suspect words that it starts from. Each of the
+    `turns` adds the `hard_sentences` clean sentences that score highest to the training set, and the `lookalikes` clean
+    words that do to the landmarks. `cost` weighs margin errors against the norm.
     """
 
     sample: SampleBound = SampleBound(rows=4000, text_bytes=2**23)
     kernel: SubsequenceKernel = SubsequenceKernel()
-    landmarks: int = 192
-    cost: float = 1.0
-    turns: int = 3
+    landmarks: int = 256
+    lookalikes: int = 24
     hard_sentences: int = 2000
+    turns: int = 3
+    cost: float = 4.0
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.landmarks <= MAX_PROFILE_WORDS or self.turns < 1:
-            raise ValueError(f"A fit takes at least one turn, and from 1 to {MAX_PROFILE_WORDS} landmarks.")
+        if min(self.landmarks, self.turns) < 1 or self.landmarks + self.turns * self.lookalikes > MAX_PROFILE_WORDS:
+            raise ValueError(f"A fit takes at least one turn, and from 1 to {MAX_PROFILE_WORDS} landmarks in all.")
 
 
 @dataclass(frozen=True)
@@ -97,16 +102,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word adds `weights` times its kernel values with the `landmarks` to the margin of its sentence.
+    """A word adds `weights` times its kernel values with the `landmarks` to its sentence's margin, after the `bias`.
 
-    `slope` and `intercept` turn the margin of a text's worst sentence into the log-odds that the text is toxic.
+    `calibration` turns a summary of the margins of a text into the log-odds that it is toxic.
     """
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...]
     weights: np.ndarray
-    slope: float = 0.0
-    intercept: float = 0.0
+    bias: float = -1.0
+    calibration: tuple[float, ...] = (0.0, 0.0, 0.0, -np.inf)
 
     def word_margins(self, words: Sequence[str]) -> np.ndarray:
         landmarks = self.kernel.profiles(self.landmarks)
@@ -120,8 +125,8 @@ class ToxicityModel:
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = split_sentences(texts)
-            worst = sentences.worst(sentences.totals(margins(sentences.words).to_numpy()))
-            return pa.array(_logistic(self.slope * worst + self.intercept))
+            features = _text_features(sentences, sentences.totals(margins(sentences.words).to_numpy()) + self.bias)
+            return pa.array(_logistic((features * self.calibration).sum(axis=1)))
 
         return score
 
@@ -156,20 +161,29 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.nd
     return solution[:-1], float(solution[-1])
 
 
-def _fit_sigmoid(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic curve through slightly softened labels."""
+def _text_features(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
+    """Per text: how toxic its worst sentence is, whether another is toxic too, the toxic share, and a constant."""
+    toxic, counts = _logistic(_MARGIN_SLOPE * margins), np.diff(sentences.bounds)
+    worst, total = sentences.worst(toxic), np.bincount(arrays.owners_of(sentences.bounds), toxic**2, len(counts))
+    second = np.minimum(total - worst**2, 1)
+    return np.column_stack([worst, second, np.tanh(10 * total / np.maximum(counts, 1)), np.ones(len(counts))])
+
+
+def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+    """Platt scaling: logistic regression on slightly softened labels. The last feature is the constant."""
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    design, solution = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    solution, ridge = np.zeros(features.shape[1]), np.append(np.full(features.shape[1] - 1, _CALIBRATION_RIDGE), 1e-9)
 
     def loss(solution: np.ndarray) -> float:
-        return (np.logaddexp(0, design @ solution) - targets * (design @ solution)).sum()
+        log_odds = features @ solution
+        return ridge @ solution**2 / 2 + (np.logaddexp(0, log_odds) - targets * log_odds).sum()
 
     for _ in range(_NEWTON_STEPS):
-        chances = _logistic(design @ solution)
-        curvature = (design.T * (chances * (1 - chances))) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - chances))
+        chances = _logistic(features @ solution)
+        curvature = (features.T * (chances * (1 - chances))) @ features + np.diag(ridge)
+        step = np.linalg.solve(curvature, features.T @ (targets - chances) - ridge * solution)
         solution = min((solution + step / 2**halvings for halvings in range(12)), key=loss)
-    return float(solution[0]), float(solution[1])
+    return tuple(solution.tolist())
 
 
 class _Training:
@@ -182,83 +196,88 @@ class _Training:
         self.texts = arrays.owners_of(self.sentences.bounds)
         self.random = np.random.default_rng(settings.seed)
 
+    def _uses(self) -> np.ndarray:
+        """In how many toxic and how many clean texts each distinct word stands.
+
+        Uses after the same word count once, so that the near copies of a text don't make its rare words look telling.
+        """
+        words, texts = len(self.vocabulary), self.texts[self.sentences.owners]
+        _, uses = np.unique(texts * words + self.codes, return_index=True)
+        contexts = (self.codes[uses - 1].astype(np.int64) * 2 + ~self.toxic[texts[uses]]) * words + self.codes[uses]
+        return np.bincount(pc.unique(pa.array(contexts)).to_numpy() % (2 * words), minlength=2 * words).reshape(2, -1)
+
     def suspicion(self) -> np.ndarray:
-        """How much each distinct word, and the subsequences that it is made of, keep to the toxic texts."""
-        words = len(self.vocabulary)
-        uses = np.sort(self.texts[self.sentences.owners] * words + self.codes)
-        texts, codes = np.divmod(uses[arrays.run_bounds(uses)[:-1]], words)
-        counts = np.stack([np.bincount(codes[self.toxic[texts] == side], minlength=words) for side in (True, False)])
-        shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-
-        def log_ratio(counts: np.ndarray) -> np.ndarray:
-            return np.subtract(*np.log(counts / shares + 2 / shares.min()))
-
-        by_subsequence, first = np.zeros((2, _SUBSEQUENCE_CELLS)), 0
-        for block in self.settings.kernel.profile_blocks(self.vocabulary):
-            for side in range(2):
-                uses = counts[side, first + block.owners].astype(float)
-                np.add.at(by_subsequence[side], block.subsequences % _SUBSEQUENCE_CELLS, uses)
-            first += block.words
-        ratios, suspicion = log_ratio(by_subsequence), log_ratio(counts)
-        suspects = np.flatnonzero(suspicion > 0)
-        blocks = self.settings.kernel.profile_blocks(self.vocabulary[suspects])
-        means = [
-            np.bincount(block.owners, block.weights**2 * ratios[block.subsequences % _SUBSEQUENCE_CELLS], block.words)
-            for block in blocks
-        ]
-        suspicion[suspects] += np.maximum(np.concatenate([np.empty(0), *means]), 0)
-        return suspicion
-
-    def _misspelled(self, words: Sequence[str]) -> list[str]:
-        """Each word with one of its letters inserted once more, anywhere after the first."""
-        draws = self.random.random((len(words), 2))
-        places = ((word, 1 + int(at * len(word)), int(source * len(word))) for word, (at, source) in zip(words, draws))
-        return [word[:at] + word[source] + word[at:] for word, at, source in places]
-
-    def kernel_rows(self, chosen: np.ndarray, landmarks: Sequence[str], misspell: bool = False) -> np.ndarray:
-        """The kernel between each chosen sentence and each landmark."""
+        """How much each distinct word, and the most telling of its stems, keep to the toxic texts, in log-odds."""
+        uses, words = self._uses(), pa.array(self.vocabulary, pa.string())
+        shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+
+        def log_odds(forms: pa.Array) -> np.ndarray:
+            codes = forms.dictionary_encode().indices.to_numpy()
+            totals = np.stack([np.bincount(codes, side) for side in uses])
+            return np.subtract(*np.log(totals / shares + 1 / shares.min()))[codes]
+
+        stems = [log_odds(pc.utf8_slice_codeunits(words, 0, size)) for size in _STEM_SIZES]
+        return log_odds(words) + np.max([log_odds(words), *stems], axis=0)
+
+    def _misspelled(self, word: str) -> str:
+        """The word with one of its letters inserted once more, anywhere after the first."""
+        at, source = self.random.integers(len(word), size=2)
+        return word[: at + 1] + word[source] + word[at + 1 :]
+
+    def _kernel_rows(self, chosen: np.ndarray, landmarks: Profiles, misspell: Sequence[int] = ()) -> np.ndarray:
+        """The kernel between each chosen sentence and each landmark, after misspelling some words of the vocabulary."""
         kernel, used = self.settings.kernel, chosen[self.sentences.owners]
         rows = (np.cumsum(chosen) - 1)[self.sentences.owners[used]]
         order = np.argsort(rows, kind="stable")
-        rows, words = rows[order], self.vocabulary[self.codes[used][order]]
-        values, profiles, first = np.zeros((chosen.sum(), len(landmarks))), kernel.profiles(landmarks), 0
-        for block in kernel.profile_blocks(self._misspelled(words) if misspell else words):
+        rows, codes = rows[order], self.codes[used][order]
+        words, changed = self.vocabulary[codes], np.isin(codes, misspell)
+        words[changed] = [self._misspelled(word) for word in words[changed]]
+        values, first = np.zeros((chosen.sum(), landmarks.words)), 0
+        for block in kernel.profile_blocks(words):
             starts = arrays.run_bounds(rows[first : first + block.words])[:-1]
-            values[rows[first + starts]] += np.add.reduceat(kernel.between(block, profiles), starts)
+            values[rows[first + starts]] += np.add.reduceat(kernel.between(block, landmarks), starts)
             first += block.words
         return values
 
-    def fit(self) -> ToxicityModel:
-        settings, sentences, in_toxic = self.settings, self.sentences, self.toxic[self.texts]
-        suspicion = self.suspicion()
-        chosen = np.argsort(-suspicion, kind="stable")[: settings.landmarks]
-        model = ToxicityModel(settings.kernel, tuple(self.vocabulary[chosen]), np.zeros(len(chosen)))
-        profiles = settings.kernel.profiles(model.landmarks)
-        spectrum, axes = np.linalg.eigh(settings.kernel.between(profiles, profiles).astype(float))
+    def _fit_machine(
+        self, landmarks: np.ndarray, suspects: np.ndarray, positive: np.ndarray, negative: np.ndarray
+    ) -> ToxicityModel:
+        """Train the machine on the Nyström features of some sentences."""
+        kernel, words = self.settings.kernel, tuple(self.vocabulary[landmarks])
+        profiles = kernel.profiles(words)
+        spectrum, axes = np.linalg.eigh(kernel.between(profiles, profiles).astype(float))
         whitening = axes[:, spectrum > 1e-5] / np.sqrt(spectrum[spectrum > 1e-5])
+        # The toxic sentences are shown once more with inserted characters, so that the margin covers those too.
+        rows = [self._kernel_rows(positive, profiles, misspell) for misspell in ((), suspects)]
+        features = np.concatenate([*rows, self._kernel_rows(negative, profiles)]) @ whitening
+        weights, bias = fit_svm(features, np.repeat([1, -1], [2 * positive.sum(), negative.sum()]), self.settings.cost)
+        return ToxicityModel(kernel, words, whitening @ weights, bias)
 
-        margins, bias = sentences.totals(np.exp(2 * suspicion)[self.codes]), -np.inf
-        negative = np.zeros(len(margins), bool)
+    def fit(self) -> ToxicityModel:
+        settings, sentences, in_toxic = self.settings, self.sentences, self.toxic[self.texts]
+        suspicion, margins = self.suspicion(), np.full(len(in_toxic), -np.inf)
+        np.maximum.at(margins, sentences.owners, suspicion[self.codes])
+        usual = np.median(sentences.worst(margins)[np.unique(self.texts[in_toxic])])
+        bar = min(usual, _SUSPECT_SHARE * usual)
+        suspects = np.argsort(-suspicion, kind="stable")[: min(settings.landmarks, (suspicion >= bar).sum())]
+        landmarks, positive, negative = suspects, in_toxic & (margins >= bar), np.zeros(len(margins), bool)
+        clean_words = np.unique(self.codes[~in_toxic[sentences.owners]])
         for _ in range(settings.turns):
-            positive = in_toxic & ((margins == sentences.worst(margins)[self.texts]) | (margins + bias > 0))
             unused = np.flatnonzero(~in_toxic & ~negative)
             negative[unused[np.argsort(-margins[unused], kind="stable")[: settings.hard_sentences]]] = True
-            # The toxic sentences are shown once more with inserted characters, so that the margin covers those too.
-            examples = [(positive, False, 1), (positive, True, 1), (negative, False, -1)]
-            rows = [self.kernel_rows(chosen, model.landmarks, misspell) for chosen, misspell, _ in examples]
-            signs = np.concatenate([np.full(chosen.sum(), sign) for chosen, _, sign in examples])
-            weights, bias = fit_svm(np.concatenate(rows) @ whitening, signs, settings.cost)
-            model = replace(model, weights=whitening @ weights)
-            margins = sentences.totals(model.word_margins(self.vocabulary)[self.codes])
-        slope, intercept = _fit_sigmoid(np.minimum(sentences.worst(margins), 1 - bias), self.toxic)
-        return replace(model, slope=slope, intercept=intercept)
+            model = self._fit_machine(landmarks, suspects, positive, negative)
+            by_word = model.word_margins(self.vocabulary)
+            margins = sentences.totals(by_word[self.codes]) + model.bias
+            lookalikes = clean_words[np.argsort(-by_word[clean_words], kind="stable")[: settings.lookalikes]]
+            landmarks = np.union1d(landmarks, lookalikes)
+        return replace(model, calibration=_fit_logistic(_text_features(sentences, margins), self.toxic))
 
 
 def fit_on_sample(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit the classifier to texts in memory. Without words of both classes it finds no text toxic."""
     training = _Training(texts, toxic, settings)
     if len(set(toxic[training.texts].tolist())) < 2:
-        return ToxicityModel(settings.kernel, (), np.empty(0), intercept=-np.inf)
+        return ToxicityModel(settings.kernel, (), np.empty(0))
     return training.fit()
 
 
