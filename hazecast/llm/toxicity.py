@@ -31,8 +31,8 @@ _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 _NEWTON_STEPS = 30
 _MARGIN_SLOPE = 4
 _CALIBRATION_RIDGE = 0.3
-# A word is suspect from this share of the suspicion that the worst word of a toxic text usually has.
-_SUSPECT_SHARE = 0.45
+# For quantiles of the toxic texts by their worst word: the share of that word's suspicion that a suspect must have.
+_SUSPECT_BARS = ((0.5, 0.45), (0.02, 0.75))
 _STEM_SIZES = (4, 5, 6, 7)
 
 
@@ -257,8 +257,8 @@ class _Training:
         settings, sentences, in_toxic = self.settings, self.sentences, self.toxic[self.texts]
         suspicion, margins = self.suspicion(), np.full(len(in_toxic), -np.inf)
         np.maximum.at(margins, sentences.owners, suspicion[self.codes])
-        usual = np.median(sentences.worst(margins)[np.unique(self.texts[in_toxic])])
-        bar = min(usual, _SUSPECT_SHARE * usual)
+        worst = sentences.worst(margins)[np.unique(self.texts[in_toxic])]
+        bar = min(np.median(worst), max(share * np.quantile(worst, quantile) for quantile, share in _SUSPECT_BARS))
         suspects = np.argsort(-suspicion, kind="stable")[: min(settings.landmarks, (suspicion >= bar).sum())]
         landmarks, positive, negative = suspects, in_toxic & (margins >= bar), np.zeros(len(margins), bool)
         clean_words = np.unique(self.codes[~in_toxic[sentences.owners]])
