@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from hazecast.functions.columns import ColumnOrName, as_column
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json_value(column: ColumnOrName, as_type: str = "variant") -> Column:
@@ -26,6 +27,20 @@ def parse_json_value(column: ColumnOrName, as_type: str = "variant") -> Column:
     return F.try_variant_get(F.get(sealed, 0), "$[0]", as_type)
 
 
+def parse_json_array(column: ColumnOrName) -> Column:
+    """The elements of text that is exactly one well-formed JSON array; else null.
+
+    Each element becomes a variant of its own, so the array may be larger than any variant can be. It
+    is sealed like the text of `parse_json_value`.
+    """
+    text = as_column(column)
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
+    lists = F.array(F.from_json(wrapped, "array<array<variant>>", _STANDARD_JSON))
+    sealed = F.filter(lists, lambda parts: F.try_variant_get(F.get(F.get(parts, 1), 0), "$", "bigint") == seal)
+    return F.get(F.get(sealed, 0), 0)
+
+
 def member(value: ColumnOrName, path: str) -> Column:
     """The variant at `path`. It is SQL null only where the member is absent."""
     return F.try_variant_get(value, path, "variant")

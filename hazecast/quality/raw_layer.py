@@ -16,6 +16,9 @@ from hazecast.functions.times import parse_observation_time
 from hazecast.sources.raw import feed_files, listed_items
 from hazecast.workspace import materialize
 
+# The member that stands for a whole file whose nesting is deeper than the parser can follow.
+TOO_DEEP = "(nested too deeply)"
+
 # Whole numbers are decoded as Decimal, which takes any number of digits.
 _JSON_TYPES = {
     type(None): "null",
@@ -97,7 +100,10 @@ def _count_members(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _members(content: str) -> Iterator[tuple[str, type]]:
     try:
         items = json.loads(content, parse_int=Decimal, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+    except ValueError:
+        return
+    except RecursionError:
+        yield TOO_DEEP, list
         return
     objects = [("", item) for item in items if type(item) is dict] if type(items) is list else []
     while objects:

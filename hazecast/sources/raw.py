@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazecast.catalog import Feed
 from hazecast.functions.locations import lake_path_parts
-from hazecast.functions.payloads import is_object, parse_json_value
+from hazecast.functions.payloads import is_object, parse_json_array, parse_json_value
 from hazecast.session import allow_repeated_json_members
 from hazecast.sources.lake import FILE_PATTERNS, Lake
 
@@ -35,7 +35,7 @@ def feed_files(listing: DataFrame, *feeds: Feed) -> DataFrame:
 def parse_array_files(array_files: DataFrame) -> DataFrame:
     """Add `items`, the elements of `content`; null unless that is a well-formed JSON array."""
     allow_repeated_json_members(array_files.sparkSession)
-    return array_files.withColumn("items", parse_json_value("content", "array<variant>"))
+    return array_files.withColumn("items", parse_json_array("content"))
 
 
 def explode_items(parsed_files: DataFrame) -> DataFrame:
