@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.catalog import DAILY_FEATURES, POLLUTANTS, WEATHER_FACTORS
-from hazecast.functions.numbers import clamp_correlation, finite_or_null, is_finite, pearson, varies, weighted_mean
+from hazecast.functions.numbers import (
+    clamp_correlation,
+    finite_or_null,
+    is_finite,
+    pearson,
+    steady_mean,
+    varies,
+    weighted_mean,
+)
 from hazecast.operators.filters import filter_complete_cases, with_city
 from hazecast.operators.pairs import CITY_DAY, summarize_both
 from hazecast.operators.ranking import running_totals, summarize_histogram
@@ -46,7 +54,7 @@ def lagged_correlations(air: DataFrame, weather: DataFrame, longest_lag: int = 3
         drop_copies(with_city(air).select("air_id", *CITY_DAY, "value"), "air_id"),
         drop_copies(with_city(weather).select("weather_id", *CITY_DAY, *WEATHER_FACTORS), "weather_id"),
         CITY_DAY,
-        *(F.avg(finite_or_null(name)).alias(name) for name in ("value", *WEATHER_FACTORS)),
+        *(steady_mean(finite_or_null(name)).alias(name) for name in ("value", *WEATHER_FACTORS)),
     )
     cells = list(product(WEATHER_FACTORS, range(longest_lag + 1)))
     calendar = Window.partitionBy("city_name").orderBy(F.unix_date("ds"))

@@ -39,6 +39,11 @@ def varies(column: ColumnOrName) -> Column:
     return F.min(column) < F.max(column)
 
 
+def steady_mean(column: ColumnOrName) -> Column:
+    """Aggregate: the mean, which for equal values is exactly that value, whatever their number."""
+    return F.when(varies(column), F.avg(column)).otherwise(F.min(column))
+
+
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate: the correlation over rows where both are finite; null if either side is constant."""
     both = is_finite(x, y)
