@@ -71,6 +71,12 @@ RESPONSES = Dataset("raw", "feeds", "responses", schemas.FEED_RESPONSES)
 FORECASTS = Dataset("formatted", "weather", "forecasts", schemas.FORMATTED_FORECASTS)
 PREDICTIONS = Dataset("combined", "analytics", "predictions", schemas.COMBINED)
 
+# What the landing and formatting streams append to.
+LANDED_ANSWERS = Dataset("raw", "feeds", "live_payloads", schemas.LANDED_ANSWERS)
+FAILED_ANSWERS = Dataset("quarantine", "feeds", "live_answers", schemas.FAILED_ANSWERS)
+LIVE_FORMATTED_AIR = Dataset("formatted", "environment", "live_air", schemas.LIVE_FORMATTED_AIR)
+LIVE_REJECTED_AIR = Dataset("quarantine", "environment", "live_air_content", schemas.REJECTED_CONTENT)
+
 # Each pollutant's name in reports, and the column of the flat air readings that holds it.
 POLLUTANTS = {"pm2_5": "value", "pm10": "pm10"}
 DAILY_FEATURES = ("temperature", "windspeed")

@@ -14,6 +14,11 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names directly inside `folder`; none if it is absent."""
     file_system, location = locate(spark, folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.catalog import FAILED_ANSWERS, LANDED_ANSWERS, LIVE_FORMATTED_AIR
 from hazecast.sources.lake import Lake
 from hazecast.sources.tables import Tables, TableStreams
 from hazecast.streaming import alerts, landing, monitoring, pairing, readings, scoring
@@ -15,8 +16,8 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = TableStreams(spark, data_dir).read("feed_responses")
     wait_for(landing.land_responses(sink, responses, Tables(spark, data_dir).read("sites")))
     answer = ["response_id", "ds", "feed", "site_id", "city_name"]
-    landed = sink.read(landing.LANDED_ANSWERS).select(*answer, F.lit("landed").alias("outcome"))
-    return landed.union(sink.read(landing.FAILED_ANSWERS).select(*answer, "reason"))
+    landed = sink.lake.streamed(LANDED_ANSWERS).select(*answer, F.lit("landed").alias("outcome"))
+    return landed.union(sink.lake.streamed(FAILED_ANSWERS).select(*answer, "reason"))
 
 
 def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def stream_format_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format raw air files as they appear, late ones included, each exactly once."""
     sink = LakeSink(Lake.temporary(spark))
     wait_for(landing.format_air_files(sink, TableStreams(spark, data_dir).read("raw_files")))
-    formatted = sink.read(landing.LIVE_FORMATTED_AIR)
+    formatted = sink.lake.streamed(LIVE_FORMATTED_AIR)
     return formatted.select("path", "item_index", "ds", "city_name", "value", "pm10", "timestamp_utc")
 
 
@@ -61,14 +62,14 @@ def stream_pollution_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, extend and merge per-city alerts while high PM2.5 readings keep arriving."""
     sink = LakeSink(Lake.temporary(spark))
     wait_for(alerts.track_alerts(sink, TableStreams(spark, data_dir).air()))
-    return alerts.alert_table(sink.lake).read().drop("merged_batch", "bucket")
+    return alerts.alert_table(sink.lake).read()
 
 
 def stream_join_air_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair live air and weather readings of the same city that were taken within an hour of each other."""
     sink = LakeSink(Lake.temporary(spark))
     wait_for(pairing.pair_readings(sink, *TableStreams(spark, data_dir).feeds()))
-    return pairing.live_pairs(sink.lake).read().drop("batch_id")
+    return pairing.live_pairs(sink.lake).read().drop("reading_date")
 
 
 def stream_score_weather(spark: SparkSession, data_dir: str) -> DataFrame:

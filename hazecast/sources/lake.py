@@ -29,9 +29,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
 
 
-def partition_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
+def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for, and only once all tasks have succeeded."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
 
 
 def _folder_day(name: str) -> date | None:
@@ -150,3 +150,13 @@ class Lake:
 
     def table(self, dataset: Dataset) -> DailyTable:
         return DailyTable(self.spark, self.path(dataset), dataset.schema, dataset.file_format)
+
+    def has(self, dataset: Dataset) -> bool:
+        """Whether anything was ever stored in a dataset's partitions."""
+        return any("=" in name for name in files.list_names(self.spark, self.path(dataset)))
+
+    def streamed(self, dataset: Dataset) -> DataFrame:
+        """Read what a stream has appended to a dataset; no rows if none has run."""
+        if not self.has(dataset):
+            return no_rows(self.spark, dataset.schema)
+        return self.spark.read.schema(dataset.schema).parquet(self.path(dataset)).select(*dataset.schema.names)

@@ -47,9 +47,12 @@ class MergedTable:
         """
         ids = list(id_columns)
         with cached(drop_copies(batch.select(*self.schema.names), *ids)) as rows:
-            touched = self.partitions_of(rows)
-            # Narrowing the stored ids to the batch's first lets Spark spare them a shuffle when the batch is small.
-            repeats = self.read(touched).select(*ids).join(rows, ids, "left_semi")
+            partitions = F.collect_set(F.col(self.partition).cast("string"))
+            touched, least, greatest = rows.agg(partitions, F.min(ids[-1]), F.max(ids[-1])).first()
+            # Ids mostly ascend, so their range rules out the files of most earlier batches. Narrowing the rest to the
+            # batch's ids lets Spark spare them a shuffle when the batch is small.
+            stored = self.read(touched).where(F.col(ids[-1]).between(least, greatest))
+            repeats = stored.select(*ids).join(rows, ids, "left_semi")
             self._arrange(rows.join(repeats, ids, "left_anti")).write.parquet(self.path, "append", self.partition)
         return touched
 
@@ -60,7 +63,7 @@ class MergedTable:
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `batch` touches by `resolve` of their rows and the batch's.
 
-        Swapping several folders is not atomic. So the outcome is first stored elsewhere and noted as
+        Swapping several folders is not atomic. So the outcome is first staged in the table and noted as
         pending, and the next merge completes a swap that was cut short. Replaying a batch is safe
         as long as `resolve` gives the same rows when it sees that batch again.
         """
@@ -68,7 +71,7 @@ class MergedTable:
         with cached(batch.select(*self.schema.names)) as rows:
             touched = self.partitions_of(rows)
             if self._folders(touched):
-                with scratch_folder(self.spark) as staged:
+                with scratch_folder(self.spark, f"{self.path}/_staging") as staged:
                     resolve(self.read(touched).unionByName(rows)).write.parquet(staged)
                     files.write_text(self.spark, self._pending_note, staged)
                     self._publish_pending()

@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
 
 BATCH_BYTES_SETTING = "spark.hazecast.stream.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
+# Spark skips files that are much older than the newest it has seen, but moved and restored files keep their times.
+_ANY_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,7 @@ class TableStreams(Tables):
 
     def read(self, name: str) -> DataFrame:
         batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
         # A plain path has to be a folder; as a pattern it may also be a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -6,88 +6,60 @@ themselves the state: new readings become short spans, which are merged with the
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.catalog import Dataset
 from hazecast.functions.times import floor_time, micros
-from hazecast.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
+from hazecast.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
+from hazecast.sources.change_log import ChangeLog
 from hazecast.sources.lake import Lake
-from hazecast.sources.merged import MergedTable
 from hazecast.streaming.ledger import Ledger
-from hazecast.streaming.readings import TIMED_LEVEL, city_bucket, usable_readings
+from hazecast.streaming.readings import TIMED_LEVEL, usable_readings
 from hazecast.streaming.sinks import LakeSink
 
-ALERTS = Dataset(
-    "serving",
-    "map",
-    "alerts",
-    record(
-        city_name=STRING,
-        first_utc=TIMESTAMP,
-        last_utc=TIMESTAMP,
-        readings=BIGINT,
-        peak_value=DOUBLE,
-        merged_batch=BIGINT,
-        bucket=INT,
-    ),
-)
+LONGEST_PAUSE = timedelta(hours=30)
+
+_ALERT = record(city_name=STRING, first_utc=TIMESTAMP, last_utc=TIMESTAMP, readings=BIGINT, peak_value=DOUBLE)
+ALERTS = Dataset("serving", "map", "alerts", _ALERT)
 _HIGH_READINGS = Ledger("high_readings", TIMED_LEVEL, ("air_id",), "timestamp_utc")
 
 
-def alert_table(lake: Lake) -> MergedTable:
-    return MergedTable.of(lake, ALERTS, "bucket")
+def alert_table(lake: Lake, longest_pause: timedelta = LONGEST_PAUSE) -> ChangeLog:
+    """The alerts of a stream that was started with this `longest_pause`."""
+    return ChangeLog(lake, ALERTS, lambda spans: _join_spans(spans, longest_pause))
 
 
-def update_alerts(table: MergedTable, high_readings: DataFrame, batch_id: int, longest_pause: timedelta) -> None:
-    """Open, extend and merge the stored alerts with a batch of high readings that weren't seen before."""
-    # Readings within one period of the pause's length always share an alert, so a busy city gives few spans.
-    spans = (
-        high_readings.groupBy("city_name", floor_time("timestamp_utc", longest_pause))
-        .agg(
-            F.min("timestamp_utc").alias("first_utc"),
-            F.max("timestamp_utc").alias("last_utc"),
-            F.count("*").alias("readings"),
-            F.max("value").alias("peak_value"),
-        )
-        .withColumns({"merged_batch": F.lit(None).cast("bigint"), "bucket": city_bucket()})
+def _unite(spans: DataFrame, group: Column) -> DataFrame:
+    united = spans.groupBy("city_name", group).agg(
+        F.min("first_utc").alias("first_utc"),
+        F.max("last_utc").alias("last_utc"),
+        F.sum("readings").alias("readings"),
+        F.max("peak_value").alias("peak_value"),
     )
-    table.merge(spans, lambda rows: _join_spans(rows, batch_id, longest_pause))
-
+    return united.select(*_ALERT.names)
 
-def _join_spans(spans: DataFrame, batch_id: int, longest_pause: timedelta) -> DataFrame:
-    city = Window.partitionBy("city_name")
-    # Counts add up, so a city whose alerts already hold this batch must not take it again.
-    is_replay = F.col("merged_batch").isNull() & (F.max("merged_batch").over(city) >= batch_id)
-    spans = spans.withColumn("is_replay", is_replay).where(~F.col("is_replay").eqNullSafe(True))
 
-    in_order = city.orderBy("first_utc")
+def _join_spans(spans: DataFrame, longest_pause: timedelta) -> DataFrame:
+    # Spans that start within one period of the pause's length always share an alert, so a busy city keeps few.
+    spans = _unite(spans, floor_time("first_utc", longest_pause))
+    in_order = Window.partitionBy("city_name").orderBy("first_utc")
     reached = F.max(F.unix_micros("last_utc")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.unix_micros("first_utc") - reached > micros(longest_pause)
-    return (
-        spans.withColumn("opens", opens)
-        .withColumn("alert", F.count_if("opens").over(in_order))
-        .groupBy("city_name", "bucket", "alert")
-        .agg(
-            F.min("first_utc").alias("first_utc"),
-            F.max("last_utc").alias("last_utc"),
-            F.sum("readings").alias("readings"),
-            F.max("peak_value").alias("peak_value"),
-            F.lit(batch_id).cast("bigint").alias("merged_batch"),
-        )
-    )
+    numbered = spans.withColumn("opens", opens).withColumn("alert", F.count_if("opens").over(in_order))
+    return _unite(numbered, F.col("alert"))
 
 
 def track_alerts(
-    sink: LakeSink, air: DataFrame, threshold: float = 50.0, longest_pause: timedelta = timedelta(hours=30)
+    sink: LakeSink, air: DataFrame, threshold: float = 50.0, longest_pause: timedelta = LONGEST_PAUSE
 ) -> list[StreamingQuery]:
     """Keep one row per run of readings above `threshold` that follow each other within `longest_pause`."""
     high = usable_readings(air).where(F.col("value") > threshold).select(*TIMED_LEVEL.names)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = _HIGH_READINGS.record(sink.lake, batch, batch_id)
-        unseen = _HIGH_READINGS.read(sink.lake, days).where(F.col("batch_id") == batch_id)
-        update_alerts(alert_table(sink.lake), unseen, batch_id, longest_pause)
+        unseen = _HIGH_READINGS.unseen(sink.lake, batch, batch_id)
+        spans = unseen.select("city_name", "timestamp_utc", "timestamp_utc", F.lit(1), "value").toDF(*_ALERT.names)
+        alert_table(sink.lake, longest_pause).add(spans, batch_id)
 
     return [sink.apply(high, ALERTS, update)]

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast import schemas
-from hazecast.catalog import AIR, Dataset
+from hazecast.catalog import AIR, FAILED_ANSWERS, LANDED_ANSWERS, LIVE_FORMATTED_AIR, LIVE_REJECTED_AIR
 from hazecast.operators.flatten import flatten_items
 from hazecast.operators.responses import (
     failure_reason,
@@ -13,21 +12,10 @@ from hazecast.operators.responses import (
     filter_successful_responses,
     tag_payload_with_site,
 )
-from hazecast.schemas import BIGINT, INT, STRING, record
 from hazecast.session import allow_repeated_json_members
 from hazecast.sources.raw import listed_items
 from hazecast.streaming.sinks import LakeSink
-
-_ANSWER = record(schemas.RECEIPT, response_id=BIGINT, feed=STRING, site_id=BIGINT, city_name=STRING)
-
-LANDED_ANSWERS = Dataset("raw", "feeds", "live_payloads", record(_ANSWER, payload=STRING))
-FAILED_ANSWERS = Dataset(
-    "quarantine", "feeds", "live_answers", record(_ANSWER, reason=STRING, status=INT, body=STRING)
-)
-LIVE_FORMATTED_AIR = Dataset(
-    "formatted", "environment", "live_air", record(record(path=STRING, item_index=INT), schemas.FORMATTED_AIR)
-)
-LIVE_REJECTED_AIR = Dataset("quarantine", "environment", "live_air_content", schemas.REJECTED_CONTENT)
+from hazecast.workspace import cached
 
 
 def land_responses(sink: LakeSink, responses: DataFrame, sites: DataFrame) -> list[StreamingQuery]:
@@ -37,16 +25,22 @@ def land_responses(sink: LakeSink, responses: DataFrame, sites: DataFrame) -> li
     reason = F.when(F.col("listed").isNull(), "unlisted").otherwise(failure_reason())
     # The stream keeps no state, so adaptive execution can split the answers of a site that floods it.
     answers = responses.join(catalog, "site_id", "left").withColumn("reason", reason)
-    return [
-        sink.append(tag_payload_with_site(filter_successful_responses(answers)), LANDED_ANSWERS, "feed", "ds"),
-        sink.append(filter_failed_responses(answers), FAILED_ANSWERS, "ds"),
-    ]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as judged:
+            payloads = tag_payload_with_site(filter_successful_responses(judged))
+            sink.append(payloads, LANDED_ANSWERS, batch_id, "feed", "ds")
+            sink.append(filter_failed_responses(judged), FAILED_ANSWERS, batch_id, "ds")
+
+    return [sink.apply(answers, LANDED_ANSWERS, land)]
 
 
 def format_air_files(sink: LakeSink, listing: DataFrame) -> list[StreamingQuery]:
     """Append the payloads of arriving raw air files under the run date of their path, however late."""
-    items = listed_items(listing, AIR)
-    return [
-        sink.append(flatten_items(items.where(F.col("fault").isNull()), AIR), LIVE_FORMATTED_AIR, "ds"),
-        sink.append(items.where(F.col("fault") != "empty"), LIVE_REJECTED_AIR, "ds"),
-    ]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            sink.append(rows.where(F.col("fault").isNull()), LIVE_FORMATTED_AIR, batch_id, "ds")
+            sink.append(rows.where(F.col("fault") != "empty"), LIVE_REJECTED_AIR, batch_id, "ds")
+
+    return [sink.apply(flatten_items(listed_items(listing, AIR), AIR), LIVE_FORMATTED_AIR, store)]

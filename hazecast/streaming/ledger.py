@@ -30,6 +30,10 @@ class Ledger:
         marks = {"batch_id": F.lit(batch_id).cast(BIGINT), "reading_day": F.unix_date(utc_date(self.time_column))}
         return set(map(int, self._table(lake).append_new(batch.withColumns(marks), *self.id_columns)))
 
+    def unseen(self, lake: Lake, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's unseen readings and return them. A replay gets the same ones."""
+        return self.read(lake, self.record(lake, batch, batch_id)).where(F.col("batch_id") == batch_id)
+
     def read(self, lake: Lake, days: Iterable[int]) -> DataFrame:
         return self._table(lake).read(map(str, days))
 
@@ -38,7 +42,7 @@ class Ledger:
         return MergedTable.of(lake, dataset, "reading_day")
 
 
-def days_within(days: Iterable[int], before: timedelta = timedelta(), after: timedelta = timedelta()) -> set[int]:
-    """The days that hold any time from `before` earlier to `after` later than a time of `days`."""
-    steps = range(-math.ceil(before / DAY), math.ceil(after / DAY) + 1)
-    return {day + step for day in days for step in steps}
+def days_within(days: Iterable[int], reach: timedelta) -> set[int]:
+    """The days that hold any time at most `reach` away from a time of `days`."""
+    steps = math.ceil(reach / DAY)
+    return {day + step for day in days for step in range(-steps, steps + 1)}

@@ -1,8 +1,8 @@
 """Pairing live air and weather readings that were taken close in time.
 
 A stream-stream join without a watermark would hold both feeds' whole history as state, and would
-send a busy city to one task. Here past readings lie in the lake by reading date. A batch reads
-only the dates around its own, and its joins are batch joins, which can split hot cities.
+send a busy city to one task. Here past readings lie in the lake by reading date. A batch takes
+only its own cities from the dates around its own, and its joins are batch joins, which can split hot cities.
 """
 
 from datetime import timedelta
@@ -12,25 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.catalog import AIR, DAILY_FEATURES, WEATHER, Dataset
-from hazecast.functions.times import HOUR, floor_time, micros
+from hazecast.functions.times import HOUR, floor_time, micros, utc_date
 from hazecast.operators.filters import with_city, with_time
 from hazecast.operators.skew import pair_join
-from hazecast.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
-from hazecast.sources.lake import Lake, partition_writer
-from hazecast.sources.merged import MergedTable
+from hazecast.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, record
+from hazecast.sources.change_log import ChangeLog
+from hazecast.sources.lake import Lake
 from hazecast.streaming.ledger import Ledger, days_within
 from hazecast.streaming.sinks import LakeSink
+from hazecast.workspace import cached
 
 _MEASURES = record(value=DOUBLE, temperature=DOUBLE, windspeed=DOUBLE)
 _READING = record(_MEASURES, feed=STRING, reading_id=BIGINT, city_name=STRING, taken_at=TIMESTAMP)
 _PAIR = record(air_id=BIGINT, weather_id=BIGINT, city_name=STRING, timestamp_utc=TIMESTAMP, weather_utc=TIMESTAMP)
 
-LIVE_PAIRS = Dataset("combined", "analytics", "live_pairs", record(_PAIR, _MEASURES, batch_id=BIGINT))
+LIVE_PAIRS = Dataset("combined", "analytics", "live_pairs", record(_PAIR, _MEASURES, reading_date=DATE))
 _BOTH_FEEDS = Ledger("paired_readings", _READING, ("feed", "reading_id"), "taken_at")
 
 
-def live_pairs(lake: Lake) -> MergedTable:
-    return MergedTable.of(lake, LIVE_PAIRS, "batch_id")
+def live_pairs(lake: Lake) -> ChangeLog:
+    return ChangeLog(lake, LIVE_PAIRS, partition="reading_date")
 
 
 def _shifted(column: str, span: timedelta) -> Column:
@@ -56,21 +57,20 @@ def _close_pairs(air_side: DataFrame, weather_side: DataFrame, tolerance: timede
         F.explode(F.array(*reach)).alias("slot"),
     )
     apart = F.abs(F.unix_micros("timestamp_utc") - F.unix_micros("weather_utc"))
-    return pair_join(air, weather, ["city_name", "slot"]).where(apart <= micros(tolerance))
+    pairs = pair_join(air, weather, ["city_name", "slot"]).where(apart <= micros(tolerance))
+    return pairs.withColumn("reading_date", utc_date("timestamp_utc"))
 
 
 def pair_batch(lake: Lake, batch: DataFrame, batch_id: int, tolerance: timedelta) -> None:
-    """Store a batch's new readings, and the pairs that they complete in a folder of that batch.
-
-    A replay finds its readings already stored under its own number and writes the same pairs again.
-    """
-    known = _BOTH_FEEDS.read(lake, days_within(_BOTH_FEEDS.record(lake, batch, batch_id), tolerance, tolerance))
-    new, old = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
-    pairs = _close_pairs(new, known, tolerance)
-    if batch_id > 0:
-        pairs = pairs.unionByName(_close_pairs(old, new, tolerance))
-    pairs = pairs.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)).select(*LIVE_PAIRS.schema.names)
-    partition_writer(pairs, "batch_id").parquet(lake.path(LIVE_PAIRS))
+    """Store a batch's new readings and the pairs that they complete. A replay finds the same ones."""
+    known = _BOTH_FEEDS.read(lake, days_within(_BOTH_FEEDS.record(lake, batch, batch_id), tolerance))
+    is_new = F.col("batch_id") == batch_id
+    if batch_id == 0:
+        live_pairs(lake).add(_close_pairs(known, known, tolerance), batch_id)
+        return
+    with cached(known.join(known.where(is_new).select("city_name").distinct(), "city_name", "left_semi")) as near:
+        new, old = near.where(is_new), near.where(~is_new)
+        live_pairs(lake).add(_close_pairs(new, near, tolerance).union(_close_pairs(old, new, tolerance)), batch_id)
 
 
 def pair_readings(

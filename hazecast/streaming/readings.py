@@ -2,29 +2,28 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast import schemas
 from hazecast.catalog import Dataset
+from hazecast.functions.numbers import weighted_mean
 from hazecast.functions.times import DAY, HOUR, micros, utc_date
 from hazecast.operators.filters import filter_complete_cases, with_time
 from hazecast.operators.versions import keep_latest
-from hazecast.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
+from hazecast.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, record
+from hazecast.sources.change_log import ChangeLog
 from hazecast.sources.lake import Lake
 from hazecast.sources.merged import MergedTable
-from hazecast.streaming.ledger import Ledger, days_within
+from hazecast.streaming.ledger import Ledger
 from hazecast.streaming.sinks import LakeSink
 
-# Tables kept per city have this many folders, and a batch rewrites only those of its cities.
-CITY_BUCKETS = 16
-
 _READING = record(schemas.FORMATTED_AIR, air_id=BIGINT, fetched_at=TIMESTAMP)
 TIMED_LEVEL = record(air_id=BIGINT, city_name=STRING, timestamp_utc=TIMESTAMP, value=DOUBLE)
 
 UNIQUE_READINGS = Dataset("formatted", "environment", "unique_air", record(_READING, air_time=STRING))
-LATEST_READINGS = Dataset("serving", "map", "latest_readings", record(_READING, bucket=INT))
+LATEST_READINGS = Dataset("serving", "map", "latest_readings", _READING)
 ROLLING_LEVELS = Dataset(
     "serving",
     "map",
@@ -41,10 +40,6 @@ ROLLING_LEVELS = Dataset(
 _WINDOWED_READINGS = Ledger("windowed_readings", TIMED_LEVEL, ("air_id",), "timestamp_utc")
 
 
-def city_bucket() -> Column:
-    return F.pmod(F.xxhash64("city_name"), F.lit(CITY_BUCKETS)).cast("int")
-
-
 def usable_readings(air: DataFrame) -> DataFrame:
     """The readings with a city, a finite PM2.5 and a readable time."""
     return with_time(filter_complete_cases(air, ["value"]), "timestamp_utc")
@@ -63,44 +58,41 @@ def deduplicate(sink: LakeSink, air: DataFrame) -> list[StreamingQuery]:
     return [sink.apply(air, UNIQUE_READINGS, update)]
 
 
-def latest_readings(lake: Lake) -> MergedTable:
-    return MergedTable.of(lake, LATEST_READINGS, "bucket")
+def latest_readings(lake: Lake) -> ChangeLog:
+    recency = ["timestamp_utc", "fetched_at", "air_id"]
+    return ChangeLog(lake, LATEST_READINGS, lambda readings: keep_latest(readings, ["city_name"], recency))
 
 
 def track_latest(sink: LakeSink, air: DataFrame) -> list[StreamingQuery]:
     """Keep each city's newest reading by reading time. An older one never replaces it."""
+    readings = usable_readings(air).select(*_READING.names)
+    return [sink.apply(readings, LATEST_READINGS, latest_readings(sink.lake).add)]
 
-    def newest(readings: DataFrame) -> DataFrame:
-        return keep_latest(readings, ["city_name"], ["timestamp_utc", "fetched_at", "air_id"])
-
-    def update(batch: DataFrame, _: int) -> None:
-        latest_readings(sink.lake).merge(newest(batch).withColumn("bucket", city_bucket()), newest)
-
-    return [sink.apply(usable_readings(air).select(*_READING.names), LATEST_READINGS, update)]
 
-
-def rolling_levels(lake: Lake) -> MergedTable:
-    return MergedTable.of(lake, ROLLING_LEVELS, "window_date")
+def _pool_levels(levels: DataFrame) -> DataFrame:
+    return levels.groupBy("city_name", "window_start", "window_date").agg(
+        weighted_mean("mean_value", "readings").alias("mean_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum("readings").alias("readings"),
+    )
 
 
-def sliding_levels(readings: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
-    """Each city's PM2.5 in windows of reading time that last `length` and start every `step` from midnight UTC."""
-    window = F.window("timestamp_utc", f"{micros(length)} microseconds", f"{micros(step)} microseconds")
-    return (
-        readings.groupBy("city_name", window.start.alias("window_start"))
-        .agg(F.count("*").alias("readings"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value"))
-        .withColumn("window_date", utc_date("window_start"))
-    )
+def rolling_levels(lake: Lake) -> ChangeLog:
+    return ChangeLog(lake, ROLLING_LEVELS, _pool_levels, "window_date")
 
 
 def track_rolling_levels(
     sink: LakeSink, air: DataFrame, length: timedelta = DAY, step: timedelta = 6 * HOUR
 ) -> list[StreamingQuery]:
-    """Keep each city's sliding PM2.5 level, working out again the windows of the days that a batch reaches."""
+    """Keep each city's PM2.5 in windows of reading time that last `length` and start every `step` from midnight UTC.
+
+    A batch adds only the count, mean and peak of its own new readings to the windows that they fall into.
+    """
+    window = F.window("timestamp_utc", f"{micros(length)} microseconds", f"{micros(step)} microseconds")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = days_within(_WINDOWED_READINGS.record(sink.lake, batch, batch_id), before=length)
-        windows = sliding_levels(_WINDOWED_READINGS.read(sink.lake, days_within(changed, after=length)), length, step)
-        rolling_levels(sink.lake).overwrite(windows.where(F.unix_date("window_date").isin(changed)))
+        unseen = _WINDOWED_READINGS.unseen(sink.lake, batch, batch_id).withColumn("window_start", window.start)
+        level = {"readings": F.lit(1), "mean_value": F.col("value"), "max_value": F.col("value")}
+        rolling_levels(sink.lake).add(unseen.withColumns({**level, "window_date": utc_date("window_start")}), batch_id)
 
     return [sink.apply(usable_readings(air).select(*TIMED_LEVEL.names), ROLLING_LEVELS, update)]

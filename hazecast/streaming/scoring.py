@@ -1,9 +1,10 @@
 """Predicting PM2.5 for weather readings as they arrive, with a model that was saved beforehand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazecast import files
 from hazecast.catalog import DAILY_FEATURES, Dataset
 from hazecast.functions.numbers import is_finite
 from hazecast.models import linear
@@ -34,12 +35,24 @@ def train_live_model(lake: Lake, air: DataFrame, weather: DataFrame) -> None:
         model.write.parquet(path)
 
 
+def _pinned_model(sink: LakeSink) -> Row:
+    """The model that was current when the stream first started. A copy of it lies in the stream's checkpoint."""
+    spark, pinned = sink.lake.spark, f"{sink.checkpoint(LIVE_PREDICTIONS)}/model"
+    if "_pinned" not in files.list_names(spark, pinned):
+        path = current_version(sink.lake, LIVE_MODEL)
+        if path is None:
+            raise FileNotFoundError(f"The lake at {sink.lake.root} has no model {LIVE_MODEL}. Train it first.")
+        spark.read.parquet(path).write.parquet(pinned, "overwrite")
+        files.write_text(spark, f"{pinned}/_pinned", "")
+    return spark.read.parquet(pinned).first()
+
+
 def score_weather(sink: LakeSink, weather: DataFrame) -> list[StreamingQuery]:
-    """Append each weather reading once, with the saved model's prediction if its measures are finite."""
-    path = current_version(sink.lake, LIVE_MODEL)
-    if path is None:
-        raise FileNotFoundError(f"The lake at {sink.lake.root} has no model {LIVE_MODEL}. Train it first.")
-    model = sink.lake.spark.read.parquet(path).first()
+    """Append each weather reading once, with the saved model's prediction if its measures are finite.
+
+    The stream keeps its first model across restarts, whatever is trained later.
+    """
+    model = _pinned_model(sink)
     coefficients = {name: F.lit(value).cast("double") for name, value in model.asDict().items()}
     prediction = F.when(is_finite(*DAILY_FEATURES), linear.linear_prediction(DAILY_FEATURES))
     scored = weather.withColumns(coefficients).select(*_READING.names, prediction.alias("prediction"))

@@ -4,10 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.catalog import Dataset
-from hazecast.sources.lake import Lake
+from hazecast.sources.lake import Lake, partition_writer
 
 
 @dataclass(frozen=True)
@@ -21,26 +22,21 @@ class LakeSink:
     lake: Lake
     interval: str | None = None
 
-    def append(self, stream: DataFrame, dataset: Dataset, *partitions: str) -> StreamingQuery:
-        """Append every row exactly once. The sink logs its committed files, so read it with `read`."""
-        writer = stream.select(*dataset.schema.names).writeStream.format(dataset.file_format)
-        return self._start(writer.partitionBy(*partitions).option("path", self.lake.path(dataset)), dataset)
-
-    def read(self, dataset: Dataset) -> DataFrame:
-        """Read what `append` has committed."""
-        rows = self.lake.spark.read.load(self.lake.path(dataset), dataset.file_format, dataset.schema)
-        return rows.select(*dataset.schema.names)
+    def checkpoint(self, dataset: Dataset) -> str:
+        return f"{self.lake.root}/_checkpoints/{dataset.folder}"
 
     def apply(
         self, stream: DataFrame, dataset: Dataset, update: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch and its number to `update`, which must cope with seeing the last one again."""
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(update), dataset)
-
-    def _start(self, writer: DataStreamWriter, dataset: Dataset) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.lake.root}/_checkpoints/{dataset.folder}"
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(update).trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint(dataset)).start()
+
+    def append(self, rows: DataFrame, dataset: Dataset, batch_id: int, *partitions: str) -> None:
+        """Add a batch's rows for `Lake.streamed`, in a folder of that batch in each partition. A replay replaces it."""
+        rows = rows.select(*dataset.schema.names, F.lit(batch_id).alias("batch"))
+        partition_writer(rows, *partitions, "batch").parquet(self.lake.path(dataset))
 
 
 def wait_for(queries: list[StreamingQuery]) -> None:

@@ -62,9 +62,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Lend a fresh folder. It is removed when the block succeeds and kept for recovery when it fails."""
-    folder = new_folder(spark, "scratch")
+def scratch_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """Lend a fresh folder, in the working storage or `inside` another.
+
+    It is removed when the block succeeds and kept for recovery when it fails.
+    """
+    folder = f"{inside}/{uuid.uuid4().hex}" if inside else new_folder(spark, "scratch")
     yield folder
     file_system, location = files.locate(spark, folder)
     file_system.delete(location, True)

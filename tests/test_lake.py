@@ -1,5 +1,6 @@
 """Daily snapshots, merged tables and working storage."""
 
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast import schemas, workspace
+from hazecast import files, schemas, workspace
+from hazecast.catalog import Dataset
 from hazecast.jobs import upkeep
 from hazecast.plans import sql
+from hazecast.sources.change_log import ChangeLog
 from hazecast.sources.lake import DailyTable, Lake, run_dates
 from hazecast.sources.merged import MergedTable
 from hazecast.sources.saved_models import current_version, new_version
@@ -87,10 +90,35 @@ def test_a_merge_that_dies_while_swapping_folders_is_completed_by_the_next(spark
         Dying(spark, table.path, SCHEMA, "ds").merge(rows((1, "b")), DataFrame.distinct)
     assert table.read().isEmpty()
 
+    workspace.release(spark)
     table.merge(rows((1, "b")), DataFrame.distinct)
     assert_same_rows(table.read(), rows((1, "a"), (1, "b")))
 
 
+def test_a_change_log_counts_each_batch_once_in_few_runs_wherever_it_is_stopped(spark, tmp_path, monkeypatch):
+    dataset = Dataset("serving", "test", "totals", schemas.record(id=schemas.BIGINT, total=schemas.BIGINT))
+    lake, write_mark = Lake(spark, str(tmp_path)), files.write_text
+    log = ChangeLog(lake, dataset, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")), merged_at_once=3)
+    log.add(spark.range(50_000).withColumn("total", F.lit(1)), 0)
+    large_run, attempted = file_states(tmp_path), set()
+
+    def stop_at_first_attempt(spark, path: str, text: str) -> None:
+        if path not in attempted:
+            attempted.add(path)
+            raise InterruptedError
+        write_mark(spark, path, text)
+
+    monkeypatch.setattr(files, "write_text", stop_at_first_attempt)
+    for batch_id in sorted([*range(1, 8)] * 3):
+        with suppress(InterruptedError):
+            log.add(spark.range(2).withColumn("total", F.lit(1)), batch_id)
+
+    assert_same_rows(log.read().groupBy("total").count(), [(1, 49_998), (8, 2)])
+    assert len(list(Path(lake.path(dataset)).iterdir())) <= 5 and large_run.items() < file_states(tmp_path).items()
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        log.add(log.read(), 0)
+
+
 def test_appending_skips_ids_that_a_half_written_batch_already_stored(spark, tmp_path, rows):
     table = MergedTable(spark, str(tmp_path), SCHEMA, "ds")
     table.append_new(rows((1, "a")), "name")

@@ -1,12 +1,15 @@
 """The streaming jobs end with the same tables however their input is cut, ordered and interrupted."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from hazecast import schemas
+from hazecast.catalog import LIVE_FORMATTED_AIR, LIVE_REJECTED_AIR
 from hazecast.plans import sql, streams
 from hazecast.plans.registry import named_queries
 from hazecast.sources.lake import Lake
@@ -14,7 +17,7 @@ from hazecast.sources.tables import TABLE_SCHEMAS, Tables, TableStreams
 from hazecast.streaming import alerts, landing, readings, scoring
 from hazecast.streaming.sinks import LakeSink, wait_for
 from tests import awkward_tables
-from tests.support import arrow_table, assert_same_rows, day, instant, run_sql
+from tests.support import arrow_table, assert_same_rows, day, file_states, instant, run_sql
 
 DELIVERIES = 3
 
@@ -99,6 +102,50 @@ def test_unreadable_files_are_quarantined(spark, sink, tmp_path):
     listing = [dict(path=f"{folder}/{name}.json", content=text) for name, text in contents.items()]
     deliver(tmp_path, "raw_files", listing)
     wait_for(landing.format_air_files(sink, TableStreams(spark, str(tmp_path)).read("raw_files")))
-    assert_same_rows(sink.read(landing.LIVE_FORMATTED_AIR).select("city_name"), [("Alder",)])
-    rejected = sink.read(landing.LIVE_REJECTED_AIR).select(*schemas.REJECTED_CONTENT.names)
+    assert_same_rows(sink.lake.streamed(LIVE_FORMATTED_AIR).select("city_name"), [("Alder",)])
+    rejected = sink.lake.streamed(LIVE_REJECTED_AIR).select(*schemas.REJECTED_CONTENT.names)
     assert_same_rows(rejected, [(day(1), f"{folder}/cut.json", -1, "unreadable", '[{"city')])
+
+
+def test_a_file_with_an_old_modification_time_is_not_skipped(spark, sink, tmp_path):
+    for number, age_days in enumerate([0, 30]):
+        deliver(tmp_path, "raw_air", [high_reading(number, 5)])
+        modified = time.time() - age_days * 86_400
+        os.utime(tmp_path / f"raw_air.parquet/{number}.parquet", (modified, modified))
+        wait_for(readings.deduplicate(sink, TableStreams(spark, str(tmp_path)).air()))
+    assert_same_rows(readings.unique_readings(sink.lake).read().select("air_id"), [(0,), (1,)])
+
+
+def deliver_both_feeds(folder: Path, ids: range, hours: float, level: float = 60.0) -> None:
+    """One reading per feed and id, in forty cities. PM2.5 is `level` plus the temperature."""
+    air, weather = [], []
+    for number in ids:
+        reading = high_reading(number, hours, level + number % 4) | {"city_name": f"City {number % 40}"}
+        block = dict(temperature=number % 4, windspeed=number % 5, time=reading["current"]["time"])
+        air.append(reading)
+        weather.append(dict(reading, weather_id=number, current_weather=block))
+    deliver(folder, "raw_air", air)
+    deliver(folder, "raw_weather", weather)
+
+
+def test_training_between_two_starts_does_not_change_the_model_of_a_stream(spark, sink, tmp_path, monkeypatch):
+    monkeypatch.setattr(Lake, "temporary", lambda spark: sink.lake)
+    for first_id, level in [(0, 10.0), (40, 100.0)]:
+        deliver_both_feeds(tmp_path, range(first_id, first_id + 40), 0, level)
+        scored = streams.stream_score_weather(spark, str(tmp_path))
+    assert_same_rows(scored.select("weather_id", "prediction"), [(number, 10.0 + number % 4) for number in range(80)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_pollution_alerts", "stream_latest_city_reading", "stream_rolling_pollution", "stream_join_air_weather"],
+)
+def test_a_small_batch_of_many_cities_rewrites_no_stored_file(spark, name, sink, tmp_path, monkeypatch):
+    monkeypatch.setattr(Lake, "temporary", lambda spark: sink.lake)
+    deliver_both_feeds(tmp_path, range(2000), 5)
+    named_queries()[name](spark, str(tmp_path))
+    stored = {path: state for path, state in file_states(sink.lake.root).items() if path.suffix == ".parquet"}
+
+    deliver_both_feeds(tmp_path, range(2000, 2040), 5.5)
+    named_queries()[name](spark, str(tmp_path))
+    assert stored and stored.items() < file_states(sink.lake.root).items()
