@@ -53,13 +53,13 @@ def to_documents(scored: DataFrame) -> DataFrame:
     A row with a `row_id` uses it as its id. Other rows use their city and run date, numbered from
     the second row of a city on, so that a rerun lands on the documents of the run before.
     """
-    documents = scored.withColumn("document", row_to_document(scored.drop(*BOOKKEEPING).schema))
+    content = scored.drop(*BOOKKEEPING)
+    document = row_to_document(content.schema).alias("document")
     if "row_id" in scored.columns:
-        return documents.select("ds", F.col("row_id").cast("string").alias("doc_id"), "document")
-    city_day = ["ds", "city_name"]
-    numbered = running_totals_per_key(documents.select(*city_day, "document"), city_day, ["document"], place=F.lit(1))
+        return scored.select("ds", F.col("row_id").cast("string").alias("doc_id"), document)
+    numbered = running_totals_per_key(scored, ["ds", "city_name"], content.drop("city_name").columns, place=F.lit(1))
     doc_id = F.concat_ws("-", city_day_id(), F.when(F.col("place") > 1, F.col("place")))
-    return numbered.select("ds", doc_id.alias("doc_id"), "document")
+    return numbered.select("ds", doc_id.alias("doc_id"), document)
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ has an id, loading one again replaces it.
 """
 
 import json
-import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -22,10 +21,11 @@ from hazecast.sources.http import TRANSIENT_STATUSES, HttpClient
 from hazecast.sources.lake import DailyTable
 from hazecast.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 DEFAULT_INDEX = "air_quality_prediction"
 
+_EXPORTED = schemas.record(schemas.RUN_DATE, doc_id=schemas.STRING)
+_REFUSED = schemas.record(_EXPORTED, action=schemas.STRING, status=schemas.INT)
+
 
 class SearchError(RuntimeError):
     """The search cluster could not be reached, or refused a request."""
@@ -39,10 +39,13 @@ class SearchTarget(Protocol):
         """Store the documents of `days` and return how many were stored."""
 
 
+def _bulk_action(action: str, index: str) -> Column:
+    return F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias(action)))
+
+
 def bulk_entry(index: str) -> Column:
     """A document's two lines in the bulk format: the action with its id, then its text."""
-    address = F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id"))
-    return F.concat_ws("\n", F.to_json(F.struct(address.alias("index"))), "document")
+    return F.concat_ws("\n", _bulk_action("index", index), "document")
 
 
 @dataclass(frozen=True)
@@ -79,9 +82,14 @@ class BulkFiles:
 
 @dataclass(frozen=True)
 class SearchCluster:
-    """A running cluster. Every task sends its own documents in requests of about `batch_characters`."""
+    """A running cluster. Every task sends its own documents in requests of about `batch_characters`.
+
+    Under `<folder>/<index>/` lie, by day, the ids that the index may hold and the entries that it last refused.
+    """
 
+    spark: SparkSession
     url: str
+    folder: str
     index: str = DEFAULT_INDEX
     client: HttpClient = HttpClient(timeout_seconds=30.0, retries=10)
     batch_characters: int = 5_000_000
@@ -94,28 +102,40 @@ class SearchCluster:
         if answer.status != 200 and "resource_already_exists" not in (answer.body or ""):
             raise SearchError(f"Cannot prepare index {self.index}: {answer}")
 
+    @property
+    def refusals(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/{self.index}/refused", _REFUSED)
+
     def load(self, documents: DataFrame, days: Sequence[date]) -> int:
-        outcomes = self.send(documents.where(F.col("ds").isin(list(days))))
-        totals = dict(outcomes.groupBy("status").agg(F.sum("documents")).collect())
-        if refused := {status: count for status, count in totals.items() if status >= 300}:
-            log.warning("Index %s refused documents, by status: %s", self.index, refused)
-        return sum(totals.values()) - sum(refused.values())
-
-    def send(self, documents: DataFrame) -> DataFrame:
-        """Send the documents now, and count them by `ds` and by the `status` that the cluster gave them."""
-        entries = documents.select("ds", bulk_entry(self.index).alias("entry"))
+        """Make the documents all that the index holds of `days`: those of earlier loads that are gone are deleted.
+
+        If the cluster refuses any entry, the others still go in; then the refusals are stored and the load fails.
+        """
+        exported = DailyTable(self.spark, f"{self.folder}/{self.index}/exported", _EXPORTED)
+        documents = materialize(documents.where(F.col("ds").isin(list(days))))
+        ids, known = documents.select(*_EXPORTED.names), exported.read(days)
+        gone = known.join(ids, "doc_id", "left_anti")
+        # Ids are noted before they are sent, so that a later load can delete what a stopped one left in the index.
+        exported.append(ids.join(known, _EXPORTED.names, "left_anti"))
+
+        entries = documents.select(*_EXPORTED.names, F.lit("index"), bulk_entry(self.index))
+        entries = entries.union(gone.select(*_EXPORTED.names, F.lit("delete"), _bulk_action("delete", self.index)))
         send = partial(_send_partition, self.client, f"{self.url}/_bulk", self.batch_characters)
-        counted = entries.mapInPandas(send, "ds date, status int, documents bigint")
-        return materialize(counted.groupBy("ds", "status").agg(F.sum("documents").alias("documents")))
+        refused = entries.toDF(*_EXPORTED.names, "action", "entry").mapInPandas(send, _REFUSED)
+        if count := self.refusals.replace(materialize(refused), days):
+            raise SearchError(f"Index {self.index} refused {count} entries. They are listed in {self.refusals.path}.")
+        return exported.replace(ids, days)
 
 
 def _send_partition(
     client: HttpClient, url: str, batch_characters: int, frames: Iterable[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
+    """Send entries and return the refused ones. Deleting a document that is already absent is no failure."""
     for frame in frames:
         for _, batch in frame.groupby(frame["entry"].str.len().cumsum() // batch_characters):
-            outcomes = batch[["ds"]].assign(status=_send_batch(client, url, batch["entry"].tolist()))
-            yield outcomes.value_counts().reset_index(name="documents")
+            outcomes = batch.drop(columns="entry").assign(status=_send_batch(client, url, batch["entry"].tolist()))
+            absent = (outcomes["action"] == "delete") & (outcomes["status"] == 404)
+            yield outcomes[(outcomes["status"] >= 300) & ~absent]
 
 
 def _send_batch(client: HttpClient, url: str, entries: list[str]) -> list[int]:
@@ -127,7 +147,8 @@ def _send_batch(client: HttpClient, url: str, entries: list[str]) -> list[int]:
         answer = client.send_once("POST", url, body, "application/x-ndjson")
         if answer.status == 200:
             for place, item in zip(waiting, json.loads(answer.body)["items"], strict=True):
-                statuses[place] = item["index"]["status"]
+                (outcome,) = item.values()
+                statuses[place] = outcome["status"]
             if TRANSIENT_STATUSES.isdisjoint(statuses):
                 return statuses
         elif answer.status not in TRANSIENT_STATUSES:

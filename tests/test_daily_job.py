@@ -16,10 +16,12 @@ from hazecast.jobs.dashboards import refresh_dashboards
 from hazecast.jobs.formatting import format_feed
 from hazecast.jobs.ingest import ingest_feed
 from hazecast.models.prediction import LINEAR
+from hazecast.operators.serving import to_documents
 from hazecast.plans import lake_jobs
+from hazecast.sources.http import Answer, HttpClient
 from hazecast.sources.lake import Lake
 from hazecast.sources.raw import inferred_payloads
-from hazecast.sources.search import BulkFiles
+from hazecast.sources.search import BulkFiles, SearchCluster, SearchError
 from hazecast.sources.tables import Tables
 from tests.numpy_models import assert_sound_daily_forests
 from tests.support import answers, assert_same_rows, day, file_states, frame, rows_of, view
@@ -180,6 +182,34 @@ def test_a_restart_skips_finished_stages_and_redoes_a_broken_one(spark, job):
     assert finished.items() <= file_states(f"{job.lake.root}/data").items()
 
 
+def live_target(spark, folder: Path, index_status: int) -> SearchCluster:
+    """A target whose made-up transport answers with `index_status`, and notes every action as a file."""
+
+    def transport(request, timeout_seconds):
+        items = []
+        for line in map(json.loads, (request.data or b"").splitlines()):
+            for action in line.keys() & {"index", "delete"}:
+                Path(folder, f"{action}-{line[action]['_id']}").touch()
+                items.append({action: {"status": index_status if action == "index" else 404}})
+        return Answer(200, json.dumps({"items": items}))
+
+    return SearchCluster(spark, "http://search.example", str(folder), client=HttpClient(transport=transport))
+
+
+def test_a_refused_export_stays_unfinished_and_a_rerun_deletes_what_it_no_longer_has(spark, job, tmp_path):
+    days = [day(1), day(2)]
+    with pytest.raises(SearchError):
+        replace(job, target=live_target(spark, tmp_path, 403)).run(days)
+    job = replace(job, target=live_target(spark, tmp_path, 201))
+    assert not job.finished_days("export") and job.target.refusals.read().count() == 10
+    assert job.run(days) == {"export": 10} and job.target.refusals.read().isEmpty()
+    assert not list(tmp_path.glob("delete-*"))
+
+    birch = to_documents(job.lake.table(PREDICTIONS).read([day(1)]).where("city_name = 'Birch'")).collect()
+    assert replace(job, sites=job.sites.where("name = 'Alder'"), run_id="rerun").run([day(1)])["export"] == 1
+    assert {path.name for path in tmp_path.glob("delete-*")} == {f"delete-{row.doc_id}" for row in birch}
+
+
 def test_payloads_can_be_read_with_an_inferred_schema(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     folder = Path(lake.path(AIR.raw), str(day(1)))

@@ -20,8 +20,11 @@ from hazecast.sources.lake import Lake, run_dates
 from hazecast.sources.search import BulkFiles, SearchCluster, SearchError
 from hazecast.sources.tables import Tables
 from hazecast.sources.web import Poller
+from hazecast.workspace import new_folder
 from tests.support import assert_same_rows, configured, day, frame
 
+SEARCH_URL = "http://search.example"
+
 
 def test_client_reports_refusals_and_timeouts_as_answers(monkeypatch):
     timeouts, failures = [], [HTTPError("", 404, "", {}, io.BytesIO(b"gone")), TimeoutError()]
@@ -125,9 +128,11 @@ def test_cluster_gets_batches_and_only_busy_entries_again(spark, tmp_path):
     ids = ["busy", "bad", *"abcdefgh"]
     documents = frame(spark, "ds date, doc_id string, document string", [(day(1), name, "{}") for name in ids])
     client = HttpClient(retries=10, first_pause_seconds=0, transport=cluster)
-    target = SearchCluster("http://search.example", client=client, batch_characters=200)
+    target = SearchCluster(spark, SEARCH_URL, new_folder(spark, "search"), client=client, batch_characters=200)
 
-    assert target.load(documents.coalesce(1), [day(1)]) == 9
+    with pytest.raises(SearchError, match="refused 1 "):
+        target.load(documents.coalesce(1), [day(1)])
+    assert_same_rows(target.refusals.read(), [(day(1), "bad", "index", 400)])
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {**dict.fromkeys(ids, "x"), "busy": "xx"}
 
 
@@ -140,21 +145,21 @@ def test_an_unreachable_cluster_fails_the_load_after_ten_retries(spark):
 
     assert (SearchCluster.client.timeout_seconds, SearchCluster.client.retries) == (30, 10)
     client = HttpClient(retries=10, first_pause_seconds=0, transport=unreachable)
-    target = SearchCluster("http://search.example", client=client)
+    target = SearchCluster(spark, SEARCH_URL, new_folder(spark, "search"), client=client)
     with pytest.raises(SearchError):
         target.ensure_mapping()
     assert requests == ["HEAD"] * 11
     with pytest.raises(Exception, match="Cannot load a batch"):
-        target.send(frame(spark, "ds date, doc_id string, document string", [(day(1), "a", "{}")]))
+        target.load(frame(spark, "ds date, doc_id string, document string", [(day(1), "a", "{}")]), [day(1)])
 
 
 @pytest.mark.parametrize("status, methods", [(200, ["HEAD"]), (404, ["HEAD", "PUT"])])
-def test_the_index_is_created_only_if_absent(status, methods):
+def test_the_index_is_created_only_if_absent(spark, status, methods):
     requests = []
 
     def cluster(request, timeout_seconds):
         requests.append(request.method)
         return Answer(status if request.method == "HEAD" else 200, "")
 
-    SearchCluster("http://search.example", client=HttpClient(transport=cluster)).ensure_mapping()
+    SearchCluster(spark, SEARCH_URL, "unused", client=HttpClient(transport=cluster)).ensure_mapping()
     assert requests == methods
