@@ -2,15 +2,15 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
 judges by input bytes, not by the rows that a key multiplies into. So these joins first look for
-hot keys in a small sample, salt those on one side and repeat their partners on the other. The
-sample decides only how work is divided: every row is joined, whatever it finds.
+hot keys in a small sample and cut the pairs of each into a grid: a left row goes to one row of the
+grid and a right row to one column. The sample decides only how work is divided: every row is joined.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.session import estimated_bytes
@@ -22,7 +22,7 @@ DEFAULT_TASK_ROWS = 500_000
 MAX_HOT_KEYS = 256
 MAX_SPLITS = 8192
 
-SALT = "_salt"
+LEFT_SALT, RIGHT_SALT = "_salt_left", "_salt_right"
 
 # A low guess at a stored row's size, by which a table is too small to hold a hot key.
 _ROW_BYTES = 8
@@ -39,33 +39,41 @@ class HotKeys:
     @property
     def parts(self) -> int:
         """The parts of all hot keys together; 0 if none is hot."""
-        return sum(self.left_splits.values()) + sum(self.right_splits.values())
+        hot = self.left_splits | self.right_splits
+        return sum(self.left_splits.get(key, 1) * self.right_splits.get(key, 1) for key in hot)
 
     def is_hot(self) -> Column:
         return self._parts(self.left_splits | self.right_splits) > 1
 
     def salt(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Return both sides and their new keys, on which any two partners still meet exactly once."""
-        if not self.parts:
-            return left, right, list(self.keys)
-        return (
-            self._salted(left, self.left_splits, self.right_splits),
-            self._salted(right, self.right_splits, self.left_splits),
-            [*self.keys, SALT],
-        )
+        grid = {LEFT_SALT: self.left_splits, RIGHT_SALT: self.right_splits}
+        grid = {salt: splits for salt, splits in grid.items() if splits}
+        return self._salted(left, LEFT_SALT, grid), self._salted(right, RIGHT_SALT, grid), [*self.keys, *grid]
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         left, right, keys = self.salt(left, right)
-        return left.join(right, keys, how).drop(SALT)
+        return left.join(right, keys, how).drop(LEFT_SALT, RIGHT_SALT)
 
-    def _salted(self, rows: DataFrame, own: dict[int, int], opposite: dict[int, int]) -> DataFrame:
+    def join_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Inner join of two tables that may both be skewed."""
+        left, right, keys = self.salt(left, right)
+        if self.parts:
+            # Few rows can make many pairs. A fixed task count keeps Spark from merging the parts by their bytes.
+            spark = left.sparkSession
+            tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+            left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+        return left.join(right, keys).drop(LEFT_SALT, RIGHT_SALT)
+
+    def _salted(self, rows: DataFrame, own: str, grid: dict[str, dict[int, int]]) -> DataFrame:
         # A task that is run again must send each row to the same place, so the salt is not random. It comes
         # from the row's content and from its partition, which spreads even exact copies of one row.
         origin = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        salted = rows.withColumn(SALT, F.pmod(origin, self._parts(own)).cast("int") if own else F.lit(0))
-        if not opposite:
-            return salted
-        return salted.withColumn(SALT, F.explode(F.sequence(SALT, F.col(SALT) + self._parts(opposite) - 1)))
+        for salt, splits in grid.items():
+            parts = self._parts(splits)
+            every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+            rows = rows.withColumn(salt, F.pmod(origin, parts).cast("int") if salt == own else every_part)
+        return rows
 
     def _parts(self, splits: dict[int, int]) -> Column:
         if not splits:
@@ -74,13 +82,36 @@ class HotKeys:
         return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*self.keys)), F.lit(1))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def split_hot_keys(keys: Sequence[str], sizes: DataFrame) -> HotKeys:
+    """Split the keys whose pairs exceed one task's share, given each hashed `key` and its `left` and `right` rows.
+
+    The parts are about as wide as they are long, which repeats the fewest rows.
+    """
+    task_rows, work = rows_per_task(sizes.sparkSession), F.col("left").cast("double") * F.col("right")
+    hottest = sizes.select("key", "left", "right").where(work > task_rows).orderBy(work.desc(), "key")
+    hot = HotKeys(keys)
+    for key, left_rows, right_rows in hottest.limit(MAX_HOT_KEYS).collect():
+        parts = min(math.ceil(left_rows * right_rows / task_rows), MAX_SPLITS)
+        sides = [(right_rows, hot.right_splits), (left_rows, hot.left_splits)]
+        (fewer, smaller_side), (more, larger_side) = sorted(sides, key=lambda side: side[0])
+        across = max(int(math.sqrt(parts * fewer / more)), 1)
+        larger_side[key] = math.ceil(parts / across)
+        if across > 1:
+            smaller_side[key] = across
+    return hot
+
+
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
-    """Estimate each key's joined rows, and split its larger side where they exceed one task's share.
+    """Estimate each key's joined rows from a sample, and split it where they exceed one task's share.
 
     Without `right`, every left row is taken to have about one partner, and a table that fits one task
     isn't sampled at all. The keys must have the same types on both sides.
     """
-    task_rows = int(left.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    task_rows = rows_per_task(left.sparkSession)
     if right is None and estimated_bytes(left) <= task_rows * _ROW_BYTES:
         return HotKeys(keys)
     # The rate at which about ten rows of the smallest hot key are seen on each side.
@@ -95,13 +126,7 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
         F.greatest(F.count_if("on_left") / rate, F.lit(1.0)).alias("left"),
         F.greatest(F.count_if(~F.col("on_left")) / rate, F.lit(1.0)).alias("right"),
     )
-    work = F.col("left") * F.col("right")
-    hottest = sizes.where(work > task_rows).orderBy(work.desc(), "key").limit(MAX_HOT_KEYS)
-    hot = HotKeys(keys)
-    for key, left_rows, right_rows in hottest.collect():
-        splits = hot.left_splits if left_rows >= right_rows else hot.right_splits
-        splits[key] = min(math.ceil(left_rows * right_rows / task_rows), MAX_SPLITS)
-    return hot
+    return split_hot_keys(keys, sizes)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -111,11 +136,4 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two tables that may both be skewed."""
-    hot = find_hot_keys(keys, left, right)
-    left, right, keys = hot.salt(left, right)
-    if hot.parts:
-        # Few rows can make many pairs. A fixed task count keeps Spark from merging the parts by their bytes.
-        spark = left.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
-    return left.join(right, keys).drop(SALT)
+    return find_hot_keys(keys, left, right).join_pairs(left, right)

@@ -17,18 +17,25 @@ from tests.support import assert_same_rows, frame
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
 
-def test_hot_keys_are_split_on_their_larger_side(spark):
+def test_hot_keys_are_split_on_every_side_that_is_large(spark):
     left_keys, right_keys = ["left"] * 200 + ["right", "both"] * 3 + ["both"] * 20, ["right"] * 200 + ["both"] * 9
     left = frame(spark, "a int, key string", enumerate([*left_keys, "cold", None]))
     right = frame(spark, "b int, key string", enumerate([*right_keys, "left", "cold", None]))
     hot = find_hot_keys(["key"], left, right)
-    assert (len(hot.left_splits), len(hot.right_splits)) == (2, 1)
+    assert (len(hot.left_splits), len(hot.right_splits)) == (2, 2)
     assert_same_rows(hot.join(left, right), left.join(right, "key"))
 
     left, right, keys = hot.salt(left, right)
     assert left.join(right, keys).groupBy(*keys).count().agg(F.max("count")).first()[0] < 50
 
 
+def test_a_key_that_is_hot_on_both_sides_repeats_its_rows_by_the_root_of_its_parts(spark):
+    left, right = (frame(spark, f"{name} int, key string", enumerate(["both"] * 100)) for name in "ab")
+    hot = find_hot_keys(["key"], left, right)
+    assert hot.parts == 625 and [side.count() for side in hot.salt(left, right)[:2]] == [2500, 2500]
+    assert_same_rows(hot.join_pairs(left, right), left.join(right, "key"))
+
+
 def test_the_pairs_of_exact_copies_are_spread_even_if_a_side_is_small_enough_to_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
