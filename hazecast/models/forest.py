@@ -16,22 +16,27 @@ from hazecast.workspace import materialize
 # What is predicted where nothing could be trained on.
 PLACEHOLDER_PREDICTION = 0.0
 
-# A training row stands for one pair, or for at most one in this many of all pairs.
-_LEAST_ROWS = 2_000
-# A group's training rows are stored in about this many files at most.
-_FILES_PER_GROUP = 8
-# A fit runs some fifteen stages, so a task of fewer rows than this costs more than it saves.
-_ROWS_PER_TASK = 50_000
+# Mean labels keep this many decimals, since their last bits depend on the order in which they were added up.
+_LABEL_DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """With only two or three features, every split weighs all of them, or it could miss the useful one."""
+    """Everything that a forest depends on besides its training points. The session and the input's layout play no part.
+
+    With only two or three features, every split weighs all of them, or it could miss the useful one.
+
+    The points are dealt by a hash of their features into `partitions`, the tasks of one fit, and MLlib draws its
+    bootstrap samples partition by partition. It takes or leaves a row whole, so a point that weighs more than
+    `largest_share` of all pairs is first cut into rows that don't, or into single pairs.
+    """
 
     trees: int = 10
     depth: int = 5
     features_per_split: str = "all"
     seed: int = 42
+    partitions: int = 8
+    largest_share: float = 0.0005
 
     def regressor(self) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -43,19 +48,34 @@ class ForestSettings:
         )
 
 
+# Forests of groups are fitted several at a time, so each needs fewer tasks to keep a cluster busy.
+GROUP_SETTINGS = ForestSettings(partitions=2)
+
+
 def condense(points: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Merge training points with equal features, which no tree could tell apart.
 
     Measures come with few digits, so the forest's many passes read a table that hardly grows with the
     history.
     """
-    return points.groupBy(*by, *features).agg(weighted_mean("label").alias("label"), F.sum("weight").alias("weight"))
+    label = F.round(weighted_mean("label"), _LABEL_DECIMALS).alias("label")
+    return points.groupBy(*by, *features).agg(label, F.sum("weight").alias("weight"))
+
+
+def _store_rows(points: DataFrame, features: Sequence[str], group: str, settings: ForestSettings) -> DataFrame:
+    """Store each group's condensed points, with the heavy ones cut so that no large share of pairs misses a tree."""
+    heaviest = F.greatest(F.floor(F.col("pairs") * settings.largest_share), F.lit(1))
+    pieces = F.ceil(F.col("weight") / heaviest).cast("int")
+    weights = F.explode(F.array_repeat(F.col("weight") / pieces, pieces)).alias("weight")
+    part = F.pmod(F.hash(*features), settings.partitions)
+    with cached(condense(points, features, [group])) as condensed:
+        pairs = F.broadcast(condensed.groupBy(group).agg(F.sum("weight").alias("pairs")))
+        rows = condensed.withColumn("part", part).hint("rebalance", group, "part").join(pairs, group)
+        return materialize(rows.select(group, *features, "label", weights), group)
 
 
-def _cut_heavy_points(points: DataFrame, pairs: int) -> DataFrame:
-    """Bootstrapping takes or leaves a row whole. Cut into light rows, no large share of the `pairs` misses a tree."""
-    pieces = F.ceil(F.col("weight") / max(pairs // _LEAST_ROWS, 1)).cast("int")
-    return points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
+def _in_fixed_layout(rows: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    return rows.repartition(settings.partitions, *features).sortWithinPartitions(*features)
 
 
 def assemble_features(features: Sequence[str]) -> VectorAssembler:
@@ -67,12 +87,11 @@ def fit_random_forest(
     points: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> PipelineModel | None:
     """Fit one forest of `label` on `features`; None if there are no training points."""
-    # Stored rows come in the same order on every pass, so a task that is run again draws the same sample.
-    stored = materialize(condense(points, features).sortWithinPartitions(*features))
-    pairs = stored.agg(F.sum("weight")).first()[0]
-    if not pairs:
+    stored = _store_rows(points.withColumn("everything", F.lit(0)), features, "everything", settings)
+    if stored.isEmpty():
         return None
-    return Pipeline(stages=[assemble_features(features), settings.regressor()]).fit(_cut_heavy_points(stored, pairs))
+    pipeline = Pipeline(stages=[assemble_features(features), settings.regressor()])
+    return pipeline.fit(_in_fixed_layout(stored, features, settings))
 
 
 def score_predictions(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -92,21 +111,16 @@ class GroupedForests:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, group: str, features: Sequence[str], settings: ForestSettings = ForestSettings()
+        cls, points: DataFrame, group: str, features: Sequence[str], settings: ForestSettings = GROUP_SETTINGS
     ) -> "GroupedForests":
         """Prepare all groups in one pass. Each fit is then a distributed job on its own folder, several at a time."""
-        part = F.pmod(F.hash(*features), F.lit(_FILES_PER_GROUP))
-        condensed = condense(points, features, [group]).withColumn("part", part).hint("rebalance", group, "part")
-        stored = materialize(condensed.drop("part").sortWithinPartitions(group, *features), group)
-        totals = stored.groupBy(group).agg(F.struct(F.count("*"), F.sum("weight")))
-        sizes = dict(totals.collect())
-        values, vectors = sorted(sizes), assemble_features(features).transform(stored)
+        stored = _store_rows(points, features, group, settings)
+        values = sorted(row[group] for row in stored.select(group).distinct().collect())
+        vectors = assemble_features(features).transform(_in_fixed_layout(stored, features, settings))
 
         def fit_one(value: Hashable) -> RandomForestRegressionModel:
-            rows, pairs = sizes[value]
-            own = vectors.where(F.col(group) == value).coalesce(rows // _ROWS_PER_TASK + 1)
             regressor = settings.regressor().setPredictionCol(f"prediction_{values.index(value)}")
-            return regressor.fit(_cut_heavy_points(own, pairs))
+            return regressor.fit(vectors.where(F.col(group) == value))
 
         return cls(group, features, dict(zip(values, run_concurrently(points.sparkSession, fit_one, values))))
 

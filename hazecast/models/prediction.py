@@ -13,7 +13,7 @@ from hazecast.functions.numbers import is_finite
 from hazecast.models.forest import PLACEHOLDER_PREDICTION, GroupedForests
 from hazecast.models.linear import GroupedRegressions, is_reliable
 from hazecast.operators.filters import filter_complete_cases, with_time
-from hazecast.operators.pairs import CITY_DAY, join_air_weather, training_points
+from hazecast.operators.pairs import CITY_DAY, CityDays, join_air_weather, training_points
 from hazecast.operators.skew import lookup_join
 from hazecast.operators.versions import drop_copies, keep_latest
 
@@ -30,11 +30,12 @@ def predict_daily(air: DataFrame, weather: DataFrame, algorithm: Algorithm = FOR
 
     A day with complete pairs keeps only those. Any other day keeps all its pairs, with the placeholder.
     """
-    models = algorithm(training_points(air, weather, "value", DAILY_FEATURES), "ds", DAILY_FEATURES)
+    city_days = CityDays.of(air, weather, "value")
+    models = algorithm(city_days.training_points(weather, DAILY_FEATURES), "ds", DAILY_FEATURES)
     untrained = ~F.col("ds").isin(models.groups)
     scored = models.score(weather.where(untrained | is_finite(*DAILY_FEATURES)))
     scored = scored.withColumn("prediction", F.coalesce("prediction", F.lit(PLACEHOLDER_PREDICTION)))
-    return join_air_weather(air.where(untrained | is_finite("value")), scored)
+    return city_days.join(air.where(untrained | is_finite("value")), scored)
 
 
 def predict_pollutant(

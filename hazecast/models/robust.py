@@ -2,24 +2,33 @@
 
 MLlib's Huber regression estimates a scale and so moves the threshold with the data. Here the
 threshold is fixed in the label's own units. Every step is one aggregation that returns a few sums.
+
+A city and day with few readings contributes its pairs of distinct labels and distinct weather. A crowded
+one forms no pairs: the loss is a polynomial between its two bends, so its sums follow from the count,
+sum and sum of squares of the labels up to each bend.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.numbers import weighted_mean
 from hazecast.models import linear
-from hazecast.operators.pairs import counted_pairs
+from hazecast.operators.filters import filter_complete_cases
+from hazecast.operators.pairs import CITY_DAY, training_points
+from hazecast.operators.ranking import running_totals
+from hazecast.operators.skew import lookup_join, rows_per_task
 from hazecast.workspace import materialize
 
 _MAX_STEPS = 500
 _FLAT_GRADIENT = 1e-10
 _LOSS_NOISE = 1e-13
 _DAMPING_FACTOR = 100.0
+# Sorting a row at every step costs about as much as reading this many stored pairs.
+_PAIRS_PER_SORTED_ROW = 16
 
 
 class _Slope(NamedTuple):
@@ -31,37 +40,94 @@ class _Slope(NamedTuple):
     outer: np.ndarray
 
 
-def _measure(points: DataFrame, coefficients: np.ndarray, threshold: float) -> _Slope:
-    terms = [F.col(f"term_{place}") for place in range(len(coefficients))]
+class _Pairs(NamedTuple):
+    """The weighted `points` of ordinary city-days, and the counted labels and weather of the `crowded` ones, if any."""
+
+    points: DataFrame
+    crowded: DataFrame | None
+
+
+def _prepare(air: DataFrame, weather: DataFrame, label: str, features: Sequence[str]) -> _Pairs:
+    labels = filter_complete_cases(air, [label]).select(*CITY_DAY, F.col(label).alias("label"))
+    both = labels.unionByName(filter_complete_cases(weather, features).select(*CITY_DAY, *features), True)
+    distinct = materialize(both.groupBy(*both.columns).agg(F.count("*").alias("copies")))
+
+    pairs = F.count("label").cast("double") * F.count(features[0])
+    is_crowded = pairs > F.greatest(F.lit(rows_per_task(air.sparkSession)), _PAIRS_PER_SORTED_ROW * F.count("*"))
+    keys = materialize(distinct.groupBy(*CITY_DAY).agg(is_crowded.alias("crowded")).where("crowded"))
+    crowded = None if keys.isEmpty() else materialize(lookup_join(distinct, keys, CITY_DAY, "left_semi"))
+    ordinary = distinct if crowded is None else lookup_join(distinct, keys, CITY_DAY, "left_anti")
+
+    labels = ordinary.where("label IS NOT NULL").select(*CITY_DAY, "label", F.col("copies").alias("labels"))
+    joined = labels.join(ordinary.where("label IS NULL").drop("label"), list(CITY_DAY))
+    weight = F.sum(F.col("labels") * F.col("copies")).alias("weight")
+    return _Pairs(materialize(joined.groupBy("label", *features).agg(weight)), crowded)
+
+
+def _shares_of_points(points: DataFrame, fitted: Column, threshold: float) -> DataFrame:
+    """Add what each pair adds to the `loss`, to its `pull` on the fit, and to the `inner` and `outer` curvature."""
     residual = F.col("residual")
     size = F.abs(residual)
     is_inner = size <= threshold
-    loss = F.when(is_inner, residual * residual / 2).otherwise(threshold * (size - threshold / 2))
-    pull = F.when(is_inner, residual).otherwise(threshold * F.signum(residual))
-    inner, outer = is_inner.cast("double"), F.when(is_inner, 0.0).otherwise(F.try_divide(F.lit(threshold), size))
+    return points.withColumn("residual", F.col("label") - fitted).withColumns(
+        {
+            "loss": F.when(is_inner, residual * residual / 2).otherwise(threshold * (size - threshold / 2)),
+            "pull": F.when(is_inner, residual).otherwise(threshold * F.signum(residual)),
+            "inner": is_inner.cast("double"),
+            "outer": F.when(is_inner, 0.0).otherwise(F.try_divide(F.lit(threshold), size)),
+        }
+    )
+
 
-    def means(factor):
-        return F.array(*(weighted_mean(factor * term) for term in terms))
+def _shares_of_crowded(rows: DataFrame, fitted: Column, threshold: float) -> DataFrame:
+    """The same for all pairs of a weather reading, in three rows: at its two bends, and past its last label.
 
+    The last row counts every label as lying above the upper bend, and each bend corrects that for the labels below it.
+    Outside the bends the curvature is taken as 1, which bounds that of a single pair.
+    """
+    side, label, copies = F.col("side"), F.col("label"), F.when(F.col("label").isNotNull(), F.col("copies"))
+    marks = rows.withColumn("side", F.explode_outer(F.when(label.isNull(), F.lit([-1, 1, 0]))))
+    level = F.when(side == 0, np.inf).otherwise(F.coalesce(label, fitted + side * threshold))
+    moments = {f"moment_{power}": F.coalesce(copies * label**power, F.lit(0.0)) for power in range(3)}
+    reached = running_totals(marks.withColumn("level", level), CITY_DAY, ["level"], **moments).where(label.isNull())
+
+    level, (count, total, squares) = F.col("level"), map(F.col, moments)
+    at_bend = {
+        "loss": side * (squares - 2 * level * total + level * level * count) / 2,
+        "pull": side * (total - level * count),
+        "inner": side * count,
+        "outer": -side * count,
+    }
+    at_end = [threshold * (total - count * (fitted + threshold / 2)), threshold * count, F.lit(0.0), count]
+    shares = {name: F.when(side == 0, last).otherwise(bend) for (name, bend), last in zip(at_bend.items(), at_end)}
+    return reached.withColumns({**shares, "weight": F.col("copies")})
+
+
+def _measure(pairs: _Pairs, count: int, terms: Sequence[Column], threshold: float, coefficients: np.ndarray) -> _Slope:
     fitted = sum(term * float(coefficient) for term, coefficient in zip(terms, coefficients))
-    sums = points.withColumn("residual", F.col("label") - fitted).agg(
-        weighted_mean(loss),
-        means(pull),
-        F.array(*(means(inner * term) for term in terms)),
-        F.array(*(means(outer * term) for term in terms)),
-    )
-    mean_loss, *arrays = sums.first()
+    shares = _shares_of_points(pairs.points, fitted, threshold)
+    if pairs.crowded is not None:
+        shares = shares.unionByName(_shares_of_crowded(pairs.crowded, fitted, threshold), allowMissingColumns=True)
+
+    def mean(share: Column) -> Column:
+        return F.sum(share * F.col("weight")) / count
+
+    def means(share: Column) -> Column:
+        return F.array(*(mean(share * term) for term in terms))
+
+    curvatures = (F.array(*(means(F.col(name) * term) for term in terms)) for name in ("inner", "outer"))
+    mean_loss, *arrays = shares.agg(mean(F.col("loss")), means(F.col("pull")), *curvatures).first()
     return _Slope(mean_loss, *map(np.array, arrays))
 
 
-def _minimise(points: DataFrame, start: np.ndarray, threshold: float) -> tuple[np.ndarray, float]:
+def _minimise(measure: Callable[[np.ndarray], _Slope], start: np.ndarray, threshold: float) -> tuple[np.ndarray, float]:
     """Damped Newton steps. At full damping a step is reweighted least squares, which cannot raise the loss."""
-    coefficients, slope, damping = start, _measure(points, start, threshold), 1 / _DAMPING_FACTOR
+    coefficients, slope, damping = start, measure(start), 1 / _DAMPING_FACTOR
     for _ in range(_MAX_STEPS):
         if np.abs(slope.descent).max() <= _FLAT_GRADIENT * threshold:
             return coefficients, slope.loss
         step = np.linalg.lstsq(slope.inner + damping * slope.outer, slope.descent)[0]
-        tried = _measure(points, coefficients + step, threshold)
+        tried = measure(coefficients + step)
         is_flatter = np.abs(tried.descent).max() < np.abs(slope.descent).max()
         if tried.loss < slope.loss or (is_flatter and tried.loss <= slope.loss * (1 + _LOSS_NOISE)):
             coefficients, slope, damping = coefficients + step, tried, damping / _DAMPING_FACTOR
@@ -79,10 +145,10 @@ def fit_huber(
 
     All but `pairs` are null where a least-squares fit would be unreliable.
     """
-    points = materialize(counted_pairs(air, weather, label, features))
-    ordinary = materialize(linear.fit_least_squares(points, [], features))
-    reliable, level, centres, scales, slopes = ordinary.select(
+    ordinary = materialize(linear.fit_least_squares(training_points(air, weather, label, features), [], features))
+    reliable, count, level, centres, scales, slopes = ordinary.select(
         linear.is_reliable(),
+        "pairs",
         "mean_label",
         F.array(*(f"mean_{name}" for name in features)),
         F.array(*(F.sqrt(linear.variance(name)) for name in features)),
@@ -93,8 +159,8 @@ def fit_huber(
         return ordinary.select("pairs", *(F.lit(None).cast("double").alias(name) for name in names))
 
     terms = [F.lit(1.0), *((F.col(name) - centre) / scale for name, centre, scale in zip(features, centres, scales))]
-    points = points.withColumns({f"term_{place}": term for place, term in enumerate(terms)})
-    best, mean_loss = _minimise(points, np.array([level, *np.multiply(slopes, scales)]), threshold)
+    measure = partial(_measure, _prepare(air, weather, label, features), count, terms, threshold)
+    best, mean_loss = _minimise(measure, np.array([level, *np.multiply(slopes, scales)]), threshold)
     slopes = best[1:] / scales
     results = [best[0] - slopes @ centres, *slopes, mean_loss]
     return ordinary.select("pairs", *(F.lit(float(result)).alias(name) for name, result in zip(names, results)))

@@ -6,14 +6,16 @@ per-city summaries instead, and its cost stays linear in the readings.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import DAILY_FEATURES
-from hazecast.functions.numbers import is_finite, varies
+from hazecast.functions.numbers import finite_or_null, is_finite, steady_mean, varies
 from hazecast.operators.filters import filter_complete_cases, with_city
-from hazecast.operators.skew import lookup_join, pair_join
+from hazecast.operators.skew import HotKeys, lookup_join, pair_join, split_hot_keys
+from hazecast.workspace import materialize
 
 CITY_DAY = ("ds", "city_name")
 
@@ -33,6 +35,12 @@ def summarize_both(air: DataFrame, weather: DataFrame, keys: Sequence[str], *agg
     )
 
 
+def _label_summary(label: str) -> list[Column]:
+    usable = finite_or_null(label)
+    spread = F.when(varies(usable), F.var_pop(usable)).otherwise(0.0)
+    return [F.count(usable).alias("weight"), steady_mean(usable).alias("label"), spread.alias("spread")]
+
+
 def training_points(
     air: DataFrame, weather: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,31 +51,35 @@ def training_points(
     """
     air_groups = [name for name in by if name in air.columns]
     weather_groups = [name for name in by if name not in air_groups]
-    labels = (
-        filter_complete_cases(air, [label])
-        .groupBy(*CITY_DAY, *air_groups)
-        .agg(
-            F.count("*").alias("weight"),
-            F.when(varies(label), F.avg(label)).otherwise(F.min(label)).alias("label"),
-            F.when(varies(label), F.var_pop(label)).otherwise(0.0).alias("spread"),
-        )
-    )
+    labels = filter_complete_cases(air, [label]).groupBy(*CITY_DAY, *air_groups).agg(*_label_summary(label))
     conditions = filter_complete_cases(weather, features).select(*CITY_DAY, *weather_groups, *features)
     return lookup_join(conditions, labels, CITY_DAY)
 
 
-def counted_pairs(air: DataFrame, weather: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    """Training points for losses other than the squared error: one per distinct `label` and `features`.
+@dataclass(frozen=True)
+class CityDays:
+    """One stored row per city and run date, from one scan of each feed: the labels, and the exact hot keys."""
 
-    Each side is reduced to its distinct values first, so repeated readings add no work.
-    """
-    labels = filter_complete_cases(air, [label]).groupBy(*CITY_DAY, F.col(label).alias("label"))
-    conditions = filter_complete_cases(weather, features).groupBy(*CITY_DAY, *features)
-    pairs = pair_join(
-        labels.agg(F.count("*").alias("air_rows")), conditions.agg(F.count("*").alias("weather_rows")), CITY_DAY
-    )
-    weight = F.sum(F.col("air_rows") * F.col("weather_rows"))
-    return pairs.groupBy("label", *features).agg(weight.alias("weight"), F.lit(0.0).alias("spread"))
+    summary: DataFrame
+
+    @classmethod
+    def of(cls, air: DataFrame, weather: DataFrame, label: str) -> "CityDays":
+        air, weather = with_city(air).select(*CITY_DAY, label), with_city(weather).select(*CITY_DAY)
+        return cls(materialize(summarize_both(air, weather, CITY_DAY, *_label_summary(label))))
+
+    def training_points(self, weather: DataFrame, features: Sequence[str]) -> DataFrame:
+        """As the function of that name, without reading the air feed again."""
+        labels = self.summary.where("weight > 0").drop("air_rows", "weather_rows")
+        conditions = filter_complete_cases(weather, features).select(*CITY_DAY, *features)
+        return self._hot_keys(F.col("weather_rows"), F.lit(1)).join(conditions, labels)
+
+    def join(self, air: DataFrame, weather: DataFrame) -> DataFrame:
+        """As `join_air_weather`, for the summarised readings or some of them, without sampling either."""
+        return self._hot_keys(F.col("air_rows"), F.col("weather_rows")).join_pairs(with_city(air), with_city(weather))
+
+    def _hot_keys(self, left_rows: Column, right_rows: Column) -> HotKeys:
+        sizes = self.summary.select(F.xxhash64(*CITY_DAY), left_rows, right_rows)
+        return split_hot_keys(CITY_DAY, sizes.toDF("key", "left", "right"))
 
 
 def count_trainable_rows(air: DataFrame, weather: DataFrame) -> DataFrame:

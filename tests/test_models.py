@@ -4,14 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hazecast.models import linear
+from hazecast.models import linear, robust
 from hazecast.models.forest import fit_random_forest
 from hazecast.models.prediction import LINEAR, predict_pollutant
 from hazecast.operators.pairs import training_points
 from hazecast.plans import lake_jobs, modelling, sql
 from hazecast.sources.tables import Tables
 from tests.numpy_models import assert_sound_daily_forests, least_squares, predict, r_squared, rmse
-from tests.support import assert_same_rows, day, frame, instant, run_sql, view, write_tables
+from tests.support import TINY_TASKS, assert_same_rows, day, frame, instant, run_sql, view, write_tables
 
 BOTH = ["temperature", "windspeed"]
 ALL_THREE = [*BOTH, "precipitation"]
@@ -79,6 +79,14 @@ def test_forest_has_ten_shallow_trees_and_is_repeatable(spark, sample_dir):
     assert first.featureImportances.toArray() == pytest.approx(second.featureImportances.toArray())
 
 
+@pytest.mark.parametrize("query", [lake_jobs.backfill_from_raw, modelling.forest_holdout_predictions])
+def test_predictions_do_not_depend_on_how_the_session_splits_its_work(spark, sample_dir, query):
+    other = spark.newSession()
+    for name, value in {**TINY_TASKS, "spark.sql.shuffle.partitions": 3, "spark.sql.files.maxPartitionBytes": 9000}.items():
+        other.conf.set(name, value)
+    assert_same_rows(query(other, sample_dir).toArrow(), query(spark, sample_dir))
+
+
 def test_forest_holds_up_on_unseen_days(spark, data_dir):
     pairs = complete_pairs(data_dir, ["value", *BOTH])
     held_out = pairs.ds.isin(sorted(set(pairs.ds))[-7:])
@@ -187,6 +195,18 @@ def test_robust_fit_minimises_the_huber_loss(spark, data_dir):
     assert_same_rows(modelling.robust_linear_fit(spark, data_dir), [expected], tolerance=1e-7)
 
 
+def test_a_crowded_city_gives_the_same_robust_fit_without_forming_its_pairs(spark, tmp_path, tiny_tasks):
+    draw, air, weather = np.random.default_rng(0), [], []
+    for number in range(260):
+        shared = dict(ds=day(1), city_name="Crowded" if number < 200 else f"City {number}")
+        air.append(dict(shared, current=dict(pm2_5=round(30 + 8 * draw.standard_t(2), 1))))
+        weather.append(dict(shared, current_weather=dict(zip(BOTH, draw.integers(20, size=2).astype(float)))))
+    folder = write_tables(tmp_path, raw_air=air, raw_weather=weather)
+    assert robust._prepare(*Tables(spark, folder).feeds(), "value", BOTH).points.count() == 60
+    expected = huber_by_reweighting(complete_pairs(folder, ["value", *BOTH]))
+    assert_same_rows(modelling.robust_linear_fit(spark, folder), [expected], tolerance=1e-7)
+
+
 def test_spikes_do_not_bend_the_robust_fit(spark, tmp_path):
     rows = [(1, 30.0 + 2 * x - z, float(x), float(z), 0.0) for x in range(15) for z in range(15)]
     folder = one_pair_per_city(tmp_path, rows + [(1, 1e7, 14.0, 0.0, 0.0)] * 3)
