@@ -10,6 +10,7 @@ Searches have the columns `latitude` and `longitude`, points have `lat` and `lon
 
 import functools
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hazecast.catalog import DAILY_FEATURES
 from hazecast.functions.geo import EARTH_RADIUS_M, arc_m, chord_m, is_valid_position, to_space
-from hazecast.operators.ranking import running_totals_per_key
 from hazecast.operators.skew import lookup_join
 from hazecast.operators.versions import drop_copies
 from hazecast.workspace import materialize
@@ -31,8 +31,8 @@ _SMALLEST_CELL_M = 1.0
 _WHOLE_GLOBE_M = 2 * EARTH_RADIUS_M + 1
 # Distances are compared in whole metres, so boxes are judged with this much room to spare.
 _SLACK_M = 1.5
-# Of a bigint, this many bits are left beside the longest distance on Earth.
-_PLACE_BITS = 38
+# One metre outweighs any difference between two bigints that break a tie.
+_METRE = Decimal(2**64)
 _SEARCH = "_search"
 
 
@@ -105,7 +105,7 @@ def nearest_point(
 ) -> DataFrame:
     """Add to each search the nearest point with equal `keys`, and `distance_m`; nulls without one.
 
-    Of equally near points, the one with the least `tie_break` wins. Pass one point per key and position.
+    Of equally near points, the one with the least whole `tie_break` wins. Pass one point per key and position.
     """
     cell = [*keys, "cell"]
     described = [name for name in points.columns if name not in (*keys, "lat", "lon")]
@@ -113,23 +113,22 @@ def nearest_point(
     frontier, size = _first_cells(searches.select(_SEARCH, *keys, "latitude", "longitude"), radius_m)
     frontier = frontier.withColumn("bound", F.lit(_WHOLE_GLOBE_M if radius_m is None else chord_m(radius_m) + _SLACK_M))
 
-    # With the distance and the point's place in a tie packed into one number, the best is found without a sort.
-    points = running_totals_per_key(points, keys, [tie_break], place=F.lit(1))
-    rank = F.shiftleft(arc_m(_to_point()), _PLACE_BITS) + F.col("place")
+    # With the distance and the tie-break packed into one number, the best is found without a sort.
+    rank = F.col("distance_m") * F.lit(_METRE) + tie_break
     least, greatest = _to_box()
     promised = F.min(greatest + _SLACK_M).over(Window.partitionBy(_SEARCH))
 
     found = []
     for level in _levels(points, keys, size):
         met = lookup_join(frontier, level.points, cell).where(_to_point() <= F.col("bound"))
-        found.append(met.select(_SEARCH, rank.alias("rank"), *described))
+        met = met.withColumn("distance_m", arc_m(_to_point()).cast("int"))
+        found.append(met.select(_SEARCH, rank.alias("rank"), *described, "distance_m"))
         if level.boxes is not None:
             boxes = lookup_join(frontier, level.boxes, cell).withColumn("least", least).where("least <= bound")
             boxes = boxes.withColumns({"bound": F.least("bound", promised), "cell": F.col("child")})
             frontier = materialize(boxes.where("least <= bound").select(*frontier.columns))
     best = functools.reduce(DataFrame.union, found).groupBy(_SEARCH).agg(
-        *(F.min_by(name, "rank").alias(name) for name in described),
-        F.shiftright(F.min("rank"), _PLACE_BITS).cast("int").alias("distance_m"),
+        *(F.min_by(name, "rank").alias(name) for name in described), F.min("distance_m").alias("distance_m")
     )
     in_reach = best if radius_m is None else best.where(F.col("distance_m") <= radius_m)
     return searches.join(in_reach, _SEARCH, "left").drop(_SEARCH)
