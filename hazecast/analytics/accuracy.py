@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.analytics.scopes import summarize_by_scope
 from hazecast.catalog import DAILY_FEATURES
 from hazecast.functions.numbers import is_finite, varies
 from hazecast.operators.ranking import number_rows, summarize_histogram
@@ -17,17 +18,14 @@ def accuracy_by_scope(scored: DataFrame) -> DataFrame:
     """RMSE, MAE, bias and R² overall, per run date and per city, from one scan."""
     error = F.col("prediction") - F.col("value")
     squared_error = F.avg(error * error)
-    scope = F.when(F.grouping("ds") == 0, "day").when(F.grouping("city_name") == 0, "city").otherwise("all")
-    groups = real_predictions(scored).groupingSets([[], ["ds"], ["city_name"]], "ds", "city_name")
-    return groups.agg(
-        scope.alias("scope"),
-        F.coalesce(F.col("ds").cast("string"), "city_name", F.lit("all")).alias("group_name"),
+    return summarize_by_scope(
+        real_predictions(scored),
         F.count("*").alias("row_count"),
         F.sqrt(squared_error).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
         F.avg(error).alias("bias"),
         F.when(varies("value"), 1 - F.try_divide(squared_error, F.var_pop("value"))).alias("r2"),
-    ).drop("ds", "city_name")
+    )
 
 
 def calibration(scored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.analytics.scopes import summarize_by_scope
 from hazecast.catalog import DAILY_FEATURES, POLLUTANTS, WEATHER_FACTORS
 from hazecast.functions.numbers import (
     clamp_correlation,
@@ -48,6 +49,12 @@ def city_correlations(scored: DataFrame) -> DataFrame:
     return scored.groupBy("city_name").agg(F.array(*cells).alias("cells")).select("city_name", F.inline("cells"))
 
 
+def correlations_by_scope(scored: DataFrame) -> DataFrame:
+    """The Pearson correlation of PM2.5 with temperature and with wind: overall, per run date and per city."""
+    correlations = (pearson("value", factor).alias(f"pearson_{factor}") for factor in DAILY_FEATURES)
+    return summarize_by_scope(scored.where(is_finite("value")), *correlations)
+
+
 def lagged_correlations(air: DataFrame, weather: DataFrame, longest_lag: int = 3) -> DataFrame:
     """Correlate cities' daily mean PM2.5 with each factor's daily mean 0 to `longest_lag` days earlier."""
     days = summarize_both(

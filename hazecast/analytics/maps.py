@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.analytics.scopes import summarize_by_scope
 from hazecast.functions.geo import grid_cell, is_valid_position
 from hazecast.functions.numbers import finite_or_null, is_finite
 from hazecast.operators.components import connected_components
@@ -43,6 +44,20 @@ def city_map(scored: DataFrame) -> DataFrame:
     return cities.select("*", "latest.*", "place.*").drop("latest", "place")
 
 
+def map_by_scope(scored: DataFrame) -> DataFrame:
+    """Mean and peak PM2.5 overall, per run date and per city. A city has its last run date's greatest valid position."""
+    place = F.max(F.when(is_valid_position(), F.struct("run_date", "latitude", "longitude")))
+    levels = summarize_by_scope(
+        scored.where(is_finite("value")).withColumn("run_date", F.col("ds")),
+        F.count("*").alias("readings"),
+        F.avg("value").alias("mean_value"),
+        F.max("value").alias("max_value"),
+        place.alias("place"),
+    )
+    shown = F.when(F.col("scope") == "city", F.col("place"))
+    return levels.withColumns({"location_lat": shown["latitude"], "location_lon": shown["longitude"]}).drop("place")
+
+
 def grid_map(air: DataFrame, zoom_factors: Sequence[int] = ZOOM_FACTORS) -> DataFrame:
     """Per zoom level and occupied cell: its readings, its cities, and their mean and peak PM2.5.
 

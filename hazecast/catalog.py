@@ -27,6 +27,7 @@ class Feed:
     """A web service that reports current values for a position, and where its answers are kept.
 
     `block` is the payload member that holds the reading, and `measures` are the numbers asked for.
+    `imported` holds array files that came as a listing, and `readings` is the table that the analytics read.
     """
 
     name: str
@@ -36,6 +37,8 @@ class Feed:
     block: str
     measures: tuple[str, ...]
     raw: Dataset
+    imported: Dataset
+    readings: Dataset
     formatted: Dataset
     failed_polls: Dataset
     rejected: Dataset
@@ -49,6 +52,8 @@ AIR = Feed(
     block="current",
     measures=("pm2_5", "pm10"),
     raw=Dataset("raw", "environment", "air", schemas.PAYLOAD_LINES, "text"),
+    imported=Dataset("raw", "environment", "air_imports", schemas.IMPORTED_FILES),
+    readings=Dataset("formatted", "readings", "raw_air.parquet", schemas.RAW_AIR),
     formatted=Dataset("formatted", "environment", "air", schemas.FORMATTED_AIR),
     failed_polls=Dataset("quarantine", "environment", "air_polls", schemas.FAILED_POLLS),
     rejected=Dataset("quarantine", "environment", "air_content", schemas.REJECTED_CONTENT),
@@ -61,6 +66,8 @@ WEATHER = Feed(
     block="current_weather",
     measures=("temperature", "windspeed"),
     raw=Dataset("raw", "weather", "meteo", schemas.PAYLOAD_LINES, "text"),
+    imported=Dataset("raw", "weather", "meteo_imports", schemas.IMPORTED_FILES),
+    readings=Dataset("formatted", "readings", "raw_weather.parquet", schemas.RAW_WEATHER),
     formatted=Dataset("formatted", "weather", "meteo", schemas.FORMATTED_WEATHER),
     failed_polls=Dataset("quarantine", "weather", "meteo_polls", schemas.FAILED_POLLS),
     rejected=Dataset("quarantine", "weather", "meteo_content", schemas.REJECTED_CONTENT),

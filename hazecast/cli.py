@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schemas, workspace
 from hazecast.catalog import FEEDS, PREDICTIONS, Feed
+from hazecast.jobs.audit import audit_raw_layer
 from hazecast.jobs.combine import combine_days
 from hazecast.jobs.daily import STAGES, DailyJob, backfill
 from hazecast.jobs.dashboards import refresh_dashboards
 from hazecast.jobs.export import export_documents
 from hazecast.jobs.forecasting import publish_forecast, train_forecast_model
 from hazecast.jobs.formatting import format_feed
-from hazecast.jobs.ingest import ingest_feed, record_poll
+from hazecast.jobs.ingest import import_files, ingest_feed, record_poll
+from hazecast.jobs.readings import build_readings
 from hazecast.jobs.upkeep import merge_readings
 from hazecast.models.prediction import ALGORITHMS
 from hazecast.plans.registry import named_queries
@@ -31,6 +33,10 @@ from hazecast.streaming.sinks import LakeSink, wait_for
 
 Options = argparse.Namespace
 
+# Free public services that answer in the layout of the two feeds.
+PUBLIC_AIR_ENDPOINT = "https://air-quality-api.open-meteo.com/v1/air-quality"
+PUBLIC_WEATHER_ENDPOINT = "https://api.open-meteo.com/v1/forecast"
+
 # Each stream takes its sink, the input tables as streams, and the same tables as they are now.
 STREAMS = {
     "land": lambda sink, live, fixed: landing.land_responses(sink, live.read("feed_responses"), fixed.read("sites")),
@@ -69,14 +75,13 @@ def _response_source(lake: Lake, sites: DataFrame, options: Options) -> Callable
     if options.responses:
         return lambda days: lake.spark.read.schema(schemas.FEED_RESPONSES).parquet(options.responses)
     feeds = [replace(feed, endpoint=getattr(options, f"{feed.name}_endpoint")) for feed in _chosen_feeds(options)]
-    if missing := [f"--{feed.name}-endpoint" for feed in feeds if not feed.endpoint]:
-        raise SystemExit(f"Give --responses, or {' and '.join(missing)} to poll.")
     return lambda days: record_poll(lake, sites, days, Poller(feeds))
 
 
 def _target(spark: SparkSession, options: Options) -> SearchTarget:
     if options.target.startswith(("http://", "https://")):
-        return SearchCluster(options.target.rstrip("/"), options.index)
+        records = f"{_lake(spark, options).root}/data/state/search"
+        return SearchCluster(spark, options.target.rstrip("/"), records, options.index)
     return BulkFiles(spark, options.target, options.index)
 
 
@@ -96,6 +101,22 @@ def _ingest(spark: SparkSession, options: Options) -> None:
         ingest_feed(lake, feed, sites, responses, options.days)
 
 
+def _import(spark: SparkSession, options: Options) -> None:
+    """Store the array files that the table `raw_files` lists in the raw layer."""
+    for feed in _chosen_feeds(options):
+        import_files(_lake(spark, options), feed, Tables(spark, options.tables).read("raw_files"))
+
+
+def _audit(spark: SparkSession, options: Options) -> None:
+    """Report the raw layer's files, and its faults and new members on the given days."""
+    audit_raw_layer(_lake(spark, options), options.days)
+
+
+def _readings(spark: SparkSession, options: Options) -> None:
+    """Write the reading tables that the named queries take, from the raw layer."""
+    build_readings(_lake(spark, options), options.days)
+
+
 def _format(spark: SparkSession, options: Options) -> None:
     """Write the formatted layer from the raw one."""
     for feed in _chosen_feeds(options):
@@ -161,8 +182,8 @@ _ARGUMENTS = {
     "--days": dict(type=parse_days, default="today", help="run dates and ranges (a,b..c); default: today in UTC"),
     "--sites": dict(help="site catalog as Parquet, CSV or JSON Lines; default: thirty major cities"),
     "--responses": dict(help="Parquet table of recorded answers, used instead of polling"),
-    "--air-endpoint": dict(help="address of the air-quality service"),
-    "--weather-endpoint": dict(help="address of the weather service"),
+    "--air-endpoint": dict(default=PUBLIC_AIR_ENDPOINT, help="the air-quality service; default: %(default)s"),
+    "--weather-endpoint": dict(default=PUBLIC_WEATHER_ENDPOINT, help="the weather service; default: %(default)s"),
     "--feed": dict(choices=[feed.name for feed in FEEDS], help="default: both"),
     "--model": dict(choices=ALGORITHMS, default="forest"),
     "--target": dict(required=True, help="folder for bulk-load files, or a search cluster's http(s) address"),
@@ -180,6 +201,9 @@ _POLLING = "--sites --responses --air-endpoint --weather-endpoint"
 _COMMANDS = {
     "daily": (_daily, f"{_LAKE} --days {_POLLING} --model --target --index --run-id --until"),
     "ingest": (_ingest, f"{_LAKE} --days {_POLLING} --feed"),
+    "import": (_import, f"{_LAKE} --tables --feed"),
+    "audit": (_audit, f"{_LAKE} --days"),
+    "readings": (_readings, f"{_LAKE} --days"),
     "format": (_format, f"{_LAKE} --days --feed"),
     "combine": (_combine, f"{_LAKE} --days --model"),
     "export": (_export, f"{_LAKE} --days --target --index"),

@@ -1,5 +1,7 @@
 """Request URLs and lake paths."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from hazecast.functions.columns import ColumnOrName, as_column
 from hazecast.functions.numbers import plain_decimal
 from hazecast.functions.times import DATE_PATTERN
 
-# The naming convention of raw files: data/<layer>/<group>/<entity>/[ds=]<date>/<name>.json.
-LAKE_FILE_PATTERN = rf"\Adata/([^/]+)/([^/]+)/([^/]+)/(?:ds=)?({DATE_PATTERN})/[^/]+\.json\z"
+# The naming convention of raw files: data/<layer>/<group>/<entity>/[ds=]<date>/<name>.<extension>.
+_LAKE_FILE_STEM = rf"\Adata/([^/]+)/([^/]+)/([^/]+)/(?:ds=)?({DATE_PATTERN})/[^/]+"
 
 
 def request_url(feed: Feed, lat: ColumnOrName, lon: ColumnOrName) -> Column:
@@ -29,9 +31,10 @@ def lake_path(layer: ColumnOrName, group: ColumnOrName, entity: ColumnOrName, ds
     return F.concat(F.lit("data/"), *segments)
 
 
-def lake_path_parts(path: ColumnOrName) -> dict[str, Column]:
+def lake_path_parts(path: ColumnOrName, extensions: Sequence[str] = ("json",)) -> dict[str, Column]:
     """A file's `layer`, `data_group`, `entity` and `ds`; all null unless its path keeps the convention."""
-    layer, group, entity, day = (F.regexp_extract(path, LAKE_FILE_PATTERN, part) for part in (1, 2, 3, 4))
+    pattern = rf"{_LAKE_FILE_STEM}\.(?:{'|'.join(extensions)})\z"
+    layer, group, entity, day = (F.regexp_extract(path, pattern, part) for part in (1, 2, 3, 4))
     ds = day.try_cast("date")
     names = {"layer": layer, "data_group": group, "entity": entity}
     return {**{name: F.when(ds.isNotNull(), part) for name, part in names.items()}, "ds": ds}

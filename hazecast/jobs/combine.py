@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.catalog import AIR, PREDICTIONS, WEATHER
+from hazecast.catalog import AIR, LIVE_FORMATTED_AIR, PREDICTIONS, WEATHER
 from hazecast.models.prediction import FOREST, Algorithm, predict_daily
 from hazecast.sources.lake import Lake
 
@@ -32,6 +32,12 @@ def combine_readings(
 
 
 def combine_days(lake: Lake, days: Sequence[date], algorithm: Algorithm = FOREST) -> int:
-    """Replace `days` of the combined layer by the scored pairs of the formatted one; return their count."""
+    """Replace `days` of the combined layer by the scored pairs of the formatted one; return their count.
+
+    On a day whose air files the batch job has not formatted, the rows of the formatting stream are used.
+    """
     air, weather = (lake.table(feed.formatted).read(days) for feed in (AIR, WEATHER))
+    if lake.has(LIVE_FORMATTED_AIR):
+        streamed = lake.streamed(LIVE_FORMATTED_AIR).where(~F.col("ds").isin(lake.table(AIR.formatted).days()))
+        air = air.union(streamed.select(*air.columns))
     return combine_readings(lake, air, weather, days, algorithm)

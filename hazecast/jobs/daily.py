@@ -17,7 +17,7 @@ from hazecast.jobs.ingest import ingest_feed
 from hazecast.models.prediction import FOREST, Algorithm
 from hazecast.session import run_concurrently
 from hazecast.sources.lake import Lake, run_dates
-from hazecast.sources.raw import feed_files
+from hazecast.sources.raw import feed_files, raw_days
 from hazecast.sources.search import SearchTarget
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ def backfill(lake: Lake, listing: DataFrame | None = None, algorithm: Algorithm
     A `listing` of raw files by `path` and `content` can stand in for the lake's own raw layer.
     """
     if listing is None:
-        days = sorted({day for feed in FEEDS for day in lake.table(feed.raw).days()})
+        days = sorted({day for feed in FEEDS for day in raw_days(lake, feed)})
     else:
         days = run_dates(feed_files(listing, *FEEDS))
     format_feeds(lake, days, listing)

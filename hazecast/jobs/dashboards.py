@@ -15,22 +15,28 @@ log = logging.getLogger(__name__)
 
 DASHBOARDS = {
     "pollution_map": maps.city_map,
+    "map_overview": maps.map_by_scope,
     "correlations": correlation.city_correlations,
+    "correlation_overview": correlation.correlations_by_scope,
     "accuracy": accuracy.accuracy_by_scope,
     "calibration": accuracy.calibration,
 }
+# The tables that have a row for everything, for each run date and for each city.
+OVERVIEW = ("map_overview", "correlation_overview", "accuracy")
 
 
-def refresh_dashboards(lake: Lake, days: Sequence[date]) -> dict[str, DailyTable]:
+def refresh_dashboards(
+    lake: Lake, days: Sequence[date], names: Sequence[str] = tuple(DASHBOARDS)
+) -> dict[str, DailyTable]:
     """Summarise the scored rows of `days`, store each summary under the last of them, and return the tables."""
     scored = lake.table(PREDICTIONS).read(days)
     # The summaries use an id only to break ties, and one that comes from the content is the same in every run.
     scored = scored.withColumn("row_id", F.xxhash64(*scored.columns))
 
     def publish(name: str) -> DailyTable:
-        summary = DASHBOARDS[name](scored).withColumn("ds", F.lit(max(days)))
+        summary = DASHBOARDS[name](scored).withColumn("ds", F.lit(max(days, default=None)).cast("date"))
         table = lake.table(Dataset("serving", "dashboards", name, summary.schema))
-        log.info("Stored %d rows in %s.", table.replace(summary, [max(days)]), table.path)
+        log.info("Stored %d rows in %s.", table.replace(summary, sorted(days)[-1:]), table.path)
         return table
 
-    return dict(zip(DASHBOARDS, run_concurrently(lake.spark, publish, DASHBOARDS)))
+    return dict(zip(names, run_concurrently(lake.spark, publish, names)))

@@ -15,6 +15,7 @@ from hazecast.operators.responses import (
     tag_payload_with_site,
 )
 from hazecast.sources.lake import Lake
+from hazecast.sources.raw import feed_files
 from hazecast.sources.web import Poller
 from hazecast.workspace import cached
 
@@ -51,3 +52,12 @@ def ingest_feed(
         failed = lake.table(feed.failed_polls).replace(filter_failed_responses(polls), days)
     log.info("Landed %d %s payloads; %d failures are in %s.", landed, feed.name, failed, lake.path(feed.failed_polls))
     return IngestReport(landed, failed)
+
+
+def import_files(lake: Lake, feed: Feed, listing: DataFrame) -> int:
+    """Store a feed's array files from a listing in the raw layer, unparsed, and return how many.
+
+    They replace the files imported before for their days, and lie beside what ingestion lands. Packed
+    into Parquet, millions of small files cost no more to list and open than a few.
+    """
+    return lake.table(feed.imported).replace(feed_files(listing, feed).withColumnRenamed("written_at", "fetched_at"))

@@ -8,17 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.catalog import AIR, DAILY_FEATURES, FORECASTS, PREDICTIONS, WEATHER, Feed
+from hazecast.analytics.scopes import SCOPE_KEY
+from hazecast.catalog import AIR, DAILY_FEATURES, FEEDS, FORECASTS, PREDICTIONS, WEATHER, WEATHER_FACTORS, Feed
 from hazecast.jobs.combine import combine_readings
 from hazecast.jobs.daily import DailyJob, backfill
+from hazecast.jobs.dashboards import OVERVIEW, refresh_dashboards
 from hazecast.jobs.formatting import format_feed, format_forecasts
-from hazecast.jobs.ingest import ingest_feed
-from hazecast.operators.flatten import flatten_by_file_layout
+from hazecast.jobs.ingest import import_files, ingest_feed
+from hazecast.jobs.readings import build_readings
+from hazecast.operators.flatten import AIR_COLUMNS, WEATHER_COLUMNS, flatten_by_file_layout, flatten_if_present
 from hazecast.operators.responses import describe_payloads
 from hazecast.operators.serving import parse_documents
 from hazecast.quality.layers import count_layers
+from hazecast.session import run_concurrently
 from hazecast.sources.lake import Lake, run_dates
-from hazecast.sources.raw import feed_files, parse_array_files
+from hazecast.sources.raw import feed_files, parse_array_files, raw_days
 from hazecast.sources.search import BulkFiles
 from hazecast.sources.tables import Tables
 from hazecast.sources.web import request_list
@@ -104,6 +108,33 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboards_from_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, then show the map, correlation and accuracy tables built from what it stored."""
+    job, days = _recorded_job(Tables(spark, data_dir))
+    job.run(days)
+    tables = refresh_dashboards(job.lake, days, OVERVIEW)
+    levels, correlations, accuracy = (table.read().drop("ds") for table in tables.values())
+    accuracy = accuracy.select(*SCOPE_KEY, F.col("row_count").alias("scored"), "bias", "mae", "rmse")
+    return levels.join(correlations, list(SCOPE_KEY)).join(accuracy, list(SCOPE_KEY), "left").fillna({"scored": 0})
+
+
+def readings_from_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land recorded answers beside imported array files, and show the reading tables built from that raw layer."""
+    tables = Tables(spark, data_dir)
+    job, days = _recorded_job(tables)
+    run_concurrently(spark, lambda feed: import_files(job.lake, feed, tables.read("raw_files")), FEEDS)
+    job.run(days, until="ingest")
+    build_readings(job.lake, sorted(raw_days(job.lake, AIR) | raw_days(job.lake, WEATHER)))
+
+    def flat(feed: Feed, columns: dict[str, str]) -> DataFrame:
+        rows = flatten_if_present(job.lake.table(feed.readings).read(), feed.block, columns | {"time": "time_text"})
+        return rows.withColumn("feed", F.lit(feed.name)).withColumnRenamed(f"{feed.name}_id", "reading_id")
+
+    both = flat(AIR, AIR_COLUMNS).unionByName(flat(WEATHER, WEATHER_COLUMNS), allowMissingColumns=True)
+    place = ["city_name", "latitude", "longitude"]
+    return both.select("feed", "reading_id", "ds", *place, "time_text", "value", "pm10", *WEATHER_FACTORS)
+
+
 @dataclass(frozen=True)
 class _StoppedHalfway(BulkFiles):
     """An export that is stopped after half of its days."""

@@ -10,6 +10,7 @@ from hazecast.models import evaluation, linear, prediction
 from hazecast.models.regimes import find_regimes
 from hazecast.models.robust import fit_huber
 from hazecast.operators.pairs import CITY_DAY, training_points
+from hazecast.quality.forecasts import pollution_errors
 from hazecast.sources.lake import Lake
 from hazecast.sources.tables import Tables
 
@@ -47,6 +48,12 @@ def forecast_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(lake, tables.read("raw_forecasts"))
 
 
+def pollution_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly PM2.5 forecast against the PM2.5 that was measured later, by days of lead time."""
+    tables = Tables(spark, data_dir)
+    return pollution_errors(tables.read("forecast_history"), *tables.feeds())
+
+
 def estimate_missing_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill holes in the map: PM2.5 estimated from the weather where a city has no usable air reading."""
     return prediction.estimate_unmeasured(*Tables(spark, data_dir).feeds())

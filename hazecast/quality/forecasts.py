@@ -1,48 +1,75 @@
-"""Checking the weather forecasts, on which the pollution forecast rests, against what was then measured."""
+"""Checking the weather forecasts, and the pollution forecast that rests on them, against what was then measured."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import WEATHER_FACTORS
 from hazecast.functions.numbers import finite_or_null, is_finite
-from hazecast.functions.times import HOUR, floor_time, micros
+from hazecast.functions.times import DAY, HOUR, floor_time, micros
+from hazecast.models.forest import fit_random_forest, score_predictions
 from hazecast.operators.filters import with_city, with_time
 from hazecast.operators.flatten import flatten_forecasts
+from hazecast.operators.pairs import training_points
 from hazecast.operators.skew import find_hot_keys
 from hazecast.operators.versions import drop_copies
 
+_CITY_HOUR = ["city_name", "hour_utc"]
+
+
+def _by_hour(rows: DataFrame, time: str) -> DataFrame:
+    return with_time(with_city(rows), time).withColumn("hour_utc", floor_time(time, HOUR))
+
+
+def _hourly_means(readings: DataFrame, id_column: str, time: str, measures: Sequence[str]) -> DataFrame:
+    once = drop_copies(_by_hour(readings, time).select(id_column, *_CITY_HOUR, *measures), id_column)
+    return once.groupBy(*_CITY_HOUR).agg(*(F.avg(finite_or_null(name)).alias(f"observed_{name}") for name in measures))
+
+
+def _beside(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
+    """Each forecast hour that was still to come, with its `lead` in microseconds and its city's means of that hour."""
+    lead = (F.unix_micros("valid_utc") - F.unix_micros("fetched_at")).alias("lead")
+    hours = _by_hour(flatten_forecasts(drop_copies(forecasts, "forecast_id")), "valid_utc")
+    hot = find_hot_keys(_CITY_HOUR, _by_hour(flatten_forecasts(forecasts), "valid_utc"))
+    return hot.join(hours.select(*_CITY_HOUR, lead, *WEATHER_FACTORS).where("lead >= 0"), observed)
+
+
+def _error_sizes(error: Column) -> list[Column]:
+    return [F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")]
+
 
 def forecast_errors(forecasts: DataFrame, weather: DataFrame, band_hours: int = 6) -> DataFrame:
     """Per factor and band of lead time: how far forecasts lay from their city's mean reading in that UTC hour.
 
     The lead time runs from fetching a forecast to the hour that it is for. Hours already past don't count.
     """
-    city_hour = ["city_name", "hour_utc"]
-
-    def by_hour(rows: DataFrame, time: str) -> DataFrame:
-        return with_time(with_city(rows), time).withColumn("hour_utc", floor_time(time, HOUR))
-
-    observed = (
-        drop_copies(by_hour(weather, "weather_utc").select("weather_id", *city_hour, *WEATHER_FACTORS), "weather_id")
-        .groupBy(*city_hour)
-        .agg(*(F.avg(finite_or_null(name)).alias(f"observed_{name}") for name in WEATHER_FACTORS))
-    )
-    lead = F.unix_micros("valid_utc") - F.unix_micros("fetched_at")
-    band = (F.floor(lead / micros(band_hours * HOUR)) * band_hours).cast("int").alias("lead_hours_from")
-    hours = by_hour(flatten_forecasts(drop_copies(forecasts, "forecast_id")), "valid_utc")
-    hot = find_hot_keys(city_hour, by_hour(flatten_forecasts(forecasts), "valid_utc"))
-    compared = hot.join(hours.where(lead >= 0).select(*city_hour, band, *WEATHER_FACTORS), observed)
-
+    band = (F.floor(F.col("lead") / micros(band_hours * HOUR)) * band_hours).cast("int")
+    compared = _beside(forecasts, _hourly_means(weather, "weather_id", "weather_utc", WEATHER_FACTORS))
     misses = [(F.col(name) - F.col(f"observed_{name}")).alias(name) for name in WEATHER_FACTORS]
-    error = F.col("error")
     return (
-        compared.unpivot("lead_hours_from", misses, "factor", "error")
-        .where(is_finite(error))
+        compared.withColumn("lead_hours_from", band)
+        .unpivot("lead_hours_from", misses, "factor", "error")
+        .where(is_finite("error"))
         .groupBy("factor", "lead_hours_from")
-        .agg(
-            F.count("*").alias("forecast_hours"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
+        .agg(F.count("*").alias("forecast_hours"), *_error_sizes(F.col("error")))
+    )
+
+
+def pollution_errors(forecasts: DataFrame, air: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per whole day of lead time: how far PM2.5 predicted from forecast weather lay from that UTC hour's mean reading.
+
+    The forest learns only from readings fetched before the first forecast, so it has seen nothing that it is judged on.
+    """
+    first_fetch = forecasts.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+    known = F.unix_micros("fetched_at") < F.lit(first_fetch)
+    points = training_points(air.where(known), weather.where(known), "value", WEATHER_FACTORS)
+    observed = _hourly_means(air.where(is_finite("value")), "air_id", "timestamp_utc", ["value"])
+    compared = _beside(forecasts, observed).where(is_finite(*WEATHER_FACTORS))
+    scored = score_predictions(fit_random_forest(points, WEATHER_FACTORS), compared)
+    return scored.groupBy(F.floor(F.col("lead") / micros(DAY)).cast("int").alias("lead_days")).agg(
+        F.count("*").alias("matches"),
+        F.avg("observed_value").alias("mean_measured"),
+        F.avg("prediction").alias("mean_prediction"),
+        *_error_sizes(F.col("prediction") - F.col("observed_value")),
     )

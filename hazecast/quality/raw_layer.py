@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 
 import pandas as pd
@@ -33,13 +33,14 @@ _JSON_TYPES = {
 
 def inventory(listing: DataFrame) -> DataFrame:
     """Per file: whether its path keeps the naming convention, what it names, and the file's size."""
-    parts = lake_path_parts("path")
-    return listing.withColumns(parts).select(
-        "path",
-        F.col("ds").isNotNull().alias("conforms"),
-        *parts,
-        lake_path(*parts).alias("folder"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+    return describe_paths(listing.withColumn("size_bytes", F.octet_length("content").cast("bigint")), ["json"])
+
+
+def describe_paths(sized_files: DataFrame, extensions: Sequence[str]) -> DataFrame:
+    """The `inventory` of files given by `path` and `size_bytes`, which may have any of the `extensions`."""
+    parts = lake_path_parts("path", extensions)
+    return sized_files.withColumns(parts).select(
+        "path", F.col("ds").isNotNull().alias("conforms"), *parts, lake_path(*parts).alias("folder"), "size_bytes"
     )
 
 
@@ -60,21 +61,29 @@ def _payload_fault(feed: Feed) -> Column:
 
 def faults(listing: DataFrame) -> DataFrame:
     """Every broken file and element with its first `fault`. A whole file has `item_index` -1."""
+    return item_faults(listed_items(listing, *FEEDS))
+
+
+def item_faults(items: DataFrame) -> DataFrame:
+    """The `faults` of raw items that name their `feed`."""
 
     def by_feed(expression) -> Column:
         return F.coalesce(*(F.when(F.col("feed") == feed.name, expression(feed)) for feed in FEEDS))
 
-    items = listed_items(listing, *FEEDS).withColumn(
-        "time_text", by_feed(lambda feed: json_string("item", f"$.{feed.block}.time"))
-    )
+    items = items.withColumn("time_text", by_feed(lambda feed: json_string("item", f"$.{feed.block}.time")))
     fault = F.explode(F.array_compact(F.array(F.coalesce("fault", by_feed(_payload_fault)))))
     return items.select("path", "item_index", "feed", "ds", fault.alias("fault"))
 
 
 def schema_drift(listing: DataFrame) -> DataFrame:
     """Per feed and run date: how often each member occurs with each JSON type, and whether that is new."""
+    return member_drift(feed_files(listing, *FEEDS))
+
+
+def member_drift(arrays: DataFrame) -> DataFrame:
+    """The `schema_drift` of JSON arrays given by `feed`, `ds` and `content`."""
     field = ["feed", "field_path", "json_type"]
-    counts = feed_files(listing, *FEEDS).drop("path").mapInPandas(
+    counts = arrays.select("feed", "ds", "content").mapInPandas(
         _count_members, "feed string, ds date, field_path string, json_type string, occurrences bigint"
     )
     daily = materialize(

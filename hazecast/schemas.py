@@ -52,6 +52,7 @@ FAILED_POLLS = record(
     RUN_DATE, feed=STRING, site_id=BIGINT, city_name=STRING, reason=STRING, status=INT, attempts=BIGINT
 )
 REJECTED_CONTENT = record(RUN_DATE, path=STRING, item_index=INT, fault=STRING, content=STRING)
+IMPORTED_FILES = record(RECEIPT, path=STRING, content=STRING)
 _ANSWER = record(RECEIPT, response_id=BIGINT, feed=STRING, site_id=BIGINT, city_name=STRING)
 LANDED_ANSWERS = record(_ANSWER, payload=STRING)
 FAILED_ANSWERS = record(_ANSWER, reason=STRING, status=INT, body=STRING)

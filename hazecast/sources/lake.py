@@ -11,12 +11,17 @@ from pyspark.sql.types import StructType
 
 from hazecast import files
 from hazecast.catalog import Dataset
+from hazecast.schemas import STRING, TIMESTAMP, record
 from hazecast.session import run_concurrently
-from hazecast.workspace import new_folder
+from hazecast.workspace import new_folder, scratch_folder
 
 # The data files of each format. Markers, temporary files and the like are ignored.
 FILE_PATTERNS = {"parquet": "*.parquet", "text": "*.{txt,jsonl}"}
 
+# File systems on which renaming a folder copies it, and whose committers therefore can't swap partitions.
+OBJECT_STORES_SETTING = "spark.hazecast.lake.objectStores"
+DEFAULT_OBJECT_STORES = "s3a,s3,gs,oss,wasb,wasbs"
+
 _DAY_FOLDER = re.compile(r"(?:ds=)?(\d{4}-\d\d-\d\d)", re.ASCII)
 
 
@@ -34,6 +39,11 @@ def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
 
 
+def _can_rename(spark: SparkSession, path: str) -> bool:
+    schemes = spark.conf.get(OBJECT_STORES_SETTING, DEFAULT_OBJECT_STORES).split(",")
+    return files.locate(spark, path)[0].getUri().getScheme() not in schemes
+
+
 def _folder_day(name: str) -> date | None:
     found = _DAY_FOLDER.fullmatch(name)
     try:
@@ -69,14 +79,15 @@ class DailyTable:
         return self.read(day for day in self.days() if first <= day <= last)
 
     def scan(self, days: Iterable[date], **options: str) -> DataFrame:
-        """Like `read`, with reader options and with each row's `source_file`."""
+        """Like `read`, with reader options and with each row's `source_file` and the time it was `stored_at`."""
         stored = StructType([column for column in self.schema if column.name != "ds"])
         options = {"pathGlobFilter": FILE_PATTERNS[self.file_format], **options}
 
         def load(names: list[str], **more: str) -> DataFrame:
             paths = [f"{self.path}/{name}" for name in names]
             rows = self.spark.read.load(paths, self.file_format, stored, **options, **more)
-            return rows.withColumn("source_file", F.col("_metadata.file_path"))
+            file = F.col("_metadata")
+            return rows.withColumns({"source_file": file["file_path"], "stored_at": file["file_modification_time"]})
 
         names = self.folders(days)
         parts = []
@@ -87,7 +98,7 @@ class DailyTable:
         # Folders without data files give Spark no partition column, and no rows either.
         parts = [part.withColumn("ds", F.col("ds").cast("date")) for part in parts if "ds" in part.columns]
         if not parts:
-            return no_rows(self.spark, self.schema).withColumn("source_file", F.lit(""))
+            return no_rows(self.spark, record(self.schema, source_file=STRING, stored_at=TIMESTAMP))
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def replace(self, rows: DataFrame, days: Sequence[date] | None = None) -> int:
@@ -100,7 +111,10 @@ class DailyTable:
         rows = self._arrange(rows, days).observe(
             written, F.count("*").alias("rows"), F.collect_set("ds").alias("days")
         )
-        partition_writer(rows, "ds").save(self.path, self.file_format)
+        if _can_rename(self.spark, self.path):
+            partition_writer(rows, "ds").save(self.path, self.file_format)
+        else:
+            self._write_day_by_day(rows)
         filled = set(written.get["days"])
         self._write_nothing(name for name in self.folders(filled) if not name.startswith("ds="))
         self.clear([day for day in days or () if day not in filled])
@@ -114,6 +128,17 @@ class DailyTable:
     def append(self, rows: DataFrame) -> None:
         self._arrange(rows, None).write.save(self.path, self.file_format, "append", "ds")
 
+    def _write_day_by_day(self, rows: DataFrame) -> None:
+        """Write each day straight to its folder, once all rows are safe in the working storage."""
+        with scratch_folder(self.spark) as folder:
+            rows.write.parquet(folder, partitionBy="ds")
+            staged = DailyTable(self.spark, folder, rows.schema)
+
+            def write(day: date) -> None:
+                staged.read([day]).drop("ds").write.save(f"{self.path}/ds={day}", self.file_format, "overwrite")
+
+            run_concurrently(self.spark, write, staged.days())
+
     def _write_nothing(self, names: Iterable[str]) -> None:
         def write(name: str) -> None:
             nothing = no_rows(self.spark, self.schema).drop("ds")

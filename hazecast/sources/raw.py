@@ -1,4 +1,4 @@
-"""Reading the raw layer, which holds JSON Lines and files that are one JSON array each.
+"""Reading the raw layer, which holds single payloads and files that are one JSON array each.
 
 Both become *items*: one row per payload with `path`, `ds`, `item_index`, the parsed `item`, and a
 `fault` that is null for objects. A file without elements gives one row with `item_index` -1.
@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.catalog import Feed
+from hazecast.catalog import LANDED_ANSWERS, Feed
 from hazecast.functions.locations import lake_path_parts
 from hazecast.functions.payloads import is_object, parse_json_array, parse_json_value
 from hazecast.session import allow_repeated_json_members
-from hazecast.sources.lake import FILE_PATTERNS, Lake
+from hazecast.sources.lake import FILE_PATTERNS, Lake, run_dates
 
 _ARRAY_FILES = "*.json"
 
@@ -23,9 +23,7 @@ _ARRAY_FILES = "*.json"
 def feed_files(listing: DataFrame, *feeds: Feed) -> DataFrame:
     """Keep the rows of a `path` and `content` listing that are raw files of `feeds`; add `feed` and `ds`."""
     owners = [F.when(F.col("path").startswith(f"{feed.raw.folder}/"), feed.name) for feed in feeds]
-    labelled = listing.select(
-        "path", F.coalesce(*owners).alias("feed"), lake_path_parts("path")["ds"].alias("ds"), "content"
-    )
+    labelled = listing.withColumns({"feed": F.coalesce(*owners), "ds": lake_path_parts("path")["ds"]})
     in_folder = F.lit(False)
     for feed in feeds:
         in_folder |= F.col("path").startswith(f"{feed.raw.folder}/")
@@ -64,15 +62,43 @@ def listed_items(listing: DataFrame, *feeds: Feed) -> DataFrame:
     return explode_items(parse_array_files(feed_files(listing, *feeds)))
 
 
+def _streamed_payloads(lake: Lake, feed: Feed) -> DataFrame:
+    return lake.streamed(LANDED_ANSWERS).where(F.col("feed") == feed.name)
+
+
+def raw_days(lake: Lake, feed: Feed) -> set[date]:
+    """The run dates of which the raw layer holds anything for a feed."""
+    streamed = run_dates(_streamed_payloads(lake, feed)) if lake.has(LANDED_ANSWERS) else []
+    return {*lake.table(feed.raw).days(), *lake.table(feed.imported).days(), *streamed}
+
+
+def stored_texts(lake: Lake, feed: Feed, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+    """A feed's array files and its single payloads on `days`, as `ds`, `fetched_at`, `path` and `content`.
+
+    Array files lie in the day's folder or were imported, and single payloads were landed by the daily
+    job or by the stream. Where the time of fetching wasn't kept, that of the file stands in for it.
+    """
+
+    def in_folders(**options: str) -> DataFrame:
+        rows = lake.table(feed.raw).scan(days, **options)
+        return rows.select("ds", "stored_at", "source_file", "payload").toDF(*feed.imported.schema.names)
+
+    arrays, singles = in_folders(pathGlobFilter=_ARRAY_FILES, wholetext="true"), in_folders()
+    if lake.has(feed.imported):
+        arrays = arrays.union(lake.table(feed.imported).read(days))
+    if lake.has(LANDED_ANSWERS):
+        streamed = _streamed_payloads(lake, feed).where(F.col("ds").isin(list(days)))
+        singles = singles.union(streamed.select("ds", "fetched_at", F.lit(lake.path(LANDED_ANSWERS)), "payload"))
+    return arrays, singles
+
+
 def stored_items(lake: Lake, feed: Feed, days: Sequence[date]) -> DataFrame:
-    """The items that the lake holds for a feed on `days`. Lines have no `item_index`."""
-    table = lake.table(feed.raw)
-    names = {"source_file": "path", "payload": "content"}
-    arrays = table.scan(days, pathGlobFilter=_ARRAY_FILES, wholetext="true").withColumnsRenamed(names)
-    lines = table.scan(days).withColumnsRenamed(names).withColumn("item", parse_json_value("content"))
+    """The items that the lake holds for a feed on `days`. Single payloads have no `item_index`."""
+    arrays, singles = stored_texts(lake, feed, days)
+    singles = singles.withColumn("item", parse_json_value("content"))
     fault = F.when(F.col("item").isNull(), "unreadable").when(~is_object("item"), "not_object")
-    lines = lines.withColumns({"fault": fault, "content": F.when(fault.isNotNull(), F.col("content"))})
-    return explode_items(parse_array_files(arrays)).unionByName(lines, allowMissingColumns=True)
+    singles = singles.withColumns({"fault": fault, "content": F.when(fault.isNotNull(), F.col("content"))})
+    return explode_items(parse_array_files(arrays)).unionByName(singles, allowMissingColumns=True)
 
 
 def inferred_payloads(lake: Lake, feed: Feed, day: date) -> DataFrame:

@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
     "raw_air": schemas.RAW_AIR,
     "raw_weather": schemas.RAW_WEATHER,
     "raw_forecasts": schemas.RAW_FORECASTS,
+    "forecast_history": schemas.RAW_FORECASTS,
     "scored_archive": schemas.SCORED_ARCHIVE,
 }
 

@@ -84,9 +84,14 @@ def test_the_help_says_what_each_query_is_for(capsys):
     assert "top_polluted_cities\n    The ten most polluted cities" in capsys.readouterr().out
 
 
-def test_polling_needs_an_address(spark, tmp_path):
-    with pytest.raises(SystemExit, match="--weather-endpoint"):
+def test_polling_asks_the_public_services_unless_given_others(spark, tmp_path, monkeypatch):
+    def refuse_to_poll(lake, sites, days, poller):
+        raise InterruptedError(*(feed.endpoint for feed in poller.feeds))
+
+    monkeypatch.setattr(cli, "record_poll", refuse_to_poll)
+    with pytest.raises(InterruptedError) as asked:
         run(f"ingest --lake {tmp_path} --air-endpoint https://air.example")
+    assert asked.value.args == ("https://air.example", cli.PUBLIC_WEATHER_ENDPOINT)
 
 
 def test_day_ranges():

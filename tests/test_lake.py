@@ -14,11 +14,11 @@ from hazecast.catalog import Dataset
 from hazecast.jobs import upkeep
 from hazecast.plans import sql
 from hazecast.sources.change_log import ChangeLog
-from hazecast.sources.lake import DailyTable, Lake, run_dates
+from hazecast.sources.lake import OBJECT_STORES_SETTING, DailyTable, Lake, run_dates
 from hazecast.sources.merged import MergedTable
 from hazecast.sources.saved_models import current_version, new_version
 from hazecast.sources.tables import Tables
-from tests.support import assert_same_rows, day, file_states, frame, run_sql, view
+from tests.support import assert_same_rows, configured, day, file_states, frame, run_sql, view
 
 SCHEMA = schemas.record(ds=schemas.DATE, name=schemas.STRING)
 
@@ -28,9 +28,10 @@ def rows(spark):
     return lambda *pairs: frame(spark, SCHEMA, [(day(number), name) for number, name in pairs])
 
 
-@pytest.fixture
-def daily(spark, tmp_path) -> DailyTable:
-    return DailyTable(spark, str(tmp_path / "a table"), SCHEMA)
+@pytest.fixture(params=["s3a", "file"], ids=["with renames", "without renames"])
+def daily(spark, tmp_path, request):
+    with configured(spark, {OBJECT_STORES_SETTING: request.param}):
+        yield DailyTable(spark, str(tmp_path / "a table"), SCHEMA)
 
 
 def test_history_reads_both_kinds_of_folder_and_nothing_else(daily, rows):

@@ -1,6 +1,6 @@
 """Reports on a few rows whose answers can be worked out by hand."""
 
-from hazecast.plans import checks, dashboards
+from hazecast.plans import checks, dashboards, modelling
 from tests.support import NAN, assert_same_rows, day, instant, write_tables
 
 
@@ -54,3 +54,35 @@ def test_forecasts_are_held_against_the_same_utc_hour(spark, tmp_path):
     folder = write_tables(tmp_path, raw_forecasts=[forecast] * 2, raw_weather=weather + weather[:2])
     expected = [("temperature", 0, 1, 2.0, 2.0, 2.0), ("temperature", 6, 1, -4.0, 4.0, 4.0)]
     assert_same_rows(checks.weather_forecast_errors(spark, folder), expected)
+
+
+def test_the_pollution_forecast_is_held_against_later_readings_by_whole_days_of_lead(spark, tmp_path):
+    def air(air_id: int, fetched: float, hours: float, value: float) -> dict:
+        block = dict(pm2_5=value, time=f"{instant(2, hours):%Y-%m-%dT%H:%M}")
+        return dict(air_id=air_id, ds=day(2), fetched_at=instant(2, fetched), city_name="Alder", current=block)
+
+    # The forest learns the constant 10, because the reading of 500 was fetched together with the forecast.
+    earlier = [air(0, -1, -9, 10.0)] * 40 + [air(1, 0, -1, 500.0)]
+    later = [air(2, 9, 0.5, 4.0), air(2, 9, 0.5, 4.0), air(3, 9, 0.75, 10.0), air(4, 30, 23, 14.0)]
+    later += [air(5, 30, 24, 8.0), air(6, 30, 25, 1.0), air(7, 30, 26, NAN)]
+    block = dict(temperature=1.0, windspeed=1.0, precipitation=0.0)
+    weather = dict(weather_id=0, ds=day(2), fetched_at=instant(2, -1), city_name="Alder", current_weather=block)
+    local_times = [f"{instant(2, hours + 2):%Y-%m-%dT%H:%M}" for hours in (-1, 0, 23, 24, 25, 26, 27)]
+    hourly = dict(time=local_times, temperature=[5.0] * 7, windspeed=[5.0] * 7, precipitation=[0, 0, 0, 0, NAN, 0, 0])
+    forecast = dict(forecast_id=1, fetched_at=instant(2), city_name="Alder", utc_offset_seconds=7200, hourly=hourly)
+    folder = write_tables(tmp_path, raw_air=earlier + later, raw_weather=[weather], forecast_history=[forecast] * 2)
+
+    expected = [(0, 2, 10.5, 10.0, -0.5, 3.5, 12.5**0.5), (1, 1, 8.0, 10.0, 2.0, 2.0, 2.0)]
+    assert_same_rows(modelling.pollution_forecast_errors(spark, folder), expected)
+
+
+def test_a_constant_factor_has_no_lagged_correlation_however_often_it_was_read(spark, tmp_path):
+    air, weather = [], []
+    for city in range(9):
+        shared = dict(ds=day(1), city_name=f"City {city}")
+        air.append(dict(shared, air_id=city, current=dict(pm2_5=float(city))))
+        block = dict(temperature=12.3, windspeed=-2.0 * city)
+        weather += [dict(shared, weather_id=10 * city + more, current_weather=block) for more in range(city % 3 + 1)]
+    found = dashboards.lagged_weather_correlation(spark, write_tables(tmp_path, raw_air=air, raw_weather=weather))
+    expected = [("temperature", 0, 9, None), ("windspeed", 0, 9, -1.0), ("precipitation", 0, 0, None)]
+    assert_same_rows(found.where("lag_days = 0"), expected)
