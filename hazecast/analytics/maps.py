@@ -45,7 +45,7 @@ def city_map(scored: DataFrame) -> DataFrame:
 
 
 def map_by_scope(scored: DataFrame) -> DataFrame:
-    """Mean and peak PM2.5 overall, per run date and per city. A city has its last run date's greatest valid position."""
+    """Mean and peak PM2.5 overall, per run date and per city. A city lies at its last day's greatest valid position."""
     place = F.max(F.when(is_valid_position(), F.struct("run_date", "latitude", "longitude")))
     levels = summarize_by_scope(
         scored.where(is_finite("value")).withColumn("run_date", F.col("ds")),

@@ -23,7 +23,7 @@ def _sized_files(lake: Lake, feed: Feed, days: Sequence[date]) -> DataFrame:
     """All files in a feed's raw folder, of any day, by their path under its usual name. None is opened."""
     file_system, location = files.locate(lake.spark, lake.path(feed.raw))
     folders = [lake.path(feed.raw)] if file_system.exists(location) else []
-    listed = lake.spark.read.load(folders, "binaryFile", "path string, length bigint", recursiveFileLookup=True)
+    listed = lake.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
     inside = F.substr("path", F.lit(len(file_system.makeQualified(location).toString()) + 1))
     return listed.select(F.concat(F.lit(feed.raw.folder), inside).alias("path"), F.col("length").alias("size_bytes"))
 

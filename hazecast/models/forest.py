@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import weighted_mean
 from hazecast.session import run_concurrently
-from hazecast.workspace import materialize
+from hazecast.workspace import cached, materialize
 
 # What is predicted where nothing could be trained on.
 PLACEHOLDER_PREDICTION = 0.0

@@ -50,8 +50,8 @@ def test_readings_come_from_every_job_keep_their_ids_and_join_by_grid_cell(spark
     assert build_readings(lake, [day(1), day(2)]) == 15
     tables = reading_tables(lake)
     assert_same_rows(lake.table(AIR.rejected).read().select("item_index", "content"), [(2, "42")])
-    joined = joins.join_grid_cell_hour(spark, tables.folder).select("city_name", "value", "temperature", "windspeed")
-    assert_same_rows(joined, [("Cedar", 7.0, 3.0, 4.0)] * 2)
+    joined = joins.join_grid_cell_hour(spark, tables.folder).select("city_name", "value", "mean_temperature")
+    assert_same_rows(joined, [("Cedar", 7.0, 3.0)] * 2)
     assert_same_rows(tables.weather().select("precipitation").dropna(), [(0.5,)])
 
     before, second_day = rows_of(tables.air()), file_states(f"{lake.path(AIR.readings)}/ds={day(2)}")

@@ -81,8 +81,8 @@ def test_forest_has_ten_shallow_trees_and_is_repeatable(spark, sample_dir):
 
 @pytest.mark.parametrize("query", [lake_jobs.backfill_from_raw, modelling.forest_holdout_predictions])
 def test_predictions_do_not_depend_on_how_the_session_splits_its_work(spark, sample_dir, query):
-    other = spark.newSession()
-    for name, value in {**TINY_TASKS, "spark.sql.shuffle.partitions": 3, "spark.sql.files.maxPartitionBytes": 9000}.items():
+    other, splits = spark.newSession(), {"spark.sql.shuffle.partitions": 3, "spark.sql.files.maxPartitionBytes": 9000}
+    for name, value in (TINY_TASKS | splits).items():
         other.conf.set(name, value)
     assert_same_rows(query(other, sample_dir).toArrow(), query(spark, sample_dir))
 
