@@ -19,7 +19,11 @@ Store = Callable[[DataFrame], DataFrame]
 ROW_KEY = ("doc_id", "text_hash")
 NO_ID = 2**63 - 1
 
-_DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What holds while a step is stored, unless the session says otherwise.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _SMALL_SPLIT_BYTES = 2**22
 
 
@@ -35,12 +39,14 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def _write_step(rows: DataFrame, folder: str) -> DataFrame:
     settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLES_SETTING)
-    settings.set(_DROP_SHUFFLES_SETTING, "true")
+    unset = [name for name in _STEP_SETTINGS if settings.get(name, None) is None]
     try:
+        for name in unset:
+            settings.set(name, _STEP_SETTINGS[name])
         rows.write.parquet(folder, compression="zstd")
     finally:
-        settings.set(_DROP_SHUFFLES_SETTING, before)
+        for name in unset:
+            settings.unset(name)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
