@@ -44,8 +44,12 @@ from hazecast.llm.words import NOT_BLANK, shingle_hashes, split_words
 from hazecast.operators.components import connected_components
 from hazecast.session import estimated_bytes
 
-_INPUT_BYTES_PER_BUCKET = 2**22
+_PACKED = "bucket long, owners binary, values binary"
+# A bucket stands for this many bytes of input at most, and a partition gets enough buckets to even out their sizes.
+_BUCKET_BYTES = 2**22
+_BUCKETS_PER_PARTITION = 16
 _MAX_BUCKETS = 2**26
+_ENTRIES_AT_ONCE = 2**20
 _MATRIX_CELLS = 2**21
 
 
@@ -87,55 +91,71 @@ def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[firsts], np.searchsorted(firsts, bounds)
 
 
+def _pack(hashes: np.ndarray, buckets: int, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Deal document ids, each with a 32-bit value, into buckets by `hashes`. A bucket's entries share one row."""
+    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bounds = arrays.run_bounds(bucket[order])
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
+            "owners": arrays.binary_rows(owners[order], bounds),
+            "values": arrays.binary_rows(values.astype(np.uint32)[order], bounds),
+        }
+    )
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The bucket, owner and value of every entry, a bounded number of whole buckets at a time."""
+    for rows, groups in whole_groups(batches, ["bucket"]):
+        entries = pc.binary_length(rows["values"]).to_numpy() // 4
+        for part in arrays.balanced_slices(np.add.reduceat(entries, groups[:-1]), _ENTRIES_AT_ONCE):
+            held = slice(groups[part.start], groups[part.stop])
+            owners, values = (arrays.flat_bytes(rows[name][held])[0] for name in ("owners", "values"))
+            yield np.repeat(rows["bucket"][held].to_numpy(), entries[held]), owners.view(np.int64), values.view(np.uint32)
+
+
 def _deal_shingles(size: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the shingles of a batch by bucket. Two occurrences prove one shared, so a frequent one isn't a hot key."""
+    """Deal out the shingles of each batch. Two occurrences prove one shared, so a frequent one isn't a hot key."""
     for batch in text_batches(batches):
         hashes, bounds = _shingle_sets(batch["text"], size)
-        owners = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
         order = np.argsort(hashes)
         ascending, needed = hashes[order], np.ones(len(hashes), bool)
         needed[order[2:][ascending[2:] == ascending[:-2]]] = False
-        bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        order = order[needed[order]]
-        bounds = arrays.run_bounds(bucket[order])
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
-                "shingles": arrays.binary_rows(hashes[order].astype(np.uint32), bounds),
-                "owners": arrays.binary_rows(owners[order], bounds),
-            }
-        )
+        hashes, owners = hashes[needed], np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))[needed]
+        yield _pack(hashes, buckets, owners, hashes)
 
 
-def _count_lone_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, groups in whole_groups(batches, ["bucket"]):
-        shingles, byte_bounds = arrays.flat_bytes(rows["shingles"])
-        bounds, owners = byte_bounds // 4, arrays.flat_bytes(rows["owners"])[0].view(np.int64)
-        buckets, lone = rows["bucket"].to_numpy() << 32, []
-        for part in arrays.balanced_slices(np.diff(bounds[groups]), _MATRIX_CELLS // 2):
-            first, last = groups[part.start], groups[part.stop]
-            held = slice(bounds[first], bounds[last])
-            keys = np.repeat(buckets[first:last], np.diff(bounds[first : last + 1])) | shingles.view(np.uint32)[held]
-            order = np.argsort(keys)
-            runs = arrays.run_bounds(keys[order])
-            lone.append(owners[held][order[runs[:-1][np.diff(runs) == 1]]])
-        doc_ids, counts = np.unique(np.concatenate(lone), return_counts=True)
-        yield pa.record_batch({"doc_id": doc_ids, "lone": counts})
+def _find_lone(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, by owner, the shingles that are alone in their bucket, and deal those counts out by owner."""
+    for bucket, owners, shingles in _unpack(batches):
+        keys = bucket << 32 | shingles
+        order = np.argsort(keys)
+        runs = arrays.run_bounds(keys[order])
+        owners, counts = np.unique(owners[order[runs[:-1][np.diff(runs) == 1]]], return_counts=True)
+        yield _pack(arrays.mix(owners.view(np.uint64)), buckets, owners, counts)
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, owners, counts in _unpack(batches):
+        encoded = pa.array(owners).dictionary_encode()
+        totals = np.bincount(encoded.indices.to_numpy(), counts).astype(np.int64)
+        yield pa.record_batch({"doc_id": encoded.dictionary, "lone": totals})
 
 
 def _lone_shingles(texts: DataFrame, size: int) -> DataFrame:
     """Per `doc_id`, at least how many of its shingles occur nowhere else. Shortened hashes can only lower it."""
+
+    def by_bucket(packed: DataFrame) -> DataFrame:
+        return packed.repartition("bucket").sortWithinPartitions("bucket")
+
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(max(4 * partitions, estimated_bytes(texts) // _INPUT_BYTES_PER_BUCKET), _MAX_BUCKETS)
-    deal = partial(_deal_shingles, size, buckets)
-    dealt = spread(texts).mapInArrow(deal, "bucket long, shingles binary, owners binary")
-    counted = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    counted = counted.mapInArrow(_count_lone_shingles, "doc_id long, lone long")
+    buckets = min(max(_BUCKETS_PER_PARTITION * partitions, estimated_bytes(texts) // _BUCKET_BYTES), _MAX_BUCKETS)
+    shingles = spread(texts).mapInArrow(partial(_deal_shingles, size, buckets), _PACKED)
+    counts = by_bucket(shingles).mapInArrow(partial(_find_lone, buckets), _PACKED)
+    counted = by_bucket(counts).mapInArrow(_add_counts, "doc_id long, lone long")
     # The counts of rows that share an id can't be told apart, so such rows get none.
-    with_rows = counted.unionByName(texts.select("doc_id"), allowMissingColumns=True)
-    totals = with_rows.groupBy("doc_id").agg(F.sum("lone").alias("lone"), F.count_if(F.isnull("lone")).alias("rows"))
-    return totals.where("rows = 1").drop("rows")
+    return counted.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
 
 
 def _describe_sets(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
