@@ -63,7 +63,7 @@ class JoinSettings:
     shingle_words: int = 5
     threshold: float = 0.8
     orders: int = 3
-    block_sets: int = 512
+    block_sets: int = 128
     block_shingles: int = 2**19
 
     def __post_init__(self):
