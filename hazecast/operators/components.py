@@ -12,7 +12,9 @@ from hazecast.workspace import materialize
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return edges.join(least, "node")
+    # Wrapping the key puts a shuffle right below both sides, which lets adaptive execution split the edges of a hub.
+    wrapped = F.struct("node").alias("key")
+    return edges.select("*", wrapped).join(least.select(wrapped, "least"), "key").drop("key")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
