@@ -174,11 +174,13 @@ class LanguageModel:
         return map_texts(text, self.identifier, "lang string, score double")
 
     def spans(self, text: ColumnOrName) -> Column:
-        """The stretches of one language, as `start` and `end` in UTF-8 bytes and `lang`. Without words there are none."""
+        """The stretches of one `lang`, with `start` and `end` in UTF-8 bytes. A text without words has none."""
         return map_texts(text, self.segmenter, "array<struct<start: long, end: long, lang: string>>")
 
 
-def _untrained(languages: Sequence[str], counts: np.ndarray, words: np.ndarray, settings: LanguageSettings):
+def _untrained(
+    languages: Sequence[str], counts: np.ndarray, words: np.ndarray, settings: LanguageSettings
+) -> LanguageModel:
     """A field without weights, whose lexicon comes from the `counts` of each of the `words` in each language."""
     listed, size = counts >= settings.lexicon_count, len(languages)
     entries = np.flatnonzero(listed.any(axis=1))

@@ -175,9 +175,10 @@ class LicenseScanner:
             covering = [chain for chain in chains if chain.covered / self.sizes[number] >= self.catalog.min_coverage]
             for covered, start, end, _ in _without_overlaps(covering):
                 notices[text].append(Finding(self.labels[number], start, end, covered / self.sizes[number]))
-        in_order = ([sorted(row, key=lambda found: (found.start, found)) for row in rows] for rows in (phrases, notices))
-        columns = [pa.array(np.diff(words.bounds)), *(pa.array(rows, pa.list_(_FINDING)) for rows in in_order)]
-        return pa.StructArray.from_arrays(columns, ["n_words", "phrases", "notices"])
+        for findings in (*phrases, *notices):
+            findings.sort(key=lambda finding: (finding.start, finding))
+        lists = [pa.array(rows, pa.list_(_FINDING)) for rows in (phrases, notices)]
+        return pa.StructArray.from_arrays([pa.array(np.diff(words.bounds)), *lists], ["n_words", "phrases", "notices"])
 
 
 def scan_licenses(text: ColumnOrName, catalog: LicenseCatalog = LicenseCatalog()) -> Column:

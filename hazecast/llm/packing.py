@@ -43,7 +43,9 @@ class PackingSettings:
             raise ValueError("The capacity and the number of length classes must be positive.")
 
 
-def _cut(tokenizer: TokenizerFile, settings: PackingSettings, batches: Iterator[pa.RecordBatch]):
+def _cut(
+    tokenizer: TokenizerFile, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encode = None
     for batch in text_batches(batches):
         encode = encode or tokenizer.encoder()

@@ -57,8 +57,8 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -115,7 +115,7 @@ GROUP BY page_id, host, path
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and list each piece with its place and a checksum of its ids."""
+    """Pack all documents into sequences of 2048 tokens, and list each piece with its place and its ids' checksum."""
     pieces = cut_pieces(_documents(spark, sf_dir), TokenizerFile.read(PACKING_TOKENIZER))
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
@@ -189,8 +189,8 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the bytes and tokens of every document, and tell whether it is longer than a sequence."""
-    tokens = count_tokens("text", TokenizerFile.read(COUNTING_TOKENIZER))
-    counted = spread(_documents(spark, sf_dir)).select("doc_id", _text_bytes().alias("n_bytes"), tokens.alias("n_tokens"))
+    tokens = count_tokens("text", TokenizerFile.read(COUNTING_TOKENIZER)).alias("n_tokens")
+    counted = spread(_documents(spark, sf_dir)).select("doc_id", _text_bytes().alias("n_bytes"), tokens)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

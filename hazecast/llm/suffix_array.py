@@ -60,7 +60,8 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarra
             before = waves[-1] - 1
             waves.append(before[induced[before] & (data[before] == byte)])
         unsorted = direct.get(byte, nothing)
-        bucket = np.concatenate([*waves, unsorted[np.argsort(heads[unsorted].view(f"V{depth}").ravel(), kind="stable")]])
+        by_comparison = np.argsort(heads[unsorted].view(f"V{depth}").ravel(), kind="stable")
+        bucket = np.concatenate([*waves, unsorted[by_comparison]])
         before = bucket - 1
         for later_byte, suffixes in _by_first_byte(data, before[induced[before] & (data[before] > byte)]):
             arrived[later_byte].append(suffixes)

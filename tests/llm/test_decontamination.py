@@ -22,12 +22,13 @@ def test_the_seeds_miss_no_overlap_even_when_the_filter_is_full(spark, monkeypat
     draw, items, texts = random.Random(1), [prose(seed, size) for seed, size in enumerate((7, 12, 15, 16, 30))], []
     for seed in range(100, 400):
         passage = [word if draw.random() < 0.85 else "changed" for word in draw.choice(items)]
-        texts.append(prose(seed, draw.randrange(3)) + passage[draw.choice([0, 0, 2]) :] + prose(-seed, draw.randrange(3)))
+        before, after = (prose(seed, draw.randrange(3)) for _ in range(2))
+        texts.append(before + passage[draw.choice([0, 0, 2]) :] + after)
     benchmark = frame(spark, SCHEMAS["benchmark"], enumerate(map(" ".join, items)))
-    found = find_overlaps(documents(spark, list(map(" ".join, texts))), benchmark).select("doc_id", "item_id").distinct()
+    found = find_overlaps(documents(spark, list(map(" ".join, texts))), benchmark)
     pairs = [(doc, item) for doc in range(300) for item in range(5) if overlap_by_brute_force(texts[doc], items[item])]
     assert 80 < len(pairs) < 220
-    assert_same_rows(found, pairs)
+    assert_same_rows(found.select("doc_id", "item_id").distinct(), pairs)
 
 
 def test_an_overlap_is_located_despite_case_punctuation_and_substitutions(spark):

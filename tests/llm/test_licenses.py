@@ -33,13 +33,15 @@ def test_matching_statistics_and_places_are_those_of_plain_searching(sequences,
 def test_phrases_count_where_they_overlap_or_lie_inside_each_other(spark):
     catalog = LicenseCatalog(phrases=[("long", "x y x"), ("short", "y x"), ("one", "y")], templates=[])
     [found] = findings(spark, ["X y x-y x z"], "phrases", catalog)
-    assert [place[:2] for place in found] == [("long", 0), ("one", 1), ("short", 1), ("long", 2), ("one", 3), ("short", 3)]
+    starts = [place[:2] for place in found]
+    assert starts == [("long", 0), ("one", 1), ("short", 1), ("long", 2), ("one", 3), ("short", 3)]
 
 
 def test_matches_chain_across_edits_but_not_out_of_order_or_far_apart(spark):
     catalog = LicenseCatalog(phrases=[], templates=[("made-up", " ".join(CLAUSES))])
     edited = [*CLAUSES[:10], "changed", *CLAUSES[11:20], "two", "added", *CLAUSES[20:30], *CLAUSES[33:]]
-    texts = [["intro", *edited], CLAUSES[20:] + CLAUSES[:20], [*CLAUSES[:20], *["filler"] * 13, *CLAUSES[20:]], 2 * CLAUSES]
+    swapped, apart = CLAUSES[20:] + CLAUSES[:20], [*CLAUSES[:20], *["filler"] * 13, *CLAUSES[20:]]
+    texts = [["intro", *edited], swapped, apart, 2 * CLAUSES]
     assert findings(spark, list(map(" ".join, texts)), "notices", catalog) == [
         [("made-up", 1, 40, 0.9)],
         [],
@@ -51,7 +53,8 @@ def test_matches_chain_across_edits_but_not_out_of_order_or_far_apart(spark):
 def test_every_default_template_finds_itself_even_after_a_very_long_text(spark):
     texts = [*(text for _, text in TEMPLATES), f"{text_of(1, 400_000)} Released under the MIT License.", *ODD_TEXTS]
     found = findings(spark, texts, "notices")
-    assert all((label, 0, 1.0) in [(*place[:2], place[3]) for place in own] for (label, _), own in zip(TEMPLATES, found))
+    for (label, _), own in zip(TEMPLATES, found):
+        assert (label, 0, 1.0) in [(name, start, coverage) for name, start, _, coverage in own]
     assert found[len(TEMPLATES) :] == [[("mit", 400_001, 400_005, 1.0)], *[[]] * len(ODD_TEXTS)]
 
 

@@ -18,7 +18,7 @@ def planted(spark, tmp_path_factory) -> str:
     texts[40] += f" {LEAK}"
     return write_corpus(
         tmp_path_factory.mktemp("planted"),
-        documents=[dict(doc_id=key, text=text, lang="xx", source="s", n_chars=len(text)) for key, text in enumerate(texts)],
+        documents=[dict(doc_id=key, text=text, lang="xx", n_chars=len(text)) for key, text in enumerate(texts)],
         labels=[dict(doc_id=key, toxic=int(key < 20)) for key in range(5, 60)],
         benchmark=[dict(item_id=0, text=LEAK)],
     )

@@ -29,7 +29,10 @@ def cut_by_brute_force(texts, length):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.sampled_from([0, 0, 1, 2, 255]), st.booleans()), min_size=8, max_size=80), st.integers(1, 8))
+@given(
+    marked=st.lists(st.tuples(st.sampled_from([0, 0, 1, 2, 255]), st.booleans()), min_size=8, max_size=80),
+    depth=st.integers(1, 8),
+)
 def test_induced_order_and_common_prefixes_are_those_of_plain_sorting(marked, depth):
     text = bytes(byte for byte, _ in marked)
     starts = np.flatnonzero([wanted for _, wanted in marked[: len(text) - depth + 1]])
@@ -43,7 +46,8 @@ def test_induced_order_and_common_prefixes_are_those_of_plain_sorting(marked, de
 @pytest.mark.parametrize("rule", [RepeatSettings(), RepeatSettings(200, anchor_fragments=3), RepeatSettings(21, 5)])
 def test_spans_are_those_of_brute_force_also_where_anchors_are_crowded(spark, tiny_tasks, rule):
     popular = text_of(0, 60)
-    texts = [f"{text_of(seed, 30)} {popular[seed % 7 : 190 + 3 * seed]}é{text_of(-seed - 99, 25)}" for seed in range(1, 60)]
+    quotes = {seed: popular[seed % 7 : 190 + 3 * seed] for seed in range(1, 60)}
+    texts = [f"{text_of(seed, 30)} {quote}é{text_of(seed + 99, 25)}" for seed, quote in quotes.items()]
     texts += [*ODD_TEXTS, "ab " * 500, text_of(70, 14_000) + popular + text_of(71, 9000), text_of(72, 50) * 2]
     found = find_repeated_spans(documents(spark, texts), rule).orderBy("doc_id").collect()
     assert [(list(map(tuple, row.repeated_spans)), row.kept_bytes) for row in found] == list(

@@ -19,7 +19,8 @@ INSULTS = ("blockhead", "numbskull", "wretched", "buffoon")
 @pytest.fixture(scope="module")
 def model():
     toxic = np.arange(600) % 3 == 0
-    sentences = [f"{text_of(seed, 4)} {INSULTS[seed % 4] * int(toxic[seed])} {text_of(seed + 999, 3)}" for seed in range(600)]
+    middles = [INSULTS[seed % 4] if insulting else "" for seed, insulting in enumerate(toxic)]
+    sentences = [f"{text_of(seed, 4)} {middle} {text_of(seed + 999, 3)}" for seed, middle in enumerate(middles)]
     return fit_on_sample(pa.array(sentences), toxic)
 
 

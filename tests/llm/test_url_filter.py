@@ -31,8 +31,8 @@ def test_the_automaton_agrees_with_trying_each_glob_in_turn(globs, strings):
 
 def test_bits_carry_from_word_to_word():
     automaton = GlobAutomaton([f"site{number}.org/*/{'x' * 70}?" for number in range(200)])
-    assert automaton.words > 200
-    assert list(automaton.first_matches([f"site{number}.org/a/{'x' * 71}" for number in range(201)])) == [*range(200), -1]
+    urls = [f"site{number}.org/a/{'x' * 71}" for number in range(201)]
+    assert automaton.words > 200 and list(automaton.first_matches(urls)) == [*range(200), -1]
 
 
 def test_the_first_set_then_the_longest_rule_then_the_earlier_one_decides(spark):
