@@ -116,11 +116,12 @@ class GroupedForests:
         """Prepare all groups in one pass. Each fit is then a distributed job on its own folder, several at a time."""
         stored = _store_rows(points, features, group, settings)
         values = sorted(row[group] for row in stored.select(group).distinct().collect())
-        vectors = assemble_features(features).transform(_in_fixed_layout(stored, features, settings))
 
         def fit_one(value: Hashable) -> RandomForestRegressionModel:
             regressor = settings.regressor().setPredictionCol(f"prediction_{values.index(value)}")
-            return regressor.fit(vectors.where(F.col(group) == value))
+            # Spark moves no filter past the assembler, so the group's folder has to be chosen before it.
+            own = _in_fixed_layout(stored.where(F.col(group) == value).drop(group), features, settings)
+            return regressor.fit(assemble_features(features).transform(own))
 
         return cls(group, features, dict(zip(values, run_concurrently(points.sparkSession, fit_one, values))))
 
