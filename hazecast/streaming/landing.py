@@ -12,6 +12,7 @@ from hazecast.operators.responses import (
     filter_successful_responses,
     tag_payload_with_site,
 )
+from hazecast.operators.skew import lookup_join
 from hazecast.session import allow_repeated_json_members
 from hazecast.sources.raw import listed_items
 from hazecast.streaming.sinks import LakeSink
@@ -23,16 +24,14 @@ def land_responses(sink: LakeSink, responses: DataFrame, sites: DataFrame) -> li
     allow_repeated_json_members(responses.sparkSession)
     catalog = sites.select("site_id", F.col("name").alias("city_name"), F.lit(True).alias("listed"))
     reason = F.when(F.col("listed").isNull(), "unlisted").otherwise(failure_reason())
-    # The stream keeps no state, so adaptive execution can split the answers of a site that floods it.
-    answers = responses.join(catalog, "site_id", "left").withColumn("reason", reason)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as judged:
+        with cached(lookup_join(batch, catalog, ["site_id"], "left").withColumn("reason", reason)) as judged:
             payloads = tag_payload_with_site(filter_successful_responses(judged))
             sink.append(payloads, LANDED_ANSWERS, batch_id, "feed", "ds")
             sink.append(filter_failed_responses(judged), FAILED_ANSWERS, batch_id, "ds")
 
-    return [sink.apply(answers, LANDED_ANSWERS, land)]
+    return [sink.apply(responses, LANDED_ANSWERS, land)]
 
 
 def format_air_files(sink: LakeSink, listing: DataFrame) -> list[StreamingQuery]:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazecast import schemas
-from hazecast.catalog import LIVE_FORMATTED_AIR, LIVE_REJECTED_AIR
+from hazecast.catalog import LANDED_ANSWERS, LIVE_FORMATTED_AIR, LIVE_REJECTED_AIR
 from hazecast.plans import sql, streams
 from hazecast.plans.registry import named_queries
 from hazecast.sources.lake import Lake
@@ -17,7 +17,7 @@ from hazecast.sources.tables import TABLE_SCHEMAS, Tables, TableStreams
 from hazecast.streaming import alerts, landing, readings, scoring
 from hazecast.streaming.sinks import LakeSink, wait_for
 from tests import awkward_tables
-from tests.support import arrow_table, assert_same_rows, day, file_states, instant, run_sql
+from tests.support import answers, arrow_table, assert_same_rows, day, file_states, instant, run_sql
 
 DELIVERIES = 3
 
@@ -149,3 +149,12 @@ def test_a_small_batch_of_many_cities_rewrites_no_stored_file(spark, name, sink,
     deliver_both_feeds(tmp_path, range(2000, 2040), 5.5)
     named_queries()[name](spark, str(tmp_path))
     assert stored and stored.items() < file_states(sink.lake.root).items()
+
+
+def test_the_answers_of_a_flooding_site_are_landed_by_several_tasks(spark, sink, tmp_path, tiny_tasks):
+    deliver(tmp_path, "sites", [dict(site_id=0, name="Alder")])
+    deliver(tmp_path, "feed_responses", [answers(1)[0] | {"response_id": number} for number in range(800)])
+    streams_in, sites = TableStreams(spark, str(tmp_path)), Tables(spark, str(tmp_path)).read("sites")
+    wait_for(landing.land_responses(sink, streams_in.read("feed_responses"), sites))
+    shares = [pq.read_metadata(path).num_rows for path in Path(sink.lake.path(LANDED_ANSWERS)).rglob("*.parquet")]
+    assert sum(shares) == 800 and max(shares) < 300
