@@ -7,6 +7,7 @@ seen before isn't encoded again. Counting returns only lengths: no id leaves the
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -23,7 +24,13 @@ from hazecast.llm.words import WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_ENCODED_AT_ONCE = 2**15
+_ENCODED_AT_ONCE = 2**12
+# Letters of ASCII and Latin-1. Normalising changes each on its own, and a run of them is one word.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+# For each byte, whether no blank character ends with it. The last such character is U+3000.
+_BLANK_ENDINGS = {blank.encode()[-1] for blank in map(chr, range(0x3001)) if blank.isspace()}
+_ENDS_NO_BLANK = bytes(byte not in _BLANK_ENDINGS for byte in range(256))
 # The word pattern of tokenizers that mark word ends. Like the byte-level pattern, it never joins across a safe place.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LOCAL_NORMALIZERS = (
@@ -33,14 +40,22 @@ _LOCAL_NORMALIZERS = (
 )
 
 
-def _byte_classes(*classes: bytes) -> bytes:
-    """A translation table that sets bit `i` for the bytes of class `i`."""
-    return bytes(sum(1 << bit for bit, members in enumerate(classes) if byte in members) for byte in range(256))
+def _safe_places(data: np.ndarray) -> np.ndarray:
+    """For each place between UTF-8 bytes, both ends included, whether no word pattern looks across it.
 
-
-# A place is safe between a visible ASCII character and a blank, and between an ASCII letter and a comma or full stop.
-_BEFORE_SAFE_PLACE = _byte_classes(bytes(range(0x21, 0x7F)), bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)]))
-_AFTER_SAFE_PLACE = _byte_classes(b" \n", b",.")
+    That holds between a visible character and a blank, between a letter and a comma or full stop, and between a
+    single line feed and a letter. Where the bytes next to a place leave this open, it doesn't count as safe.
+    """
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    starts_letter = letter.copy()
+    # The second byte of U+00C0 to U+00FF, but for the signs for times and division.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    visible, line_feed = letter | np.frombuffer(data.tobytes().translate(_ENDS_NO_BLANK), bool), data == ord("\n")
+    safe = np.zeros(len(data) + 1, bool)
+    safe[1:-1] = visible[:-1] & (line_feed | (data == ord(" ")))[1:]
+    safe[1:-1] |= letter[:-1] & ((data == ord(",")) | (data == ord(".")))[1:]
+    safe[2:-1] |= visible[:-2] & line_feed[1:-1] & starts_letter[2:]
+    return safe
 
 
 def _steps(component: dict | None, key: str) -> list[dict]:
@@ -67,6 +82,26 @@ def _starts_afresh(definition: dict) -> bool:
     )
 
 
+def _with_shortcut(tokenizer, bare_model) -> Callable[[list[str]], list]:
+    """A batch encoder that hands plain words straight to the model. Splitting them first would double their cost."""
+
+    def spelled(character: str) -> str:
+        normalized = tokenizer.normalizer.normalize_str(character) if tokenizer.normalizer else character
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+
+    spelling = {ord(character): spelled(character) for character in f" {_PLAIN_LETTERS}"}
+
+    def encode(segments: list[str]) -> list:
+        plain = list(map(_PLAIN_WORD.fullmatch, segments))
+        words = [segment.translate(spelling) for segment, is_plain in zip(segments, plain) if is_plain]
+        others = [segment for segment, is_plain in zip(segments, plain) if not is_plain]
+        words = iter(bare_model.encode_batch_fast(words, add_special_tokens=False))
+        others = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [next(words if is_plain else others) for is_plain in plain]
+
+    return encode
+
+
 @dataclass(frozen=True)
 class TokenizerFile:
     """The content of a vocabulary file, which travels with the tasks so that executors need no copy of it.
@@ -85,7 +120,8 @@ class TokenizerFile:
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{name} is neither a .json nor a .model file.")
         content = path.read_bytes()
-        return TokenizerFile(content, path.suffix == ".model", path.suffix == ".json" and _starts_afresh(json.loads(content)))
+        is_json = path.suffix == ".json"
+        return TokenizerFile(content, not is_json, is_json and _starts_afresh(json.loads(content)))
 
     def _load(self) -> Callable[[list[str]], Sequence]:
         """The library's batch encoder, without begin and end tokens, truncation or padding."""
@@ -102,14 +138,17 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda segments: tokenizer.encode_batch_fast(segments, add_special_tokens=False)
+        if not self.splittable:
+            return lambda segments: tokenizer.encode_batch_fast(segments, add_special_tokens=False)
+        return _with_shortcut(tokenizer, Tokenizer(tokenizer.model))
 
     def _batch_encoder(self) -> Callable[[list[str]], Iterator]:
         encode = self._load()
 
         def in_batches(segments: list[str]) -> Iterator:
             sizes = np.fromiter(map(len, segments), np.int64, len(segments)) + 1
-            return chain.from_iterable(encode(segments[part]) for part in arrays.balanced_slices(sizes, _ENCODED_AT_ONCE))
+            parts = arrays.balanced_slices(sizes, _ENCODED_AT_ONCE)
+            return chain.from_iterable(encode(segments[part]) for part in parts)
 
         return in_batches
 
@@ -118,10 +157,7 @@ class TokenizerFile:
         if not self.splittable:
             return texts, np.arange(len(texts) + 1)
         data, text_bounds = arrays.flat_bytes(texts)
-        raw = data.tobytes()
-        before, after = (np.frombuffer(raw.translate(side), np.uint8) for side in (_BEFORE_SAFE_PLACE, _AFTER_SAFE_PLACE))
-        safe = np.zeros(len(data) + 1, bool)
-        safe[1:-1] = before[:-1] & after[1:]
+        safe = _safe_places(data)
         safe[text_bounds] = True
         cuts = np.flatnonzero(safe)
         return arrays.binary_rows(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
