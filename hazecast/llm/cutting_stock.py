@@ -1,66 +1,87 @@
 """The cutting-stock problem on a histogram of sizes, by column generation (Gilmore and Gomory, 1961).
 
 A pattern says how many items of each size one bin takes. The linear program chooses how often to use each pattern, and
-a knapsack over its dual prices finds the pattern to try next. Its size follows the capacity, not the number of items.
+a knapsack over its dual prices finds the patterns to try next. Its size follows the capacity, not the number of items.
 """
 
 import numpy as np
 
 Plan = list[tuple[np.ndarray, int]]
 
-_EPSILON = 1e-9
-_PIVOTS_PER_SIZE = 40
+_EPSILON = 1e-7
+_MAX_PRICINGS = 200
 
 
-def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """Solve the unbounded knapsack for ascending `sizes` by dynamic programming over the room that is used."""
-    worth, last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each of the ascending `sizes`, the most valuable pattern that holds it.
+
+    This is the unbounded knapsack, solved by dynamic programming over the room that a pattern may use.
+    """
+    worth, within = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)), np.int64)
     for room, fitting in enumerate(np.searchsorted(sizes, np.arange(capacity + 1), "right").tolist()):
         if fitting:
             options = worth[room - sizes[:fitting]] + prices[:fitting]
             if options[item := options.argmax()] > 0:
-                worth[room], last_item[room] = options[item], item
+                worth[room], within[room] = options[item], within[room - sizes[item]]
+                within[room, item] += 1
+    return within[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
+
+
+def _largest_first(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
+    """Fill one bin with the largest of the available items that still fit."""
     pattern, room = np.zeros(len(sizes), np.int64), capacity
-    while (item := last_item[room]) >= 0:
-        pattern[item] += 1
-        room -= sizes[item]
+    while len(fitting := np.flatnonzero((available > pattern) & (sizes <= room))):
+        item = fitting[-1]
+        pattern[item] = min(available[item], room // sizes[item])
+        room -= pattern[item] * sizes[item]
     return pattern
 
 
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """A pattern per size to start from. Each is repeated until it uses up its size, so they are independent."""
+    patterns, left, unused = np.diag(capacity // sizes), demand.astype(float), np.ones(len(sizes), bool)
+    while unused.any():
+        held = np.flatnonzero(pattern := _largest_first(sizes, unused * capacity, capacity))
+        item = held[(left[held] / pattern[held]).argmin()]
+        left -= pattern * left[item] / pattern[item]
+        patterns[item], unused[item] = pattern, False
+    return patterns
+
+
 def solve_relaxation(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = 1e-4
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = 1e-6
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return patterns, as rows, and the fractional number of bins of each that meets the demand.
 
-    This is the revised simplex method, whose entering column comes from `best_pattern`. It stops when the bins are
-    within `tolerance` of a lower bound: the total size, or their number divided by the best pattern's price.
+    This is the revised simplex method, whose entering columns come from `best_patterns`. It stops when the bins are
+    within `tolerance` of a lower bound: the total size, or their number divided by the best pattern's price. Every
+    step meets the demand, so stopping after `_MAX_PRICINGS` costs at worst some bins.
     """
-    patterns = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
-    bins, by_size = inverse @ demand, sizes @ demand / capacity
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
-        prices = inverse.sum(axis=0)
-        entering = best_pattern(sizes, prices, capacity)
-        if bins.sum() <= (1 + tolerance) * max(by_size, bins.sum() / (prices @ entering)):
+    patterns = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    bins, prices, by_size = np.maximum(inverse @ demand, 0), inverse.sum(axis=0), sizes @ demand / capacity
+    for _ in range(_MAX_PRICINGS):
+        columns = best_patterns(sizes, prices, capacity)
+        if bins.sum() <= (1 + tolerance) * max(by_size, bins.sum() / (columns @ prices).max(initial=1)):
             break
-        direction = inverse @ entering
-        shrinking = np.flatnonzero(direction > _EPSILON)
-        leaving = shrinking[(bins[shrinking] / direction[shrinking]).argmin()]
-        row, step = inverse[leaving] / direction[leaving], bins[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
-        bins = np.maximum(bins - step * direction, 0)
-        patterns[leaving], inverse[leaving], bins[leaving] = entering, row, step
+        for entering in columns[np.argsort(-(columns @ prices))]:
+            if (gain := prices @ entering - 1) > _EPSILON:
+                held = np.flatnonzero(entering)
+                direction = inverse[:, held] @ entering[held]
+                shrinking = np.flatnonzero(direction > _EPSILON)
+                leaving = shrinking[(bins[shrinking] / direction[shrinking]).argmin()]
+                row, step = inverse[leaving] / direction[leaving], bins[leaving] / direction[leaving]
+                moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
+                inverse[moved] -= np.outer(direction[moved], row)
+                bins, prices = np.maximum(bins - step * direction, 0), prices - gain * row
+                patterns[leaving], inverse[leaving], bins[leaving] = entering, row, step
     return patterns, bins
 
 
 def _first_fit_decreasing(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Plan:
     plan, left = [], demand.copy()
     while left.any():
-        pattern, room = np.zeros_like(left), capacity
-        while len(fitting := np.flatnonzero((left > pattern) & (sizes <= room))):
-            item = fitting[-1]
-            pattern[item] = min(left[item], room // sizes[item])
-            room -= pattern[item] * sizes[item]
+        pattern = _largest_first(sizes, left, capacity)
         plan.append((pattern, bins := int((left[pattern > 0] // pattern[pattern > 0]).min())))
         left -= bins * pattern
     return plan

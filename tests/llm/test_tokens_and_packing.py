@@ -13,13 +13,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hazecast.llm import queries
-from hazecast.llm.cutting_stock import best_pattern, plan_bins
+from hazecast.llm.cutting_stock import best_patterns, plan_bins
 from hazecast.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from hazecast.llm.tokens import FOLDER_VARIABLE, TokenizerFile, count_tokens
 from tests.llm.support import ODD_TEXTS, column_of, documents, read_rows, text_of, with_clashing_columns
 from tests.support import assert_same_rows
 
-TRICKY_PARTS = ["a", "Z", "é", "\u0301", "Σ", " ", "  ", "\n", "\t", "\u00a0", ".", ",", "'s", "7", "<|endoftext|>", "語"]
+TRICKY_PARTS = [*"aZéÀµß×\u0301Σ \n\t\x1f\u00a0\u3000.,7語", "  ", "'s", "<|endoftext|>"]
 
 
 def library_encoder(name: str):
@@ -36,7 +36,7 @@ def test_splitting_at_safe_places_changes_no_token(name):
     count, encode = tokenizer.counter(), tokenizer.encoder()
     assert tokenizer.splittable == name.endswith(".json")
 
-    @settings(deadline=None, max_examples=300)
+    @settings(deadline=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS), max_size=25).map("".join), min_size=1, max_size=6))
     def compare(texts):
         ids, bounds = encode(pa.array(texts))
@@ -67,11 +67,12 @@ def test_the_counting_query_matches_the_library(spark, corpus):
 
 
 @given(st.lists(st.floats(-1, 1), min_size=3, max_size=3))
-def test_the_knapsack_finds_the_best_pattern(prices):
+def test_the_knapsack_finds_the_best_pattern_with_each_size(prices):
     sizes = np.array([3, 5, 7])
-    best = max(np.dot(counts, prices) for counts in product(range(7), repeat=3) if np.dot(counts, sizes) <= 20)
-    pattern = best_pattern(sizes, np.array(prices), 20)
-    assert pattern @ sizes <= 20 and pattern @ prices == pytest.approx(best)
+    fitting = [counts for counts in product(range(7), repeat=3) if np.dot(counts, sizes) <= 20]
+    for item, pattern in enumerate(best_patterns(sizes, np.array(prices), 20)):
+        best = max(np.dot(counts, prices) for counts in fitting if counts[item])
+        assert pattern[item] and pattern @ sizes <= 20 and pattern @ prices == pytest.approx(best)
 
 
 @settings(deadline=None)
@@ -115,7 +116,8 @@ def test_the_packing_query_holds_every_id_once_with_little_padding(spark, corpus
 
 
 def test_sequences_give_back_every_row_also_with_null_and_repeated_ids(spark, tiny_tasks):
-    rule, whole = PackingSettings(capacity=100, end_id=50256, length_classes=16), library_encoder(queries.PACKING_TOKENIZER)
+    rule = PackingSettings(capacity=100, end_id=50256, length_classes=16)
+    whole = library_encoder(queries.PACKING_TOKENIZER)
     texts = [*(text_of(seed, seed % 30) for seed in range(80)), *["same"] * 200, None]
     ids = [None, *range(1, 80), *[500] * 201]
     docs = with_clashing_columns(documents(spark, texts, ids))
