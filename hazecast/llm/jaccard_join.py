@@ -45,10 +45,9 @@ from hazecast.operators.components import connected_components
 from hazecast.session import estimated_bytes
 
 _PACKED = "bucket long, owners binary, values binary"
-# A bucket stands for this many bytes of input at most, and a partition gets enough buckets to even out their sizes.
-_BUCKET_BYTES = 2**22
-_BUCKETS_PER_PARTITION = 16
-_MAX_BUCKETS = 2**26
+# A bucket stands for about this many bytes of input. Small buckets even out the partitions that they are dealt to.
+_BUCKET_BYTES = 2**19
+_MIN_BUCKETS, _MAX_BUCKETS = 2**8, 2**28
 _ENTRIES_AT_ONCE = 2**20
 _MATRIX_CELLS = 2**21
 
@@ -112,7 +111,8 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         for part in arrays.balanced_slices(np.add.reduceat(entries, groups[:-1]), _ENTRIES_AT_ONCE):
             held = slice(groups[part.start], groups[part.stop])
             owners, values = (arrays.flat_bytes(rows[name][held])[0] for name in ("owners", "values"))
-            yield np.repeat(rows["bucket"][held].to_numpy(), entries[held]), owners.view(np.int64), values.view(np.uint32)
+            buckets = np.repeat(rows["bucket"][held].to_numpy(), entries[held])
+            yield buckets, owners.view(np.int64), values.view(np.uint32)
 
 
 def _deal_shingles(size: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +149,7 @@ def _lone_shingles(texts: DataFrame, size: int) -> DataFrame:
     def by_bucket(packed: DataFrame) -> DataFrame:
         return packed.repartition("bucket").sortWithinPartitions("bucket")
 
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(max(_BUCKETS_PER_PARTITION * partitions, estimated_bytes(texts) // _BUCKET_BYTES), _MAX_BUCKETS)
+    buckets = min(max(estimated_bytes(texts) // _BUCKET_BYTES, _MIN_BUCKETS), _MAX_BUCKETS)
     shingles = spread(texts).mapInArrow(partial(_deal_shingles, size, buckets), _PACKED)
     counts = by_bucket(shingles).mapInArrow(partial(_find_lone, buckets), _PACKED)
     counted = by_bucket(counts).mapInArrow(_add_counts, "doc_id long, lone long")
