@@ -6,13 +6,14 @@ Processing of String Similarity Join", 2013). The job runs in four steps, none o
 
 1. Count each document's shingles that occur in no other. They come first in the order by frequency, so a document
    whose prefix they fill has no partner. That settles most of a corpus with a shuffle of a few bytes per shingle.
-2. Merge equal sets among the rest, and sort each set by the exact frequency of its shingles.
+2. Merge equal sets among the rest, and sort each set by the exact frequency of its shingles. Then merge the variants
+   of a template: sets of one size that differ only in shingles that no other set has.
 3. Deal the sets into blocks of bounded size. A set meets another block only if it shares a prefix token with it.
 4. In each such meeting, a tile, intersect the filters of all orders and verify what is left. A tile returns link
    counts and a spanning forest, and the forests are united into components.
 
-Shingles are compared by 64-bit hashes. Counting the links within a group of distinct near copies takes time that
-grows with the square of its size, but is spread over tiles that each stay small.
+Shingles are compared by 64-bit hashes. Counting the links among near copies that neither merge removes takes
+time that grows with the square of their number, but is spread over tiles that each stay small.
 """
 
 from collections.abc import Iterator
@@ -191,10 +192,20 @@ def _order_by_frequency(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     ordered = members.join(shared, "shingle").groupBy("set_id").agg(ranked).join(sets.drop("shingles"), "set_id")
     prefix = (settings.prefix_length(F.col("size")) - F.col("size") + F.size("ranked")).cast("int").alias("prefix")
     columns = [F.col("ranked.shingle").alias("shingles"), F.col("ranked.frequency").alias("frequencies"), prefix]
-    return ordered.select("set_id", "doc_id", "size", "copies", *columns).where("prefix > 0")
+    template = F.struct("size", F.xxhash64("shingles").alias("hash"), F.hash("shingles").alias("other_hash"))
+    ordered = ordered.select("set_id", "doc_id", "digest", "size", "copies", *columns).where("prefix > 0")
+    return ordered.withColumns({"template": template, "shared": F.size("shingles").cast("long")})
 
 
-def _deal_into_blocks(ordered: DataFrame, settings: JoinSettings) -> DataFrame:
+def _merge_variants(ordered: DataFrame) -> DataFrame:
+    """Let the first set of each `template` stand for all. Any other set has equally much in common with each."""
+    first = F.min(F.struct("doc_id", "set_id")).alias("first")
+    alike = [F.first(name).alias(name) for name in ("size", "shingles", "frequencies", "prefix")]
+    merged = ordered.groupBy("template").agg(first, F.sum("copies").alias("copies"), *alike)
+    return merged.select("*", "first.*").drop("first")
+
+
+def _deal_into_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Give each set a `block`, and as `probes` the prefix tokens that another prefix has too.
 
     A set goes to its busiest prefix token, where its near copies go as well. The sets of a token that are too many for
@@ -203,7 +214,7 @@ def _deal_into_blocks(ordered: DataFrame, settings: JoinSettings) -> DataFrame:
     weight = F.greatest(F.size("shingles") / settings.block_shingles, F.lit(1 / settings.block_sets))
     # Whole numbers add up to the same load in any order, so that ties between tokens stay ties.
     weight = F.ceil(weight * 2**20).alias("weight")
-    postings = ordered.select("set_id", weight, F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
+    postings = sets.select("set_id", weight, F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
     loads = postings.groupBy("shingle").agg(F.sum("weight").alias("load"), F.count("*").alias("sets"))
     probing = postings.join(loads.where("sets > 1"), "shingle").groupBy("set_id")
     probing = probing.agg(F.max(F.struct("load", "shingle")).alias("top"), F.collect_list("shingle").alias("probes"))
@@ -211,13 +222,14 @@ def _deal_into_blocks(ordered: DataFrame, settings: JoinSettings) -> DataFrame:
     return probing.select("set_id", "probes", F.xxhash64("top.shingle", salt).alias("block"))
 
 
-def _tiles(ordered: DataFrame, blocks: DataFrame) -> DataFrame:
+def _tiles(sets: DataFrame, blocks: DataFrame) -> DataFrame:
     """Send each set to the tile `low`, `high` of its own block and every block that it shares a probe with."""
     probes = blocks.select("set_id", "block", F.explode("probes").alias("shingle"))
     reached = probes.select("shingle", F.col("block").alias("other")).distinct()
     tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     visits = probes.join(reached, "shingle").select("set_id", "block", *tile).distinct()
-    return visits.join(ordered, "set_id").repartition("low", "high").sortWithinPartitions("low", "high", "doc_id")
+    members = visits.join(sets.drop("template"), "set_id")
+    return members.repartition("low", "high").sortWithinPartitions("low", "high", "doc_id")
 
 
 def _prefixes_meet(owners: np.ndarray, tokens: np.ndarray, sets: int) -> np.ndarray:
@@ -302,17 +314,31 @@ def _link_tiles(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> It
         yield pa.record_batch({"node": nodes, "other": nodes.take(roots), "links": linked}).filter(linked > 0)
 
 
-def _link_sets(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
-    """Per `digest`: the least `component_id` that its documents reach, and the `n_links` of each."""
-    ordered = store(_order_by_frequency(sets, settings))
-    tiles = _tiles(ordered, store(_deal_into_blocks(ordered, settings)))
+def _link_templates(templates: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """Per `template`: its `documents`, the `links` of each to other templates, and the `least` id that they reach."""
+    tiles = _tiles(templates, store(_deal_into_blocks(templates, settings)))
     node = "struct<doc_id: long, set_id: long>"
     forests = store(tiles.mapInArrow(partial(_link_tiles, settings), f"node {node}, other {node}, links long"))
     components = connected_components(forests).select("node.set_id", "component.doc_id")
-    own = sets.select("set_id", "doc_id", "digest", (F.col("copies") - 1).alias("links"))
-    parts = own.unionByName(components, True).unionByName(forests.select("node.set_id", "links"), True)
-    totals = [F.max("digest").alias("digest"), F.min("doc_id").alias("component_id"), F.sum("links").alias("n_links")]
-    return parts.groupBy("set_id").agg(*totals)
+    parts = templates.select("set_id", "doc_id", "template", "copies", F.lit(0).alias("links"))
+    parts = parts.unionByName(components, True).unionByName(forests.select("node.set_id", "links"), True)
+    return parts.groupBy("set_id").agg(
+        F.max("template").alias("template"),
+        F.max("copies").alias("documents"),
+        F.sum("links").alias("links"),
+        F.min("doc_id").alias("least"),
+    )
+
+
+def _link_sets(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """Per `digest`: the least `component_id` that its documents reach, and the `n_links` of each."""
+    ordered, (above, below) = store(_order_by_frequency(sets, settings)), settings.ratio
+    variants = ordered.join(_link_templates(store(_merge_variants(ordered)), settings, store), "template")
+    variants_link = F.col("shared") * below >= (2 * F.col("size") - F.col("shared")) * above
+    links = F.col("links") + F.when(variants_link, F.col("documents") - F.col("copies")).otherwise(0)
+    to_others = variants.select("digest", "least", links.alias("links")).where("links > 0")
+    parts = to_others.union(sets.select("digest", "doc_id", F.col("copies") - 1))
+    return parts.groupBy("digest").agg(F.min("least").alias("component_id"), F.sum("links").alias("n_links"))
 
 
 def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -321,7 +347,8 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         counted = texts.join(store(_lone_shingles(texts, settings.shingle_words)).hint("merge"), "doc_id", "left")
         schema = "doc_id long, text_hash int, size long, digest binary, shingles array<long>"
         described = store(counted.mapInArrow(partial(_describe_sets, settings), schema))
-        linked = described.join(_link_sets(store(_distinct_sets(described)), settings, store), "digest", "left")
+        # With both sides stored, adaptive execution can split the rows of a text that has very many copies.
+        linked = described.join(store(_link_sets(store(_distinct_sets(described)), settings, store)), "digest", "left")
         return keep(
             linked.select(
                 *ROW_KEY,

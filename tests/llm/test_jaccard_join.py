@@ -26,7 +26,8 @@ def join_by_brute_force(texts, settings):
             if (number := waiting.pop()) not in components:
                 components[number] = first
                 waiting += partners[number]
-    return [(number, len(own), components[number], max(len(partners[number]) - 1, 0)) for number, own in enumerate(sets)]
+    links = [max(len(own) - 1, 0) for own in partners]
+    return [(number, len(own), components[number], links[number]) for number, own in enumerate(sets)]
 
 
 def drifting_copies(count: int) -> list[str]:
@@ -50,6 +51,17 @@ def test_the_join_finds_every_link_that_brute_force_finds(spark, tiny_tasks, set
     assert_same_rows(jaccard_join(documents(spark, texts), settings), join_by_brute_force(texts, settings))
 
 
+def test_variants_of_a_template_link_with_each_other_through_it_or_not_at_all(spark):
+    def variants(seed: int, own_words: int) -> list[str]:
+        stamps = (" ".join(f"{seed}-{copy}-{word}" for word in range(own_words)) for copy in range(30))
+        return [f"{text_of(seed, 104)} {stamp}" for stamp in stamps]
+
+    texts = [*variants(1, 2), *variants(2, 20), text_of(2, 104), *variants(3, 20), *variants(3, 20)[:2]]
+    expected = join_by_brute_force(texts, JoinSettings())
+    assert len({component for _, _, component, _ in expected}) == 32
+    assert_same_rows(jaccard_join(documents(spark, texts)), expected)
+
+
 def test_a_tie_with_the_threshold_links_and_links_chain(spark):
     texts = [" ".join(f"w{number}" for number in range(size)) for size in (100, 85, 73, 62)]
     joined = jaccard_join(documents(spark, texts), JoinSettings(shingle_words=1, threshold=0.85))
@@ -67,13 +79,14 @@ def test_further_orders_rule_out_candidates_of_the_first():
 def test_rows_with_null_and_shared_ids_are_judged_by_their_own_text(spark):
     first, second, third = (text_of(seed, 104) for seed in range(3))
     docs = documents(spark, [first, first, second, second + " more", third, first], [5, 5, 5, -1, None, None])
-    expected = [(5, 100, 5, 2), (5, 100, 5, 2), (5, 100, -1, 1), (-1, 101, -1, 1), (None, 100, None, 0), (None, 100, 5, 2)]
+    expected = [*[(5, 100, 5, 2)] * 2, (5, 100, -1, 1), (-1, 101, -1, 1), (None, 100, None, 0), (None, 100, 5, 2)]
     assert_same_rows(jaccard_join(with_clashing_columns(docs)), expected)
 
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     text = text_of(1, 100)
-    docs = with_clashing_columns(documents(spark, [text + " end", text, text, None, "", "other"], [9, 4, 4, 1, 2, None]))
+    texts, ids = [text + " end", text, text, None, "", "other"], [9, 4, 4, 1, 2, None]
+    docs = with_clashing_columns(documents(spark, texts, ids))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept, docs.where("doc_id IS DISTINCT FROM 9").distinct())
