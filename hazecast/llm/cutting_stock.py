@@ -37,15 +37,24 @@ def _largest_first(sizes: np.ndarray, available: np.ndarray, capacity: int) -> n
     return pattern
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A pattern per size to start from. Each is repeated until it uses up its size, so they are independent."""
-    patterns, left, unused = np.diag(capacity // sizes), demand.astype(float), np.ones(len(sizes), bool)
+def _exchange(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse of a basis whose pattern `leaving` gives way to the one that it maps to `direction`."""
+    row, moved = inverse[leaving] / direction[leaving], np.flatnonzero(np.abs(direction) > _EPSILON**2)
+    inverse[moved] -= np.outer(direction[moved], row)
+    inverse[leaving] = row
+
+
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A pattern per size to start from, and their inverse. Each uses up its size, so they are independent."""
+    patterns, inverse = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes))
+    left, unused = demand.astype(float), np.ones(len(sizes), bool)
     while unused.any():
         held = np.flatnonzero(pattern := _largest_first(sizes, unused * capacity, capacity))
         item = held[(left[held] / pattern[held]).argmin()]
         left -= pattern * left[item] / pattern[item]
         patterns[item], unused[item] = pattern, False
-    return patterns
+        _exchange(inverse, inverse[:, held] @ pattern[held], item)
+    return patterns, inverse
 
 
 def solve_relaxation(
@@ -57,8 +66,7 @@ def solve_relaxation(
     within `tolerance` of a lower bound: the total size, or their number divided by the best pattern's price. Every
     step meets the demand, so stopping after `_MAX_PRICINGS` costs at worst some bins.
     """
-    patterns = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    patterns, inverse = _greedy_basis(sizes, demand, capacity)
     bins, prices, by_size = np.maximum(inverse @ demand, 0), inverse.sum(axis=0), sizes @ demand / capacity
     for _ in range(_MAX_PRICINGS):
         columns = best_patterns(sizes, prices, capacity)
@@ -70,11 +78,10 @@ def solve_relaxation(
                 direction = inverse[:, held] @ entering[held]
                 shrinking = np.flatnonzero(direction > _EPSILON)
                 leaving = shrinking[(bins[shrinking] / direction[shrinking]).argmin()]
-                row, step = inverse[leaving] / direction[leaving], bins[leaving] / direction[leaving]
-                moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-                inverse[moved] -= np.outer(direction[moved], row)
-                bins, prices = np.maximum(bins - step * direction, 0), prices - gain * row
-                patterns[leaving], inverse[leaving], bins[leaving] = entering, row, step
+                step = bins[leaving] / direction[leaving]
+                _exchange(inverse, direction, leaving)
+                bins, prices = np.maximum(bins - step * direction, 0), prices - gain * inverse[leaving]
+                patterns[leaving], bins[leaving] = entering, step
     return patterns, bins
 
 

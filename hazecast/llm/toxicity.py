@@ -154,7 +154,8 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.nd
     solution = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):
         support = signed[signed @ solution < 1]
-        step = np.linalg.solve(support.T @ support + np.diag(ridge), support.sum(axis=0)) - solution
+        # Not `solve`: OpenBLAS's parallel LU can hang in a process that has forked, as one does to start Spark.
+        step = np.linalg.lstsq(support.T @ support + np.diag(ridge), support.sum(axis=0))[0] - solution
         if np.abs(step).max() < 1e-9:
             break
         solution = min((solution + step / 2**halvings for halvings in range(6)), key=loss)

@@ -1,3 +1,7 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -55,3 +59,18 @@ def test_a_sample_keeps_its_bounds_favours_rare_labels_and_ignores_the_layout(sp
     assert bounded_sample(labelled.repartition(3), bound) == sample
     with pytest.raises(ValueError, match="labels"):
         bounded_sample(labelled, SampleBound(10, 10_000, labels=1))
+
+
+@pytest.mark.parametrize(
+    "call",
+    ["plan_bins(np.arange(1, 257), np.arange(256, 0, -1), 256)", "fit_svm(np.eye(2, 150), np.array([1, -1]), 1)"],
+)
+def test_planning_and_fitting_end_in_a_process_that_has_forked_as_it_does_to_start_spark(call):
+    script = f"""
+import subprocess
+import numpy as np
+from hazecast.llm.cutting_stock import plan_bins
+from hazecast.llm.toxicity import fit_svm
+subprocess.run(["true"], preexec_fn=int)
+{call}"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=120)
