@@ -267,3 +267,30 @@ def test_forecast_follows_the_weather(spark, sample_dir):
     hours = modelling.forecast_pollution(spark, sample_dir).toArrow().to_pandas()
     fit = least_squares(complete_pairs(sample_dir, ["value", *ALL_THREE]), "value", ALL_THREE)
     assert np.corrcoef(hours.prediction, predict(fit, hours, ALL_THREE))[0, 1] >= 0.8
+
+
+def test_the_pollution_forecast_errs_about_as_much_as_a_linear_one(spark, sample_dir):
+    first_fetch = "(SELECT min(fetched_at) FROM forecast_history)"
+    known = f"""(
+        SELECT * FROM complete_pairs
+        WHERE isfinite(precipitation) AND fetched_at < {first_fetch}
+          AND weather_id IN (SELECT weather_id FROM raw_weather WHERE fetched_at < {first_fetch}))"""
+    entries = """(
+        SELECT (epoch_us(valid) - epoch_us(fetched_at)) // 86400000000 AS lead_days, *
+        FROM (SELECT *, try_strptime(local, '%Y-%m-%dT%H:%M') - to_seconds(coalesce(utc_offset_seconds, 0)) AS valid
+              FROM (SELECT city_name, fetched_at, utc_offset_seconds, unnest(hourly.time) AS local,
+                           unnest(hourly.temperature) AS temperature, unnest(hourly.windspeed) AS windspeed,
+                           unnest(hourly.precipitation) AS precipitation
+                    FROM (SELECT DISTINCT ON (forecast_id) * FROM forecast_history))) forecast
+        JOIN (SELECT city_name AS city, date_trunc('hour', timestamp_utc) AS hour_utc, avg(value) AS value
+              FROM air_once WHERE isfinite(value) GROUP BY ALL) measured
+          ON city = city_name AND hour_utc = date_trunc('hour', valid)
+        WHERE epoch_us(valid) >= epoch_us(fetched_at) AND isfinite(temperature + windspeed + precipitation))"""
+    fit = least_squares(view(sample_dir, known).to_pandas(), "value", ALL_THREE)
+    by_lead = dict(list(view(sample_dir, entries).to_pandas().groupby("lead_days")))
+    errors = modelling.pollution_forecast_errors(spark, sample_dir).collect()
+    assert_same_rows([row[:3] for row in errors], [(lead, len(own), own.value.mean()) for lead, own in by_lead.items()])
+    for row in errors:
+        own = by_lead[row.lead_days]
+        linear_error = np.sqrt(np.mean((predict(fit, own, ALL_THREE) - own.value) ** 2))
+        assert row.matches < 1000 or 0.7 < row.rmse / linear_error < 1.15
