@@ -5,9 +5,12 @@ Wherever a document and a benchmark item have the same seed, the two are laid si
 
 A Bloom filter of the benchmark's seeds, of bounded size, lets nearly all documents pass without a shuffle. The seeds
 that it doesn't rule out are joined with the benchmark's, so a benchmark of any size gives the same result.
+
+A stock phrase of many items would lay each of them beside every document that uses it. Its seeds are therefore
+lengthened by one nearby word, which each item picks from its rarest in such a way that no overlap is missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -16,12 +19,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm import arrays
 from hazecast.llm.batches import text_batches, valid_text
-from hazecast.llm.tables import ROW_KEY, interim_tables, join_by_row, keep, keyed_texts, own_columns, public_id, spread
+from hazecast.llm.tables import (
+    ROW_KEY,
+    Store,
+    interim_tables,
+    join_by_row,
+    keep,
+    keyed_texts,
+    own_columns,
+    public_id,
+    spread,
+)
 from hazecast.llm.words import LETTER_OR_DIGIT, masked_hashes, split_words
 
 _FILTER_BITS_PER_SEED = 256
@@ -29,6 +42,7 @@ _MAX_FILTER_BITS = 2**28
 # A seed sets the filter bits that its hash names from each of these offsets on.
 _PROBE_SHIFTS = (0, 18, 36)
 
+_ITEM_KEY = ("item", "item_words")
 _SEEDED = "words array<long>, seeds array<struct<seed: long, place: int>>"
 _OVERLAPS = "doc_id long, text_hash int, item long, start_word long, end_word long, item_word long, n_matching long"
 
@@ -40,11 +54,14 @@ class OverlapRule:
     An item with fewer words than that takes must be there whole, and one shorter than every mask is too short to tell.
     The `masks` must be lossless: wherever the substitutions fall, one of them fits between. The default ones are the
     heaviest three that a search found for twelve words in fifteen.
+
+    A seed with more than `seed_places` places in the benchmark is lengthened, which changes only the cost.
     """
 
     window: int = 15
     substitutions: int = 3
     masks: tuple[str, ...] = ("111111", "11001010011", "101001100101")
+    seed_places: int = 16
 
     def __post_init__(self):
         if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
@@ -54,6 +71,11 @@ class OverlapRule:
             if all(mask & sum(1 << place for place in changed) for mask in placed):
                 raise ValueError(f"The masks miss some overlaps with {self.substitutions} substitutions.")
 
+    @property
+    def earliest_window(self) -> int:
+        """Where the first window that can hold a seed starts, counted from the seed's place."""
+        return min(map(len, self.masks)) - self.window
+
 
 def _passing(seeds: np.ndarray, bloom: np.ndarray | None) -> np.ndarray:
     """The places of the seeds that the filter doesn't rule out."""
@@ -98,10 +120,54 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     return bloom.view(np.uint8)
 
 
-def _alignments(suspects: DataFrame, items: DataFrame, item_seeds: DataFrame) -> DataFrame:
+def _lengthened(texts: DataFrame, keys: Sequence[str], crowded: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each crowded seed of the texts as `longer` ones: one for the `offset` of every word in a window with it."""
+    seeds = texts.select(*keys, F.inline("seeds")).join(crowded, "seed", "left_semi")
+    by_text = seeds.groupBy(*keys).agg(F.collect_list(F.struct("seed", "place")).alias("seeds"))
+    offsets = F.sequence(F.lit(rule.earliest_window), F.lit(rule.window - 1))
+
+    def with_neighbours(seed: Column) -> Column:
+        nearby = F.transform(offsets, lambda offset: F.struct(offset, F.get("words", seed["place"] + offset)))
+        return seed.withField("nearby", nearby.cast("array<struct<offset: int, word: long>>"))
+
+    seeds = by_text.join(texts.drop("seeds"), list(keys)).select(*keys, F.inline(F.transform("seeds", with_neighbours)))
+    nearby = seeds.select(*keys, "seed", "place", F.inline("nearby")).where("word IS NOT NULL")
+    return nearby.withColumn("longer", F.xxhash64("seed", "offset", "word"))
+
+
+def _rarest(lengthened: DataFrame, rule: OverlapRule) -> DataFrame:
+    """In each window around an item's seed, the rarest `longer` seeds: one more than there may be words that differ."""
+    counted = lengthened.join(lengthened.groupBy("longer").count(), "longer")
+    ranked = F.sort_array(F.collect_list(F.struct("count", "offset", "longer"))).alias("ranked")
+    needed = F.least("item_words", F.lit(rule.window - rule.substitutions))
+
+    def within(start: Column) -> Column:
+        inside = F.filter("ranked", lambda entry: entry["offset"].between(start, start + rule.window - 1))
+        return F.slice(inside["longer"], 1, F.greatest(F.size(inside) - needed + 1, F.lit(0)))
+
+    chosen = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(rule.earliest_window), F.lit(0)), within)))
+    seeds = counted.groupBy(*_ITEM_KEY, "seed", "place").agg(ranked)
+    return seeds.select(*_ITEM_KEY, "place", F.explode(chosen).alias("longer"))
+
+
+def _seed_hits(suspects: DataFrame, items: DataFrame, rule: OverlapRule, store: Store) -> DataFrame:
+    """The `place` in a document and the `item_place` of the seeds that the two have in common."""
+    doc_seeds, item_seeds = suspects.select(*ROW_KEY, F.inline("seeds")), items.select(*_ITEM_KEY, F.inline("seeds"))
+    crowded = item_seeds.groupBy("seed").count().where(F.col("count") > rule.seed_places)
+    if not crowded.isEmpty():
+        crowded = store(crowded)
+
+        def replaced(seeds: DataFrame, longer: DataFrame) -> DataFrame:
+            longer = longer.withColumn("seed", F.col("longer")).select(*seeds.columns)
+            return seeds.join(crowded, "seed", "left_anti").unionByName(longer)
+
+        doc_seeds = replaced(doc_seeds, _lengthened(suspects, ROW_KEY, crowded, rule))
+        item_seeds = replaced(item_seeds, store(_rarest(store(_lengthened(items, _ITEM_KEY, crowded, rule)), rule)))
+    return doc_seeds.join(item_seeds.withColumnRenamed("place", "item_place"), "seed")
+
+
+def _alignments(suspects: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
     """Every way that a common seed lays an item beside a document, with the words that then face each other."""
-    doc_seeds = suspects.select(*ROW_KEY, F.inline("seeds"))
-    hits = doc_seeds.join(item_seeds.withColumnRenamed("place", "item_place"), "seed")
     shift = F.col("place") - F.col("item_place")
     starts = [F.greatest(shift, F.lit(0)).alias("doc_from"), F.greatest(-shift, F.lit(0)).alias("item_from")]
     aligned = hits.select(*ROW_KEY, "item", "item_words", *starts).distinct()
@@ -144,14 +210,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     with interim_tables(spark) as store:
         texts = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
         items = texts.mapInArrow(partial(_seed_texts, rule, None), f"item_id long, {_SEEDED}")
-        items = store(items.withColumn("item", F.monotonically_increasing_id()))
-        item_seeds = items.select("item", F.size("words").alias("item_words"), F.inline("seeds"))
-        bloom = spark.sparkContext.broadcast(_bloom_filter(item_seeds))
+        items = store(items.withColumns({"item": F.monotonically_increasing_id(), "item_words": F.size("words")}))
+        bloom = spark.sparkContext.broadcast(_bloom_filter(items.select(F.inline("seeds"))))
 
         texts = spread(keyed_texts(docs)).withColumn("text", valid_text())
         suspects = texts.mapInArrow(partial(_seed_texts, rule, bloom), f"doc_id long, text_hash int, {_SEEDED}")
-        aligned = _alignments(store(suspects.dropDuplicates(list(ROW_KEY))), items, item_seeds)
+        suspects = store(suspects.dropDuplicates(list(ROW_KEY)))
         bloom.unpersist()
+        aligned = _alignments(suspects, items, _seed_hits(suspects, items, rule, store))
         overlaps = aligned.mapInArrow(partial(_verify, rule), _OVERLAPS)
         return keep(overlaps.join(items.select("item", "item_id"), "item"))
 

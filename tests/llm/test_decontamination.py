@@ -16,8 +16,8 @@ def overlap_by_brute_force(words, item):
     return False
 
 
-@pytest.mark.parametrize("filter_bits", [2**28, 64])
-def test_the_seeds_miss_no_overlap_even_when_the_filter_is_full(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(("filter_bits", "seed_places"), [(2**28, 16), (64, 16), (2**28, 0)])
+def test_no_overlap_is_missed_with_a_full_filter_or_all_seeds_lengthened(spark, monkeypatch, filter_bits, seed_places):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", filter_bits)
     draw, items, texts = random.Random(1), [prose(seed, size) for seed, size in enumerate((7, 12, 15, 16, 30))], []
     for seed in range(100, 400):
@@ -25,12 +25,32 @@ def test_the_seeds_miss_no_overlap_even_when_the_filter_is_full(spark, monkeypat
         before, after = (prose(seed, draw.randrange(3)) for _ in range(2))
         texts.append(before + passage[draw.choice([0, 0, 2]) :] + after)
     benchmark = frame(spark, SCHEMAS["benchmark"], enumerate(map(" ".join, items)))
-    found = find_overlaps(documents(spark, list(map(" ".join, texts))), benchmark)
+    found = find_overlaps(documents(spark, list(map(" ".join, texts))), benchmark, OverlapRule(seed_places=seed_places))
     pairs = [(doc, item) for doc in range(300) for item in range(5) if overlap_by_brute_force(texts[doc], items[item])]
     assert 80 < len(pairs) < 220
     assert_same_rows(found.select("doc_id", "item_id").distinct(), pairs)
 
 
+def test_a_stock_phrase_does_not_pair_all_its_items_with_all_its_documents(spark, monkeypatch):
+    def own(name: str, size: int) -> list[str]:
+        return [f"{name}x{at}" for at in range(size)]
+
+    def counting(suspects, items, hits):
+        met.append(hits.select("doc_id", "item").distinct().count())
+        return align(suspects, items, hits)
+
+    phrase, align, met = prose(1, 11), decontamination._alignments, []
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    items = [own(f"lead{number}", number % 6) + phrase + own(f"item{number}", 9) for number in range(60)]
+    texts = [own(f"start{number}", number % 5) + phrase + own(f"text{number}", 5) for number in range(60)]
+    # The twelfth common word is the last of a window, one beyond it, and the first of a window.
+    texts[:3] = [*phrase, *"abc", "item7x3"], [*phrase, *"abcd", "item8x4"], ["lead4x0", *"abc", *phrase]
+    benchmark = frame(spark, SCHEMAS["benchmark"], enumerate(map(" ".join, items)))
+    found = find_overlaps(documents(spark, list(map(" ".join, texts))), benchmark)
+    assert_same_rows(found.select("doc_id", "item_id", "n_matching"), [(0, 7, 12), (2, 4, 12)])
+    assert met[0] <= 3
+
+
 def test_an_overlap_is_located_despite_case_punctuation_and_substitutions(spark):
     item = prose(1, 40)
     leaked = [word.upper() if at % 6 else "other" for at, word in enumerate(item)][4:]
