@@ -141,6 +141,8 @@ def judge_url(url: ColumnOrName, *rule_sets: Sequence[UrlRule], default: str = A
     The first set in which a rule fits decides. Within it the rule with the longest name wins, and the earlier of two
     that tie. Where none fits, `rule` and `rule_set` are null and the verdict is the default. A null URL, like one
     without `://`, has an empty host and path. URLs of any length are read whole.
+
+    Host and path count as they are spelled. Pass `urls.normalize_url(url)` to see through escapes, `..` and the like.
     """
     ranked = [
         (glob, {"rule": rule.name, "rule_set": number, "verdict": rule.verdict})
