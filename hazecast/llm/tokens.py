@@ -33,6 +33,8 @@ _BLANK_ENDINGS = {blank.encode()[-1] for blank in map(chr, range(0x3001)) if bla
 _ENDS_NO_BLANK = bytes(byte not in _BLANK_ENDINGS for byte in range(256))
 # The word pattern of tokenizers that mark word ends. Like the byte-level pattern, it never joins across a safe place.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# How sentencepiece spells the blank before a word.
+_WORD_MARK = "\u2581"
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -40,13 +42,17 @@ _LOCAL_NORMALIZERS = (
 )
 
 
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
 def _safe_places(data: np.ndarray) -> np.ndarray:
     """For each place between UTF-8 bytes, both ends included, whether no word pattern looks across it.
 
     That holds between a visible character and a blank, between a letter and a comma or full stop, and between a
     single line feed and a letter. Where the bytes next to a place leave this open, it doesn't count as safe.
     """
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    letter = _is_ascii_letter(data)
     starts_letter = letter.copy()
     # The second byte of U+00C0 to U+00FF, but for the signs for times and division.
     letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
@@ -58,6 +64,35 @@ def _safe_places(data: np.ndarray) -> np.ndarray:
     return safe
 
 
+def _split_at_blanks(data: np.ndarray, text_bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut out each blank between two letters of a text. Sentencepiece puts it back before the segment that follows."""
+    letter, opens = _is_ascii_letter(data), np.zeros(len(data) + 1, bool)
+    opens[text_bounds] = True
+    blanks = np.flatnonzero(letter[:-2] & (data[1:-1] == ord(" ")) & letter[2:]) + 1
+    blanks = blanks[~opens[blanks] & ~opens[blanks + 1]]
+    opens[blanks + 1] = True
+    cuts = np.sort(np.append(np.flatnonzero(opens), blanks))
+    segments = arrays.binary_rows(data, cuts).view(pa.string()).filter(opens[cuts[:-1]])
+    return segments, np.searchsorted(np.flatnonzero(opens), text_bounds)
+
+
+def _merges_within_words(content: bytes) -> bool:
+    """Whether a sentencepiece model marks the first word like any other and has no piece that spans two words.
+
+    Its scores must be whole numbers, as the ranks of merges are: sums of others round differently in a shorter text.
+    """
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_proto=content)
+    ids = list(range(len(model)))
+    return (
+        "".join(model.encode("a b", out_type=str)) == f"{_WORD_MARK}a{_WORD_MARK}b"
+        and model.piece_to_id(_WORD_MARK) != model.unk_id()
+        and not any(_WORD_MARK in piece.lstrip(_WORD_MARK) or " " in piece for piece in model.id_to_piece(ids))
+        and all(score.is_integer() for score in model.get_score(ids))
+    )
+
+
 def _steps(component: dict | None, key: str) -> list[dict]:
     return [] if component is None else component.get(key, [component])
 
@@ -120,8 +155,9 @@ class TokenizerFile:
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{name} is neither a .json nor a .model file.")
         content = path.read_bytes()
-        is_json = path.suffix == ".json"
-        return TokenizerFile(content, not is_json, is_json and _starts_afresh(json.loads(content)))
+        if path.suffix == ".model":
+            return TokenizerFile(content, True, _merges_within_words(content))
+        return TokenizerFile(content, False, _starts_afresh(json.loads(content)))
 
     def _load(self) -> Callable[[list[str]], Sequence]:
         """The library's batch encoder, without begin and end tokens, truncation or padding."""
@@ -157,6 +193,8 @@ class TokenizerFile:
         if not self.splittable:
             return texts, np.arange(len(texts) + 1)
         data, text_bounds = arrays.flat_bytes(texts)
+        if self.is_sentencepiece:
+            return _split_at_blanks(data, text_bounds)
         safe = _safe_places(data)
         safe[text_bounds] = True
         cuts = np.flatnonzero(safe)

@@ -34,7 +34,7 @@ def library_encoder(name: str):
 def test_splitting_at_safe_places_changes_no_token(name):
     tokenizer, whole = TokenizerFile.read(name), library_encoder(name)
     count, encode = tokenizer.counter(), tokenizer.encoder()
-    assert tokenizer.splittable == name.endswith(".json")
+    assert len(tokenizer.segments(pa.array([text_of(1, 1000)]))[0]) == 1000
 
     @settings(deadline=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS), max_size=25).map("".join), min_size=1, max_size=6))
