@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast import files
 from hazecast.llm.batches import text_or_empty
 from hazecast.session import estimated_bytes
 from hazecast.workspace import new_folder, scratch_folder
@@ -58,6 +59,21 @@ def keep(rows: DataFrame) -> DataFrame:
     return _write_step(rows, new_folder(rows.sparkSession, "table"))
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """Compute a table into `folder` unless an earlier run finished it there, and return the path of its files.
+
+    Every attempt has a folder of its own, so that one which stopped halfway is neither read nor removed.
+    """
+    earlier = files.list_names(spark, folder)
+    for name in map("attempt-{}".format, itertools.count()):
+        path = f"{folder}/{name}"
+        if name not in earlier:
+            _write_step(compute(), path)
+            return path
+        if "_SUCCESS" in files.list_names(spark, path):
+            return path
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Store]:
     """Lend a function like `keep`, whose tables are removed when the block ends."""
