@@ -1,20 +1,27 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is a function of a session, the documents that the stage before kept, and the folder of the input tables.
-`run` stores each result as Parquet in the shared working storage before the next stage reads it.
+`run` stores each result as Parquet in the shared working storage before the next stage reads it. As a program,
+`corpus_pipeline.py --tables IN --out OUT` keeps every stage's result, and resumes after the last one that it finished.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast import workspace
 from hazecast.llm.decontamination import drop_contaminated
 from hazecast.llm.jaccard_join import drop_near_duplicates
 from hazecast.llm.packing import pack_documents
 from hazecast.llm.queries import PACKING_TOKENIZER
 from hazecast.llm.repeated_spans import remove_repeated_spans
-from hazecast.llm.tables import interim_tables, keep, read_table, spread
+from hazecast.llm.tables import interim_tables, keep, read_table, spread, store_once
 from hazecast.llm.tokens import TokenizerFile
 from hazecast.llm.toxicity import drop_toxic, fit_toxicity, labelled_texts
+from hazecast.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +83,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return keep(pack(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, sf_dir: str, out: str) -> dict[str, str]:
+    """Store the result of every stage below `out`, and return their paths by stage.
+
+    Stages that are finished there are not run again, so new input needs a new `out`.
+    """
+    docs, paths = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        paths[name] = store_once(spark, f"{out}/{name}", partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="folder for the stages' results; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, path in build(spark, options.tables, options.out).items():
+        print(f"{name}: {spark.read.parquet(path).count()} rows in {path}")
+    workspace.release(spark)
+
+
+if __name__ == "__main__":
+    main()
