@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from hazecast.llm.tables import keep, read_table
 from tests.llm.support import ODD_TEXTS, SCHEMAS, text_of, with_clashing_columns, write_corpus
-from tests.support import frame
+from tests.support import file_states, frame
 
 PASSAGE, LEAK = text_of(500, 60), text_of(501, 25)
 
@@ -51,5 +51,27 @@ def test_each_stage_takes_nulls_repeated_rows_and_clashing_columns(spark, plante
         assert result.columns == docs.columns and result.count() == len(rows) + (name != "near_duplicates")
 
 
+def test_the_program_resumes_after_the_last_finished_stage(spark, planted, tmp_path, monkeypatch, capsys):
+    def keeping(condition: str):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    def stages(second: str) -> list[tuple]:
+        return [("even", keeping("doc_id % 2 = 0")), ("low", keeping(second))]
+
+    arguments = ["--tables", planted, "--out", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("assert_true(doc_id < 50, 'stopped halfway') IS NULL"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        corpus_pipeline.main(arguments)
+    (tmp_path / "low/attempt-0").mkdir(parents=True, exist_ok=True)
+    (tmp_path / "low/attempt-0/part-0.parquet").write_text("A half-written file, made up for the test.")
+    before = file_states(tmp_path)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("doc_id < 50"))
+    corpus_pipeline.main(arguments)
+    assert before.items() <= file_states(tmp_path).items()
+    report = [f"even: 30 rows in {tmp_path}/even/attempt-0", f"low: 25 rows in {tmp_path}/low/attempt-1"]
+    assert capsys.readouterr().out.splitlines() == report
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
