@@ -29,6 +29,7 @@ THRESHOLD = 0.3
 _SENTENCE_WORDS = 32
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 _NEWTON_STEPS = 30
+_ROWS_AT_ONCE = 2048
 _MARGIN_SLOPE = 4
 _CALIBRATION_RIDGE = 0.3
 # For quantiles of the toxic texts by their worst word: the share of that word's suspicion that a suspect must have.
@@ -145,17 +146,23 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The weights and bias with the least squared hinge loss and norm, by Newton steps on the support vectors."""
-    signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
     ridge = np.append(np.ones(features.shape[1]), 1e-6) / (2 * cost)
 
+    def shortfalls(solution: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (features @ solution[:-1] + solution[-1]), 0)
+
     def loss(solution: np.ndarray) -> float:
-        return ridge @ solution**2 + (np.maximum(1 - signed @ solution, 0) ** 2).sum()
+        return ridge @ solution**2 + (shortfalls(solution) ** 2).sum()
 
     solution = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):
-        support = signed[signed @ solution < 1]
+        support, curvature, pull = np.flatnonzero(shortfalls(solution)), np.diag(ridge), np.zeros(len(ridge))
+        for rows in np.array_split(support, len(support) // _ROWS_AT_ONCE + 1):
+            block = np.column_stack([features[rows], np.ones(len(rows))])
+            curvature += block.T @ block
+            pull += signs[rows] @ block
         # Not `solve`: OpenBLAS's parallel LU can hang in a process that has forked, as one does to start Spark.
-        step = np.linalg.lstsq(support.T @ support + np.diag(ridge), support.sum(axis=0))[0] - solution
+        step = np.linalg.lstsq(curvature, pull)[0] - solution
         if np.abs(step).max() < 1e-9:
             break
         solution = min((solution + step / 2**halvings for halvings in range(6)), key=loss)
@@ -249,8 +256,8 @@ class _Training:
         spectrum, axes = np.linalg.eigh(kernel.between(profiles, profiles).astype(float))
         whitening = axes[:, spectrum > 1e-5] / np.sqrt(spectrum[spectrum > 1e-5])
         # The toxic sentences are shown once more with inserted characters, so that the margin covers those too.
-        rows = [self._kernel_rows(positive, profiles, misspell) for misspell in ((), suspects)]
-        features = np.concatenate([*rows, self._kernel_rows(negative, profiles)]) @ whitening
+        shown = (positive, ()), (positive, suspects), (negative, ())
+        features = np.concatenate([self._kernel_rows(rows, profiles, misspell) @ whitening for rows, misspell in shown])
         weights, bias = fit_svm(features, np.repeat([1, -1], [2 * positive.sum(), negative.sum()]), self.settings.cost)
         return ToxicityModel(kernel, words, whitening @ weights, bias)
 
